@@ -1,0 +1,101 @@
+"""The matrix product of one tile, for dense vectors and for sparse ones."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from aislewise.kernels.arrays import number_ids, to_matrix
+from aislewise.kernels.selection import Selection, Selector
+
+# Scores are computed in slices of about this many cells, which stay in the processor's cache.
+_SLICE_CELLS = 1 << 18
+# What pairing two postings costs, in multiplications of a dense matrix product and in cells of a dense slice.
+_MULTIPLICATIONS_PER_PAIR = 200
+_CELLS_PER_PAIR = 50
+_MOST_DENSE_CELLS = 1 << 24
+
+
+def dense_tile(
+    selection: Selection, queries: pa.Table, corpus: pa.Table, excluded: pa.Table | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Lists of dot products between rows of (``id``, ``features``)."""
+    queries, corpus = queries.sort_by("id"), corpus.sort_by("id")
+    selector = Selector(selection, np.asarray(queries["id"]), np.asarray(corpus["id"]), excluded)
+    left, right = to_matrix(queries["features"]), np.ascontiguousarray(to_matrix(corpus["features"]).T)
+    step = max(16, _SLICE_CELLS // len(corpus))
+    for first in range(0, len(left), step):
+        yield selector.from_rows(first, left[first : first + step] @ right)
+
+
+def sparse_tile(
+    selection: Selection, queries: pa.Table, corpus: pa.Table, excluded: pa.Table | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Lists of dot products between vectors given as postings (``id``, ``key``, ``weight``).
+
+    Keys that much of the tile shares, such as a heavy user or a common tag, go through a dense matrix product. Only
+    the postings of the other keys are paired one by one.
+    """
+    keys = pc.unique(corpus["key"])
+    queries = queries.filter(pc.is_in(queries["key"], keys))
+    if not len(queries):
+        return
+    owners, rows, row_keys, row_weights = _postings(queries, keys, sort_by_key=False)
+    products, columns, column_keys, column_weights = _postings(corpus, keys, sort_by_key=True)
+    selector, width = Selector(selection, owners, products, excluded), len(products)
+
+    holders = np.bincount(column_keys)
+    first_holder = np.cumsum(holders) - holders
+    pairs = holders * np.bincount(row_keys, minlength=len(keys))
+    is_dense = pairs.sum() * _CELLS_PER_PAIR >= len(owners) * width
+    common = np.argsort(-pairs)[: _MOST_DENSE_CELLS // max(len(owners), width) if is_dense else 0]
+    common = common[pairs[common] * _MULTIPLICATIONS_PER_PAIR > len(owners) * width]
+    left = _dense_part(common, len(keys), rows, row_keys, row_weights)
+    right = np.ascontiguousarray(_dense_part(common, len(keys), columns, column_keys, column_weights).T)
+    holders[common] = 0
+
+    work = np.cumsum(np.bincount(rows, holders[row_keys]) + (width if is_dense else 0))
+    slice_starts = np.flatnonzero(np.diff(work // (4 * _SLICE_CELLS), prepend=-1))
+    for first, last in pairwise([*slice_starts, len(owners)]):
+        mine = slice(*np.searchsorted(rows, [first, last]))
+        counts = holders[row_keys[mine]]
+        partners = np.repeat(first_holder[row_keys[mine]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        cells = np.repeat((rows[mine] - first) * width, counts) + columns[partners]
+        terms = np.repeat(row_weights[mine], counts) * column_weights[partners]
+        if is_dense:
+            scores = left[first:last] @ right
+            np.add.at(scores.ravel(), cells, terms)
+            yield selector.from_rows(first, scores)
+        else:
+            cells, cell_of_term = np.unique(cells, return_inverse=True)
+            yield selector.from_cells(cells + first * width, np.bincount(cell_of_term, terms))
+
+
+def ring_products(reach: int, ring: pa.Table) -> pa.Table:
+    """The dot products of each vector in a ring with the next ``reach`` vectors by ``seat``."""
+    vectors = to_matrix(ring.sort_by("seat")["features"])
+    steps = range(1, min(reach, len(vectors) - 1) + 1)
+    scores = [np.einsum("ij,ij->i", vectors, np.roll(vectors, step, axis=0)) for step in steps]
+    return pa.table({"score": np.array(scores, dtype=np.float64).ravel()})
+
+
+def _postings(table: pa.Table, keys: pa.Array, sort_by_key: bool) -> tuple[np.ndarray, ...]:
+    """The sorted ids, and for each posting the number of its id, the number of its key and its weight."""
+    ids, id_numbers = number_ids(table["id"])
+    key_numbers = np.asarray(pc.index_in(table["key"], keys))
+    order = np.argsort(key_numbers if sort_by_key else id_numbers)
+    return ids, id_numbers[order], key_numbers[order], np.asarray(table["weight"])[order]
+
+
+def _dense_part(common: np.ndarray, key_count: int, ids: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights of the ``common`` keys as a matrix with one row per id."""
+    slots = np.full(key_count, -1)
+    slots[common] = np.arange(len(common))
+    chosen = slots[keys] >= 0
+    matrix = np.zeros((ids.max() + 1, len(common)))
+    matrix[ids[chosen], slots[keys[chosen]]] = weights[chosen]
+    return matrix
