@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LISTS_SCHEMA = "id bigint, recs array<struct<product_id: bigint, score: double>>"
 # Computed scores are compared at nine decimals, so that summation order never decides a tie.
 SCORE_SCALE = 1e9
 # Two scores that compare as equal differ by less than this.
@@ -27,6 +26,13 @@ class Selection:
     """Whether a query must not match the product with its own id."""
     ordered: bool = True
     """Whether entries have to be best first. Unlimited results are cheaper without."""
+    count_shared: bool = False
+    """Whether an entry also says in ``shared`` how many keys two sparse vectors have in common."""
+
+    @property
+    def schema(self) -> str:
+        shared = ", shared: bigint" if self.count_shared else ""
+        return f"id bigint, recs array<struct<product_id: bigint, score: double{shared}>>"
 
 
 class Selector:
@@ -44,18 +50,21 @@ class Selector:
             barred.append(self._cells(excluded["id"], excluded["product_id"]))
         self.barred = np.sort(np.concatenate(barred))
 
-    def from_rows(self, first_row: int, scores: np.ndarray) -> pa.RecordBatch:
+    def from_rows(self, first_row: int, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
         """Lists from whole consecutive rows of the tile. Overwrites ``scores``."""
         first_cell = first_row * len(self.products)
         start, stop = np.searchsorted(self.barred, [first_cell, first_cell + scores.size])
         np.put(scores, self.barred[start:stop] - first_cell, -np.inf)
+        if shared is not None:
+            np.putmask(scores, shared == 0, -np.inf)
         cells = np.flatnonzero(scores > self._floors(scores))
-        return self._lists(cells + first_cell, np.take(scores, cells))
+        return self._lists(cells + first_cell, cells, scores, shared)
 
-    def from_cells(self, cells: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    def from_cells(self, cells: np.ndarray, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
         """Lists from the non-zero cells, in rising order, of whole rows of the tile."""
-        wanted = (scores > self.selection.above) & ~np.isin(cells, self.barred)
-        return self._lists(cells[wanted], scores[wanted])
+        start, stop = np.searchsorted(self.barred, [cells[0], cells[-1] + 1])
+        wanted = np.flatnonzero((scores > self.selection.above) & ~np.isin(cells, self.barred[start:stop]))
+        return self._lists(cells[wanted], wanted, scores, shared)
 
     def _cells(self, owners: pa.Array, products: pa.Array) -> np.ndarray:
         rows = pc.index_in(owners, pa.array(self.owners)).cast(pa.int64())
@@ -73,16 +82,22 @@ class Selector:
         kth_best = np.partition(maxima, -limit, axis=1)[:, [-limit]]
         return np.fmax(np.nextafter(kth_best - TIE_MARGIN, -np.inf), self.selection.above)
 
-    def _lists(self, cells: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    def _lists(
+        self, cells: np.ndarray, places: np.ndarray, scores: np.ndarray, shared: np.ndarray | None
+    ) -> pa.RecordBatch:
+        """Lists of ``cells``, whose values are at ``places`` in ``scores`` and ``shared``."""
         rows, columns = np.divmod(cells, len(self.products))
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         lengths = np.diff(starts, append=len(rows))
         if self.selection.ordered:
-            order = np.lexsort((-np.rint(scores * SCORE_SCALE), rows))
+            order = np.lexsort((-np.rint(scores.take(places) * SCORE_SCALE), rows))
             if self.selection.limit is not None:
                 order = order[np.arange(len(rows)) - np.repeat(starts, lengths) < self.selection.limit]
                 lengths = np.minimum(lengths, self.selection.limit)
-            columns, scores = columns[order], scores[order]
-        entries = pa.StructArray.from_arrays([self.products[columns], scores], ["product_id", "score"])
+            columns, places = columns[order], places[order]
+        fields = {"product_id": self.products[columns], "score": scores.take(places)}
+        if shared is not None:
+            fields["shared"] = shared.take(places).astype(np.int64)
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         return pa.record_batch({"id": self.owners[rows[starts]], "recs": pa.ListArray.from_arrays(offsets, entries)})

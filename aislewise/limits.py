@@ -23,6 +23,8 @@ class Limits:
     """Most products that one task compares against, and most entries in one row of a stored list."""
     parallelism: int
     """Tasks that the cluster runs at once."""
+    shuffle_tasks: int
+    """Tasks of an ordinary shuffle."""
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -35,6 +37,7 @@ class Limits:
             rows_per_tile=setting("rowsPerTile", 4_000_000),
             products_per_shard=setting("productsPerShard", 65_536),
             parallelism=spark.sparkContext.defaultParallelism,
+            shuffle_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )
 
 

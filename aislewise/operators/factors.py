@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislewise.defaults import LIST_LENGTH, SEED, SIMILARITY_THRESHOLD
 from aislewise.functions.scores import comparable
 from aislewise.functions.vectors import dot, has_direction, is_usable, unit_length
-from aislewise.kernels.products import ring_products
+from aislewise.kernels.dense import ring_products
 from aislewise.kernels.selection import TIE_MARGIN, Selection
 from aislewise.limits import parts_for
 from aislewise.operators.catalogue import product_ids
@@ -21,7 +21,7 @@ from aislewise.operators.ratings import rated_pairs
 from aislewise.operators.search.dense import dense_matches
 from aislewise.operators.search.shortlists import TARGET_RECALL, approximate_matches
 from aislewise.operators.search.tiles import entries_of, part_of
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Sized, measured
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 # Scaling two perpendicular vectors to length 1 can leave a cosine this far from zero.
@@ -47,8 +47,7 @@ class FactorModel:
     def with_vectors(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """The rows with ``user_features`` and ``product_features``. Rows with an unknown id vanish or get null."""
         how = "left" if keep_unknown else "inner"
-        products = self.products.select("product_id", F.col("features").alias("product_features"))
-        users = self.users.select("user_id", F.col("features").alias("user_features"))
+        users, products = self._lookup_tables
         return lookup(lookup(rows, users, "user_id", how), products, "product_id", how)
 
     def predict(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -75,6 +74,12 @@ class FactorModel:
         queries, corpus = _searchable(self.users, "user_id"), _searchable(self.products, "product_id")
         return approximate_matches(queries, corpus, Selection(limit), recall).withColumnRenamed("id", "user_id")
 
+    @cached_property
+    def _lookup_tables(self) -> tuple[Sized, Sized]:
+        """Measured once, because a stream predicts with the same model in every batch."""
+        users = measured(self.users.selectExpr("user_id", "features AS user_features"))
+        return users, measured(self.products.selectExpr("product_id", "features AS product_features"))
+
 
 def usable_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     """The rows whose ``features`` are exactly ``rank`` finite numbers."""
@@ -88,21 +93,21 @@ def directions(products: DataFrame) -> DataFrame:
 
 def similarity_lists(products: DataFrame, limit: int | None = None) -> DataFrame:
     """Each product's list of the other products with a positive cosine: the ``limit`` best, or all of them."""
-    unit = directions(products)
+    unit = measured(directions(products))
     lists = dense_matches(unit, unit, Selection(limit, COSINE_NOISE, skip_own_id=True))
     return lists.withColumnRenamed("id", "product_id")
 
 
 def estimated_similarity_lists(products: DataFrame, limit: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
     """About the share ``recall`` of the entries of ``similarity_lists``, without comparing all pairs."""
-    unit = materialize(directions(products))
+    unit = measured(directions(products))
     lists = approximate_matches(unit, unit, Selection(limit, COSINE_NOISE, skip_own_id=True), recall)
     return lists.withColumnRenamed("id", "product_id")
 
 
 def similar_pairs(products: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Every ordered pair (``product_id``, ``similar_id``, ``score``) whose cosine is strictly above ``threshold``."""
-    unit = directions(products)
+    unit = measured(directions(products))
     lists = dense_matches(unit, unit, Selection(above=threshold - TIE_MARGIN, skip_own_id=True, ordered=False))
     return entries_of(lists).toDF("product_id", "similar_id", "score").where(comparable("score") > threshold)
 
@@ -113,9 +118,9 @@ def cosine_quantiles(products: DataFrame, quantiles: Sequence[float] = QUANTILES
     Products are dealt at random into rings, and each is compared with the next few in its ring. Every pair is equally
     likely and every product is used equally often, in work linear in the catalogue.
     """
-    unit = directions(products)
-    count = unit.count()
-    rings = unit.select(
+    unit = measured(directions(products))
+    count = unit.row_count
+    rings = unit.rows.select(
         part_of("id", parts_for(count, _RING_SIZE), "ring").alias("ring"),
         F.xxhash64(F.lit(SEED), "id").alias("seat"),
         "features",

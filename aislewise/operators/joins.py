@@ -7,14 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from aislewise.limits import Limits
+from aislewise.sources.scratch import Sized, materialize, measured
 
 # Only the heaviest keys are salted; any other key holds less than a ten-thousandth of the rows.
 _MOST_SALTED_KEYS = 10_000
+_SALTS_PER_TASK = 4
 _MOST_PUSHED_KEYS = 1_000
-_WORD = 8
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,68 +22,49 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def byte_size(rows: DataFrame) -> int:
-    """Measure how many bytes the rows take in memory."""
-    width = sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD).cast("bigint"))
-    return rows.agg(F.sum(width)).first()[0] or 0
-
-
 def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    table_bytes: int | None = None,
-    fan_out: Column | int = 1,
+    facts: DataFrame, table: DataFrame | Sized, on: str | Sequence[str], how: str = "inner", fan_out: Column | int = 1
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``table``. ``how`` is inner, left, left_semi or left_anti.
 
-    A table within the broadcast limit is broadcast. Otherwise the facts of each hot key are salted over several tasks,
-    and each of those gets a copy of the key's table rows.
-
-    :param table_bytes: an upper bound on the table's size, where one is known; it is measured otherwise.
-    :param fan_out: about how many table rows a fact matches, so that a key is judged by the rows it produces.
+    The table is measured, and broadcast if it is within the limit. Otherwise the facts of each hot key are salted over
+    several tasks, each of which gets a copy of the key's table rows. ``fan_out`` is about how many table rows a fact
+    matches, so that a key is judged by the rows it produces.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, table = [on] if isinstance(on, str) else list(on), measured(table)
     limits = Limits.of(facts.sparkSession)
-    if (byte_size(table) if table_bytes is None else table_bytes) <= limits.broadcast_bytes:
-        return facts.join(F.broadcast(table), keys, how)
-
-    most_salts = 4 * max(limits.parallelism, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    load = facts.groupBy(*keys).agg(F.sum(F.lit(fan_out)).alias("_load"))
-    hottest = load.where(F.col("_load") > limits.rows_per_key).orderBy(F.desc("_load")).limit(_MOST_SALTED_KEYS)
-    salts = F.least(F.ceil(F.col("_load") / limits.rows_per_key), F.lit(most_salts))
-    hot_keys = hottest.select(*keys, salts.alias("_salts")).toArrow()
-    if not hot_keys.num_rows:
-        return facts.join(table, keys, how)
-
-    hot = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
-    salt_count = F.coalesce("_salts", F.lit(1))
+    if table.byte_count <= limits.broadcast_bytes:
+        return facts.join(F.broadcast(table.rows), keys, how)
+
+    most_salts = _SALTS_PER_TASK * limits.shuffle_tasks
+    load = facts.groupBy(*keys).agg(F.ceil(F.sum(F.lit(fan_out)) / limits.rows_per_key).alias("_salts"))
+    hottest = load.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
+    hot = measured(hottest.withColumn("_salts", F.least("_salts", F.lit(most_salts))))
+    if not hot.row_count:
+        # Spark's own size estimate ignores exploded arrays, so it is told not to broadcast what is known to be large.
+        return facts.join(table.rows.hint("merge"), keys, how)
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot.rows), keys, "left").fillna(1, "_salts")
+
     # Null keys match nothing, but an outer or anti join would still send them all to one task.
-    fact_salts = F.when(reduce(Column.__or__, map(F.isnull, keys)), most_salts).otherwise(salt_count)
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), fact_salts))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {most_salts}, _salts)")
+    # Salting by position also spreads equal rows. The checkpoint fixes positions, so a retried task salts alike.
+    numbered = materialize(facts).withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    salted = with_salts(numbered).withColumn("_salt", F.pmod("_salt", salts))
+    copied = with_salts(table.rows).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
     """The rows whose id in column ``key`` occurs in ``wanted``.
 
     A few ids, as in a live micro-batch, become a filter that reaches the Parquet scan and skips most of the table.
     """
-    ids = wanted.select(key).where(F.col(key).isNotNull()).distinct()
-    few = [row[key] for row in ids.take(_MOST_PUSHED_KEYS + 1)]
-    if len(few) > _MOST_PUSHED_KEYS:
-        return lookup(rows, ids, key, "left_semi")
-    return rows.where(f"{key} IN ({', '.join(f'{value:d}L' for value in few)})" if few else "false")
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return _WORD + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        element = field.dataType.elementType
-        words = len(element) + 2 if isinstance(element, StructType) else 1
-        return _WORD * (2 + words * F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint"))
-    return F.lit(_WORD)
+    if not isinstance(wanted, Sized) or wanted.byte_count > Limits.of(rows.sparkSession).broadcast_bytes:
+        wanted = measured((wanted.rows if isinstance(wanted, Sized) else wanted).select(key).distinct())
+    ids = wanted.rows.select(key).dropna()
+    if wanted.row_count > _MOST_PUSHED_KEYS:
+        return lookup(rows, wanted.bounding(ids), key, "left_semi")
+    few = ", ".join(f"{value:d}L" for value in sorted({row[key] for row in ids.collect()}))
+    return rows.where(f"{key} IN ({few})" if few else "false")

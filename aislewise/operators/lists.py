@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.defaults import LIST_LENGTH, SIMILARITY_THRESHOLD
 from aislewise.functions.scores import is_finite
 from aislewise.limits import Limits
 from aislewise.operators import catalogue
-from aislewise.operators.joins import byte_size, lookup, stack
+from aislewise.operators.joins import lookup, stack
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.ratings import rated_pairs
+from aislewise.sources.scratch import measured
 
 ENTRY_FIELDS = ("product_id", "score")
 
@@ -24,66 +25,58 @@ def nest(entries: DataFrame, *owner: str, order: str = "pos", fields: Sequence[s
     return entries.groupBy(*owner).agg(ordered["entry"].alias("recs"))
 
 
-def nest_in_pages(entries: DataFrame, owner: str) -> DataFrame:
+def nest_in_pages(entries: DataFrame, owner: str, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
     """Like ``nest``, but a list too long for one row continues in further rows, each with its ``first_pos``."""
     page_length = Limits.of(entries.sparkSession).products_per_shard
-    first_pos = F.col("pos") - (F.col("pos") - 1) % page_length
-    return nest(entries.withColumn("first_pos", first_pos), owner, "first_pos")
+    paged = entries.withColumn("first_pos", F.expr(f"pos - (pos - 1) % {page_length}"))
+    return nest(paged, owner, "first_pos", fields=fields)
+
+
+def join_pages(lists: DataFrame, owner: str) -> DataFrame:
+    """Paged lists as one row each, for a consumer that can hold a whole list."""
+    pages = F.sort_array(F.collect_list(F.struct("first_pos", "recs")))
+    return lists.groupBy(owner).agg(F.flatten(pages["recs"]).alias("recs"))
 
 
 def flatten(lists: DataFrame, listed: str = "product_id") -> DataFrame:
-    """One row per entry, verbatim: the list's other columns, the entry's product as ``listed``, ``score``, ``pos``."""
+    """One row per entry, verbatim: the list's other columns, the entry with its product as ``listed``, and ``pos``."""
     others = [name for name in lists.columns if name not in ("recs", "first_pos")]
-    entries = lists.select(*others, _first_pos(lists).alias("first_pos"), F.posexplode("recs").alias("index", "entry"))
-    pos = (F.col("first_pos") + F.col("index")).alias("pos")
-    return entries.select(*others, F.col("entry.product_id").alias(listed), "entry.score", pos)
+    fields = [f"entry.{name}" for name in lists.schema["recs"].dataType.elementType.names if name != "product_id"]
+    entries = lists.selectExpr(*others, _first_pos(lists), "posexplode(recs) AS (index, entry)")
+    return entries.selectExpr(*others, f"entry.product_id AS {listed}", *fields, "first_pos + index AS pos")
 
 
-def tidy_similarities(lists: DataFrame) -> DataFrame:
-    """Stored similarity lists with each other product at most once, by falling score, then rising id.
+def similarity_edges(lists: DataFrame) -> DataFrame:
+    """The directed pairs of stored similarity lists: ``product_id``, ``similar_id``, ``score`` and ``pos``.
 
-    Entries without a product or a finite score are dropped; of a product's remaining entries the last one counts.
-    Each list is handled within its row, so nothing is shuffled by product.
+    Entries without a finite score or another product are dropped, and of a product's remaining entries the last one
+    counts. ``pos`` numbers what is left by falling score, then rising id. All of that happens where a stored row is,
+    so entries are never shuffled and no group is larger than a row.
     """
-
-    def usable(entry: Column) -> Column:
-        return (entry.product_id != F.col("product_id")) & is_finite(entry.score)
-
-    def is_last_of_product(entry: Column, index: Column) -> Column:
-        return ~entry.product_id.eqNullSafe(F.get("by_product", index + 1).product_id)
-
-    numbered = F.transform("recs", lambda e, i: F.struct(e.product_id.alias("product_id"), i, e.score.alias("score")))
-    by_product = F.sort_array(F.filter(numbered, usable))
-    # The generator makes Spark compute this array once per row, not once per entry that looks at its neighbour.
-    grouped = lists.select(
-        "product_id", _first_pos(lists).alias("first_pos"), F.explode(F.array(by_product)).alias("by_product")
-    )
-    keyed = F.transform(
-        F.filter("by_product", is_last_of_product),
-        lambda e: F.struct(-e.score, F.struct(*(e[name].alias(name) for name in ENTRY_FIELDS)).alias("entry")),
-    )
-    return grouped.select("product_id", "first_pos", F.sort_array(keyed)["entry"].alias("recs"))
-
-
-def similarity_edges(lists: DataFrame) -> DataFrame:
-    """The directed pairs of stored similarity lists: ``product_id``, ``similar_id``, ``score`` and ``pos``."""
-    return flatten(tidy_similarities(lists), "similar_id")
+    page = ["product_id", "first_pos"]
+    rows = lists.selectExpr("product_id", _first_pos(lists), "recs")
+    tasks = max(Limits.of(lists.sparkSession).parallelism, rows.rdd.getNumPartitions())
+    entries = rows.repartition(tasks, *page).selectExpr(*page, "posexplode(recs) AS (index, entry)")
+    usable = entries.where(F.expr("entry.product_id != product_id") & is_finite("entry.score"))
+    edges = usable.groupBy(*page, F.col("entry.product_id").alias("similar_id"))
+    edges = edges.agg(F.max_by("entry.score", "index").alias("score"))
+    rank = F.row_number().over(Window.partitionBy(*page).orderBy(F.desc("score"), "similar_id"))
+    return edges.select("product_id", "similar_id", "score", (F.col("first_pos") - 1 + rank).alias("pos"))
 
 
 def prune_similarities(lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """The tidied lists cut to their entries strictly above ``threshold``; lists left empty are dropped."""
-    pruned = tidy_similarities(lists).withColumn("recs", F.filter("recs", lambda entry: entry.score > threshold))
-    return pruned.where(F.size("recs") > 0)
+    """The lists of the ``similarity_edges`` strictly above ``threshold``; lists left empty are dropped."""
+    kept = similarity_edges(lists).where(F.col("score") > threshold).toDF("owner", "product_id", "score", "pos")
+    return nest_in_pages(kept, "owner").withColumnRenamed("owner", "product_id")
 
 
 def product_cards(lists: DataFrame, products: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Each list's best positive entries that are still in the catalogue, with their name and image."""
-    cards = catalogue.one_row_each(products, ["product_name", "image_url"]).withColumnRenamed("product_id", "similar_id")
-    size = byte_size(cards)
-    edges = similarity_edges(lists).where("score > 0").withColumnRenamed("pos", "stored_pos")
-    on_sale = lookup(edges, cards.select("similar_id"), "similar_id", "left_semi", table_bytes=size)
-    best = top_per_group(on_sale, "product_id", ["stored_pos"], limit)
-    shown = lookup(best, cards, "similar_id", table_bytes=size)
+    cards = catalogue.one_row_each(products, ["product_name", "image_url"])
+    cards = measured(cards.withColumnRenamed("product_id", "similar_id"))
+    edges = similarity_edges(lists).where("score > 0").drop("pos")
+    on_sale = lookup(edges, cards.bounding(cards.rows.select("similar_id")), "similar_id", "left_semi")
+    shown = lookup(top_per_group(on_sale, "product_id", [F.desc("score"), "similar_id"], limit), cards, "similar_id")
     return shown.select("product_id", "similar_id", "score", "pos", "product_name", "image_url")
 
 
@@ -117,5 +110,5 @@ def exposure(products: DataFrame, user_lists: DataFrame, similarity_lists: DataF
     return counts.where("catalogue_rows > 0").drop("catalogue_rows")
 
 
-def _first_pos(lists: DataFrame) -> Column:
-    return F.coalesce("first_pos", F.lit(1)) if "first_pos" in lists.columns else F.lit(1)
+def _first_pos(lists: DataFrame) -> str:
+    return "coalesce(first_pos, 1) AS first_pos" if "first_pos" in lists.columns else "1 AS first_pos"

@@ -12,12 +12,10 @@ from aislewise.functions.scores import best_first
 from aislewise.operators.joins import lookup, stack
 from aislewise.operators.lists import similarity_edges
 from aislewise.operators.ranking import top_per_group
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import materialize, measured
 
 FAMILY_THRESHOLD = 0.75
 
-_NODE_BYTES = 32
-
 
 def blend(sources: Mapping[str, DataFrame], weights: Mapping[str, float] | None = None, limit: int = LIST_LENGTH) -> DataFrame:
     """Each product's best neighbours by the weighted mean ``score`` of several sources; equal weights by default.
@@ -68,17 +66,15 @@ def connected_stars(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     while True:
-        edges = materialize(edges.where("high != low").distinct())
-        ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = ends.groupBy("node").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
-        node_count, unsettled = nodes.agg(F.count("*"), F.count_if(F.expr("smallest < node and degree > 1"))).first()
-        if not unsettled:
-            return edges
-        size = node_count * _NODE_BYTES
+        sized = measured(edges.where("high != low").distinct())
+        ends = sized.rows.selectExpr("explode(array(high, low)) AS node", "low")
+        nodes = measured(ends.groupBy("node").agg(F.min("low").alias("smallest"), F.count("*").alias("degree")))
+        if nodes.rows.where("smallest < node AND degree > 1").isEmpty():
+            return sized.rows
 
         # Large star: a node's higher neighbours move to the smallest node around it.
-        moved = lookup(edges, nodes.select(F.col("node").alias("low"), "smallest"), "low", table_bytes=size)
-        edges = moved.select("high", F.col("smallest").alias("low"))
+        moved = lookup(sized.rows, nodes.bounding(nodes.rows.selectExpr("node AS low", "smallest")), "low")
+        edges = moved.selectExpr("high", "smallest AS low")
         # Small star: a node and its lower neighbours move to the smallest of them.
-        moved = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("smallest")), "high", table_bytes=size)
-        edges = moved.select(F.expr("if(low = smallest, high, low)").alias("high"), F.col("smallest").alias("low"))
+        moved = lookup(edges, sized.bounding(edges.groupBy("high").agg(F.min("low").alias("smallest"))), "high")
+        edges = moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import TIME_PATTERN, parse_time
 from aislewise.functions.text import split_fields, strip_blanks, to_finite_double, to_integer
-from aislewise.sources.scratch import Keep
 
 # A catalogue line is: id ^ name ^ category ids ^ vendor code ^ image URL ^ categories ^ tags
 _PRODUCT_SEPARATOR = "^"
@@ -39,9 +38,9 @@ class Decoded:
         """The other rows as they came, with the first of field_count, bad_id, bad_score and bad_time that applies."""
         return self.rows.where(F.isnotnull("reason")).drop(*self.values)
 
-    def kept(self, keep: Keep) -> Decoded:
-        """The same rows, decoded only once however often they are read."""
-        return replace(self, rows=keep(self.rows))
+    def with_rows(self, rows: DataFrame) -> Decoded:
+        """Other rows of the same shape, such as one micro-batch of a decoded stream."""
+        return replace(self, rows=rows)
 
 
 def decode_products(lines: DataFrame, text: str = "line_text") -> Decoded:

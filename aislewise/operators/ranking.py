@@ -35,7 +35,8 @@ def rank_per_group(rows: DataFrame, group: str, order: Order, largest_group: int
     if largest_group <= Limits.of(rows.sparkSession).rows_per_key:
         return rows.withColumn("pos", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
 
-    ranged = materialize(materialize(rows).repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows).repartitionByRange(group, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranged.groupBy(group, "_range").count()
     # At most one group reaches into a range from the one before, so this has no more rows than there are ranges.

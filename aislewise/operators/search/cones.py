@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from aislewise.defaults import SEED
 from aislewise.kernels import cones as kernel
 from aislewise.kernels.arrays import to_matrix
-from aislewise.kernels.products import dense_tile
-from aislewise.kernels.selection import LISTS_SCHEMA, Selection
+from aislewise.kernels.dense import dense_tile
+from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.search.tiles import Grid, entries_of, map_tiles
 
@@ -71,7 +71,7 @@ def entries_within_cones(
 
     lists = map_tiles(
         partial(dense_tile, selection),
-        LISTS_SCHEMA,
+        selection.schema,
         max(limits.parallelism, parts_for(placed_rows, 2 * limits.products_per_shard)),
         grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features"),
         grid.place_corpus(corpus.join(layout, "cone")).select("tile", "id", "features"),

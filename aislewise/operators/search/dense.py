@@ -13,67 +13,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.kernels.cones import reachable
-from aislewise.kernels.products import dense_tile
-from aislewise.kernels.selection import LISTS_SCHEMA, Selection
+from aislewise.kernels.dense import dense_tile
+from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.joins import lookup
 from aislewise.operators.search import cones
 from aislewise.operators.search.tiles import Grid, map_tiles, merged_lists, score_floors, whole_lists
-from aislewise.sources.scratch import Keep, materialize
+from aislewise.sources.scratch import Sized, materialize, measured
 
 # Narrower cones give tighter bounds, but a query is copied once for each cone that it visits.
 _CONES_PER_SHARD = 4
 
 
 def dense_matches(
-    queries: DataFrame,
-    corpus: DataFrame,
-    selection: Selection,
-    excluded: DataFrame | None = None,
-    keep: Keep = materialize,
+    queries: DataFrame | Sized, corpus: DataFrame | Sized, selection: Selection, excluded: DataFrame | None = None
 ) -> DataFrame:
     """The lists that ``selection`` keeps of the dot products between ``queries`` and ``corpus``.
 
     ``excluded`` holds pairs (``id``, ``product_id``) that must not match.
     """
-    limits = Limits.of(corpus.sparkSession)
-    products = corpus.count()
-    if products > limits.products_per_shard:
-        cone_count = _CONES_PER_SHARD * parts_for(products, limits.products_per_shard)
-        entries = _entries_by_cones(queries, corpus, cone_count, selection, excluded, keep)
-        return merged_lists(entries, selection, products)
+    queries, corpus = measured(queries), measured(corpus)
+    limits = Limits.of(corpus.rows.sparkSession)
+    if corpus.row_count > limits.products_per_shard:
+        cone_count = _CONES_PER_SHARD * parts_for(corpus.row_count, limits.products_per_shard)
+        entries = _entries_by_cones(queries.rows, corpus.rows, cone_count, selection, excluded)
+        return merged_lists(entries, selection, corpus.row_count)
 
-    query_count = products if queries is corpus else queries.count()
-    grid = Grid(max(limits.parallelism, parts_for(query_count, limits.products_per_shard)), shards=1)
+    grid = Grid(max(limits.parallelism, parts_for(queries.row_count, limits.products_per_shard)), shards=1)
     lists = map_tiles(
         partial(dense_tile, selection),
-        LISTS_SCHEMA,
+        selection.schema,
         grid.blocks,
-        grid.place_queries(queries),
-        grid.place_corpus(corpus),
+        grid.place_queries(queries.rows),
+        grid.place_corpus(corpus.rows),
         None if excluded is None else grid.place_pairs(excluded),
     )
     return whole_lists(lists)
 
 
 def _entries_by_cones(
-    queries: DataFrame, corpus: DataFrame, cone_count: int, selection: Selection, excluded: DataFrame | None, keep: Keep
+    queries: DataFrame, corpus: DataFrame, cone_count: int, selection: Selection, excluded: DataFrame | None
 ) -> DataFrame:
     centres = cones.fit_centres(corpus, cone_count)
-    corpus = keep(cones.route(corpus, centres))
-    queries = keep(cones.route(queries, centres))
+    corpus = materialize(cones.route(corpus, centres))
+    queries = materialize(cones.route(queries, centres))
     if excluded is not None:
-        excluded = keep(lookup(excluded, corpus.select(F.col("id").alias("product_id"), "cone"), "product_id"))
+        excluded = materialize(lookup(excluded, corpus.select(F.col("id").alias("product_id"), "cone"), "product_id"))
 
     at_home = cones.entries_within_cones(queries, corpus, selection, excluded)
     travellers = queries.select("id", "features", F.col("cone").alias("home"))
     if selection.limit is None:
         travellers = travellers.withColumn("floor", F.lit(selection.above))
     else:
-        at_home = keep(at_home)
+        at_home = materialize(at_home)
         travellers = travellers.join(score_floors(at_home, selection.limit), "id", "left")
         travellers = travellers.fillna(selection.above, "floor")
-    visits = keep(cones.route(travellers, centres, partial(reachable, *_extents(corpus, len(centres)))))
+    visits = materialize(cones.route(travellers, centres, partial(reachable, *_extents(corpus, len(centres)))))
     return at_home.unionByName(cones.entries_within_cones(visits, corpus, selection, excluded))
 
 

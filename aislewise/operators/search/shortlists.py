@@ -21,7 +21,7 @@ from aislewise.kernels.selection import TIE_MARGIN, Selection
 from aislewise.operators.search import cones
 from aislewise.operators.search.dense import dense_matches
 from aislewise.operators.search.tiles import entries_of, merged_lists
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Sized, materialize, measured
 
 TARGET_RECALL = 0.96
 # Enough for the measured recall to be within about a hundredth of the true one.
@@ -30,22 +30,22 @@ _FEWEST_QUERIES_PER_CONE = 16
 
 
 def approximate_matches(
-    queries: DataFrame, corpus: DataFrame, selection: Selection, recall: float = TARGET_RECALL
+    queries: DataFrame | Sized, corpus: DataFrame | Sized, selection: Selection, recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Lists that hold about the share ``recall`` of the exact top-k entries. The scores in them are exact."""
-    query_count = queries.count()
-    if not query_count or corpus.isEmpty():
+    queries, corpus = measured(queries), measured(corpus)
+    if not queries.row_count or not corpus.row_count:
         return dense_matches(queries, corpus, selection)
-    cone_count = max(1, min(2 * isqrt(query_count), query_count // _FEWEST_QUERIES_PER_CONE))
-    centres = cones.fit_centres(queries, cone_count)
-    thresholds = _thresholds(centres, cones.sample(queries, _SAMPLED_QUERIES, "recall"), corpus, selection, recall)
-    grouped = materialize(cones.route(queries, centres))
-    shortlists = materialize(cones.route(corpus, centres, partial(shortlisted, thresholds)))
+    cone_count = max(1, min(2 * isqrt(queries.row_count), queries.row_count // _FEWEST_QUERIES_PER_CONE))
+    centres = cones.fit_centres(queries.rows, cone_count)
+    thresholds = _thresholds(centres, cones.sample(queries.rows, _SAMPLED_QUERIES, "recall"), corpus, selection, recall)
+    grouped = materialize(cones.route(queries.rows, centres))
+    shortlists = materialize(cones.route(corpus.rows, centres, partial(shortlisted, thresholds)))
     return merged_lists(cones.entries_within_cones(grouped, shortlists, selection), selection, selection.limit)
 
 
 def _thresholds(
-    centres: np.ndarray, sampled: np.ndarray, corpus: DataFrame, selection: Selection, recall: float
+    centres: np.ndarray, sampled: np.ndarray, corpus: Sized, selection: Selection, recall: float
 ) -> np.ndarray:
     """Per cone, the score with its centre that puts a product on the shortlist.
 
@@ -54,14 +54,14 @@ def _thresholds(
     # A sampled query also finds itself where queries and corpus are the same, so it looks one entry further.
     own = int(selection.skip_own_id)
     probes = pa.table({"id": np.arange(-len(sampled), len(centres)), "features": to_vectors(np.vstack([sampled, centres]))})
-    lists = dense_matches(corpus.sparkSession.createDataFrame(probes), corpus, Selection(selection.limit + own, -np.inf))
-    lists = materialize(lists)
+    probes = Sized(corpus.rows.sparkSession.createDataFrame(probes), probes.num_rows, probes.nbytes)
+    lists = materialize(dense_matches(probes, corpus, Selection(selection.limit + own, -np.inf)))
 
     kth_best = lists.where("id >= 0").groupBy("id").agg(F.min(F.array_min("recs.score")).alias("score"))
     kth_best = np.asarray(kth_best.toArrow().sort_by("id")["score"])
     wanted = lists.where("id < 0").withColumn("recs", F.slice("recs", 1 + own, selection.limit))
     wanted = entries_of(wanted).where(F.col("score") > selection.above)
-    matches = corpus.withColumnRenamed("id", "product_id").join(F.broadcast(wanted), "product_id").toArrow()
+    matches = corpus.rows.withColumnRenamed("id", "product_id").join(F.broadcast(wanted), "product_id").toArrow()
     if not matches.num_rows:
         return kth_best - TIE_MARGIN
     cone = (sampled @ centres.T).argmax(axis=1)[np.asarray(matches["id"])]

@@ -1,4 +1,4 @@
-"""Exact dot products between sparse vectors, given as postings (``id``, ``key``, ``weight``) with positive weights.
+"""Exact dot products between sparse vectors, given as postings (``id``, ``key``, ``weight``).
 
 A self-join on the key would emit every pair of a heavy user's products, or of a common tag's products, and shuffle
 them all. Here those pairs are summed inside tiles, and three things keep the tiles small and few:
@@ -13,58 +13,66 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.kernels.products import sparse_tile
-from aislewise.kernels.selection import LISTS_SCHEMA, TIE_MARGIN, Selection
+from aislewise.kernels.selection import TIE_MARGIN, Selection
+from aislewise.kernels.sparse import sparse_tile
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.joins import lookup, stack
-from aislewise.operators.search.tiles import Grid, entries_of, map_tiles, merged_lists, score_floors, whole_lists
-from aislewise.sources.scratch import Keep, materialize
-
+from aislewise.operators.search.tiles import (
+    Grid,
+    entries_of,
+    map_tiles,
+    merged_lists,
+    part_of,
+    score_floors,
+    whole_lists,
+)
+from aislewise.sources.scratch import Sized, materialize, measured
+
+POSTING = ("id", "key", "weight")
 # A key held by more shards than this is widespread.
 _NARROW_KEY_SHARDS = 2
+# A shard goes to every block of queries, so it travels as this many rows of arrays rather than a row per posting.
+_ROWS_PER_PACKED_SHARD = 64
 
 
 def sparse_matches(
-    queries: DataFrame,
-    corpus: DataFrame,
-    selection: Selection,
-    excluded: DataFrame | None = None,
-    keep: Keep = materialize,
+    queries: Sized, corpus: Sized, selection: Selection, excluded: DataFrame | None = None, unit_corpus: bool = False
 ) -> DataFrame:
-    """The lists that ``selection`` keeps of the dot products between ``queries`` and ``corpus``.
+    """The lists that ``selection`` keeps of the dot products between vectors that share a key.
 
-    Both inputs are read several times, so they should be cheap or kept. With a limit, corpus vectors must be no
-    longer than 1. ``excluded`` holds pairs (``id``, ``product_id``) that must not match.
+    ``excluded`` holds pairs (``id``, ``product_id``) that must not match. ``unit_corpus`` promises that all weights are
+    positive and no corpus vector is longer than 1, which lets a top-k search skip shards. Scores of 0 and below can be
+    selected only together with ``count_shared``.
     """
-    limits = Limits.of(corpus.sparkSession)
-    lengths = corpus.groupBy("id").agg(F.count("*").alias("postings"))
-    is_long = F.col("postings") > limits.rows_per_tile // 4
-    products, postings, long_products = lengths.agg(
-        F.count("*"), F.sum(F.when(~is_long, F.col("postings"))), F.count_if(is_long)
-    ).first()
-    shards = max(parts_for(products, limits.products_per_shard), parts_for(postings or 0, limits.rows_per_tile))
-
-    found = []
-    if long_products:
-        marked = lookup(corpus, keep(lengths.where(is_long)), "id", "left")
-        long_postings = keep(marked.where(F.isnotnull("postings")).drop("postings"))
-        found.append(_joined_entries(queries, long_postings, selection, excluded))
-        corpus = marked.where(F.isnull("postings")).drop("postings")
+    limits = Limits.of(corpus.rows.sparkSession)
+    longest_in_tile = limits.rows_per_tile // 4
+    products, postings, joined = corpus.row_count, corpus.row_count, []
+    if corpus.row_count > min(limits.products_per_shard, longest_in_tile):
+        lengths = corpus.rows.groupBy("id").count()
+        is_long = F.col("count") > longest_in_tile
+        products, postings, long_products = lengths.agg(
+            F.count("*"), F.sum(F.when(is_long, 0).otherwise(F.col("count"))), F.count_if(is_long)
+        ).first()
+        if long_products:
+            marked = materialize(lookup(corpus.rows, lengths.where(is_long), "id", "left"))
+            joined.append(_joined_entries(queries.rows, marked.where("count IS NOT NULL"), selection, excluded))
+            corpus = corpus.bounding(marked.where("count IS NULL"))
 
-    search = _ShardedSearch(corpus, shards, selection, excluded, keep)
+    shards = max(parts_for(products, limits.products_per_shard), parts_for(postings or 0, limits.rows_per_tile))
+    search = _ShardedSearch(corpus.rows, shards, selection, excluded)
     if shards == 1:
-        lists = search.run(queries.withColumn("shard", F.lit(0)))
-        if not found:
+        lists = search.run(queries.bounding(queries.rows.withColumn("shard", F.lit(0))))
+        if not joined:
             return whole_lists(lists)
-        found.append(entries_of(lists))
-    elif selection.limit is None:
-        found.append(search.all_entries(queries))
+        entries = entries_of(lists)
+    elif unit_corpus and selection.limit is not None:
+        entries = search.best_entries(queries.rows)
     else:
-        found.append(search.best_entries(queries))
-    return merged_lists(stack(found), selection, products)
+        entries = search.all_entries(queries.rows)
+    return merged_lists(stack([entries, *joined]), selection, products)
 
 
 @dataclass(frozen=True)
@@ -73,62 +81,66 @@ class _ShardedSearch:
     shards: int
     selection: Selection
     excluded: DataFrame | None
-    keep: Keep
 
-    def run(self, routed: DataFrame) -> DataFrame:
+    def run(self, routed: DataFrame | Sized) -> DataFrame:
         """The lists per query and shard, for query postings that carry the ``shard`` to visit."""
-        limits = Limits.of(routed.sparkSession)
-        tiles = max(limits.parallelism, parts_for(routed.count(), limits.rows_per_tile))
+        routed, limits = measured(routed), Limits.of(self.corpus.sparkSession)
+        tiles = max(limits.parallelism, parts_for(routed.row_count, limits.rows_per_tile))
         grid = Grid(parts_for(tiles, self.shards), self.shards)
+        packed = self.corpus.groupBy(self._shard(), part_of("key", _ROWS_PER_PACKED_SHARD, "row"))
+        packed = packed.agg(F.collect_list(F.struct(*POSTING)).alias("postings"))
+        packed = packed.selectExpr("shard", *(f"postings.{name} AS {name}s" for name in POSTING))
         return map_tiles(
             partial(sparse_tile, self.selection),
-            LISTS_SCHEMA,
+            self.selection.schema,
             grid.blocks * grid.shards,
-            routed.select("id", "key", "weight", grid.tile(grid.block("id"), F.col("shard")).alias("tile")),
-            grid.place_corpus(self.corpus.select("id", "key", "weight")),
+            routed.rows.select(*POSTING, grid.tile(grid.block("id"), F.col("shard")).alias("tile")),
+            grid.place_corpus(packed, F.col("shard")).drop("shard"),
             None if self.excluded is None else grid.place_pairs(self.excluded),
         )
 
     def all_entries(self, queries: DataFrame) -> DataFrame:
-        return entries_of(self.run(self.keep(lookup(queries, self._homes(), "key"))))
+        return entries_of(self.run(lookup(queries, self._homes(), "key")))
 
     def best_entries(self, queries: DataFrame) -> DataFrame:
         """Visit the shards that narrow keys lead to, then those where widespread keys alone could beat the result."""
         homes = self._homes()
-        spread = self.keep(homes.groupBy("key").agg((F.count("*") > _NARROW_KEY_SHARDS).alias("widespread")))
-        queries = self.keep(lookup(queries, spread, "key"))
-        widespread = queries.where("widespread").select("id", "key", "weight")
+        spread = homes.rows.groupBy("key").agg((F.count("*") > _NARROW_KEY_SHARDS).alias("widespread"))
+        queries = materialize(lookup(queries, spread, "key"))
+        widespread = queries.where("widespread").select(*POSTING)
 
-        def widespread_postings(visits: DataFrame) -> DataFrame:
+        def widespread_postings(visits: DataFrame | Sized) -> DataFrame:
             return lookup(lookup(widespread, visits, "id"), homes, ["key", "shard"], "left_semi")
 
-        narrow = self.keep(lookup(queries.where("not widespread").select("id", "key", "weight"), homes, "key"))
+        narrow = materialize(lookup(queries.where("NOT widespread").select(*POSTING), homes, "key"))
         # One visit is always made, so that a query without narrow keys gets a floor as well.
-        own_shards = queries.select("id", Grid(1, self.shards).shard("id").alias("shard"))
-        visited = self.keep(narrow.select("id", "shard").union(own_shards).distinct())
-        first = self.keep(entries_of(self.run(self.keep(stack([narrow, widespread_postings(visited)])))))
+        visited = measured(narrow.select("id", "shard").union(queries.select("id", self._shard())).distinct())
+        first = materialize(entries_of(self.run(stack([narrow, widespread_postings(visited)]))))
 
         # Against a vector of length 1, a query's lightest keys score at most their own length (Cauchy-Schwarz).
         reach = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id").orderBy("weight", "key")))
-        bounded = widespread.withColumn("reach", reach).join(score_floors(first, self.selection.limit), "id", "left")
-        essential = self.keep(bounded.where(F.col("reach") + TIE_MARGIN >= F.coalesce("floor", F.lit(0.0))))
+        bounded = lookup(widespread.withColumn("reach", reach), score_floors(first, self.selection.limit), "id", "left")
+        essential = materialize(bounded.where(F.col("reach") + TIE_MARGIN >= F.coalesce("floor", F.lit(0.0))))
         wanted = lookup(essential, homes, "key", fan_out=self.shards).select("id", "shard").distinct()
-        remaining = self.keep(wanted.join(visited, ["id", "shard"], "left_anti"))
-        return first.unionByName(entries_of(self.run(self.keep(widespread_postings(remaining)))))
+        remaining = wanted.join(visited.rows, ["id", "shard"], "left_anti")
+        return first.unionByName(entries_of(self.run(widespread_postings(remaining))))
 
-    def _homes(self) -> DataFrame:
+    def _homes(self) -> Sized:
         """Each ``key`` with each ``shard`` that holds it."""
-        return self.keep(self.corpus.select("key", Grid(1, self.shards).shard("id").alias("shard")).distinct())
+        return measured(self.corpus.select("key", self._shard()).distinct())
+
+    def _shard(self) -> Column:
+        return Grid(1, self.shards).shard("id").alias("shard")
 
 
 def _joined_entries(
     queries: DataFrame, postings: DataFrame, selection: Selection, excluded: DataFrame | None
 ) -> DataFrame:
     """Scores against the few very long corpus vectors. Spark adds up their terms before it shuffles them."""
-    corpus = postings.select(F.col("id").alias("product_id"), "key", F.col("weight").alias("corpus_weight"))
-    terms = lookup(queries, corpus, "key")
+    terms = lookup(queries, postings.selectExpr("id AS product_id", "key", "weight AS corpus_weight"), "key")
     if selection.skip_own_id:
         terms = terms.where("id != product_id")
-    entries = terms.groupBy("id", "product_id").agg(F.sum(F.col("weight") * F.col("corpus_weight")).alias("score"))
+    shared = [F.count("*").alias("shared")] if selection.count_shared else []
+    entries = terms.groupBy("id", "product_id").agg(F.expr("sum(weight * corpus_weight) AS score"), *shared)
     entries = entries.where(F.col("score") > selection.above)
     return entries if excluded is None else entries.join(excluded, ["id", "product_id"], "left_anti")

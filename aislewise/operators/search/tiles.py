@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aislewise.functions.scores import best_first
 from aislewise.kernels.selection import Selection
@@ -42,10 +43,10 @@ class Grid:
         copies = queries.withColumn("tile", _each_of(self.shards))
         return copies.withColumn("tile", self.tile(self.block("id"), F.col("tile")))
 
-    def place_corpus(self, corpus: DataFrame) -> DataFrame:
-        """Each corpus row with its ``tile`` in every block."""
+    def place_corpus(self, corpus: DataFrame, shard: Column | None = None) -> DataFrame:
+        """Each corpus row with its ``tile`` in every block. Its shard follows from its ``id`` unless given."""
         copies = corpus.withColumn("tile", _each_of(self.blocks))
-        return copies.withColumn("tile", self.tile(F.col("tile"), self.shard("id")))
+        return copies.withColumn("tile", self.tile(F.col("tile"), self.shard("id") if shard is None else shard))
 
     def place_pairs(self, pairs: DataFrame) -> DataFrame:
         """Each pair of a query ``id`` and a ``product_id`` with the one ``tile`` that holds it."""
@@ -75,6 +76,9 @@ def map_tiles(
             yield from kernel(*tables)
 
     rows = stack(side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))
+    # Spark's conversion to Arrow takes time quadratic in the length of a run of null arrays.
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    rows = rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in arrays})
     rows = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
     return rows.groupBy("tile", "task").applyInArrow(run, schema)
 
@@ -91,11 +95,14 @@ def whole_lists(tile_lists: DataFrame) -> DataFrame:
 
 def merged_lists(entries: DataFrame, selection: Selection, corpus_size: int) -> DataFrame:
     """The final lists, from the entries that different shards found for each query."""
+    fields = [name for name in entries.columns if name != "id"]
     if not selection.ordered:
-        return whole_lists(entries.select("id", F.array(F.struct("product_id", "score")).alias("recs")))
+        return whole_lists(entries.select("id", F.array(F.struct(*fields)).alias("recs")))
     if selection.limit is None:
-        return nest_in_pages(rank_per_group(entries, "id", best_first("product_id"), corpus_size), "id")
-    return nest_in_pages(top_per_group(entries, "id", best_first("product_id"), selection.limit), "id")
+        ranked = rank_per_group(entries, "id", best_first("product_id"), corpus_size)
+    else:
+        ranked = top_per_group(entries, "id", best_first("product_id"), selection.limit)
+    return nest_in_pages(ranked, "id", fields)
 
 
 def score_floors(entries: DataFrame, limit: int) -> DataFrame:

@@ -39,12 +39,13 @@ def scored_lists(
 ) -> str:
     """Each event's list. ``compared`` is the form in which a similarity is ranked and held against the threshold."""
     scores = f"""
-    SELECT c.message_id, c.user_id, c.product_id,
+    WITH judged AS MATERIALIZED (
+        SELECT message_id, c.user_id, c.product_id, h.product_id AS rated_id, h.score
+        FROM candidates c JOIN ({top("FROM histories", "message_id", NEWEST_FIRST, recent)}) h USING (message_id))
+    SELECT h.message_id, h.user_id, h.product_id,
         count(*) FILTER (h.score > 3) AS high_count, count(*) FILTER (h.score <= 3) AS low_count,
         avg(s.score * h.score) + log10(greatest(1, high_count)) - log10(greatest(1, low_count)) AS score
-    FROM candidates c
-    JOIN ({top("FROM histories", "message_id", NEWEST_FIRST, recent)}) h USING (message_id)
-    JOIN similarities s ON s.product_id = c.product_id AND s.similar_id = h.product_id
+    FROM judged h JOIN similarities s ON s.product_id = h.product_id AND s.similar_id = h.rated_id
     WHERE s.compared > 0.3
     GROUP BY 1, 2, 3"""
     ranked = top(scores, "message_id", "round(score, 9) DESC, product_id")

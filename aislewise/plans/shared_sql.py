@@ -95,5 +95,7 @@ USER_VECTORS = _usable_vectors("user_factors")
 PRODUCT_VECTORS = _usable_vectors("product_factors")
 FACTOR_COSINES = f"""(
     WITH sized AS MATERIALIZED (SELECT *, sqrt(list_dot_product(features, features)) AS norm FROM {PRODUCT_VECTORS})
-    SELECT a.product_id, b.product_id AS similar_id, list_dot_product(a.features, b.features) / (a.norm * b.norm) AS score
-    FROM sized a JOIN sized b ON a.product_id <> b.product_id WHERE a.norm > 0 AND b.norm > 0)"""
+    SELECT a.product_id, b.product_id AS similar_id,
+        list_dot_product(a.features, b.features) / (a.norm * b.norm) AS score
+    FROM sized a JOIN sized b ON a.product_id <> b.product_id
+    WHERE a.norm > 0 AND b.norm > 0)"""

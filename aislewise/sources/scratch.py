@@ -3,66 +3,84 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from aislewise.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WORD = 8
 
-Keep = Callable[[DataFrame], DataFrame]
-"""A way to compute a DataFrame once for several readers: ``materialize`` or the function that ``caching`` gives."""
+_run_folders: dict[str, str] = {}
 
-_run_folders: dict[tuple[str, str], str] = {}
 
+@dataclass(frozen=True)
+class Sized:
+    """Rows with upper bounds on their number and on the bytes that they take in memory."""
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path inside this application's own folder under the shared checkpoint folder."""
-    shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        folder = Folder(spark, shared) / f"aislewise-{uuid4().hex}"
-        folder.create_until_exit()
-        _run_folders[run] = folder.path
-    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+
+    def bounding(self, rows: DataFrame) -> Sized:
+        """Other rows that the same bounds hold for, such as a filter, projection or aggregate of these."""
+        return replace(self, rows=rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and read them back: lineage is cut and Spark learns their true size."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute the rows once, for several readers or to cut their lineage, by a reliable checkpoint."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-@contextmanager
-def caching() -> Iterator[Keep]:
-    """Give a function that caches DataFrames until the block ends.
+def measured(rows: DataFrame | Sized) -> Sized:
+    """Materialize the rows and learn their size in the same pass, unless it is known already."""
+    if isinstance(rows, Sized):
+        return rows
+    size = Observation()
+    width = " + ".join([f"{_WORD}L", *map(_field_bytes, rows.schema)])
+    kept = materialize(rows.observe(size, F.expr("count(*) AS row_count"), F.expr(f"sum({width}) AS byte_count")))
+    totals = size.get
+    return Sized(kept, totals["row_count"], totals["byte_count"] or 0)
 
-    Micro-batches use it in place of ``materialize``, so that a stream leaves no scratch tables behind. The lineage
-    stays, so Spark recomputes what a lost executor held.
-    """
-    cached: list[DataFrame] = []
 
-    def keep(rows: DataFrame) -> DataFrame:
-        cached.append(rows.persist())
-        return rows
+def scratch_table(rows: DataFrame, sort_by: str) -> DataFrame:
+    """The rows as a Parquet table in scratch space. Unlike a checkpoint, it lets a filter on ``sort_by`` skip data."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.sortWithinPartitions(sort_by).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    try:
-        yield keep
-    finally:
-        for rows in reversed(cached):
-            rows.unpersist()
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in a folder that this application makes for itself and removes when it ends."""
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        folder = Folder(spark, shared) / f"aislewise-{uuid4().hex}"
+        folder.create_until_exit()
+        _run_folders[shared] = folder.path
+    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder. Only a local session may do without one of its own."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="aislewise-"))
     return context.getCheckpointDir()
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"{_WORD} + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType):
+        element = field.dataType.elementType
+        words = len(element) + 2 if isinstance(element, StructType) else 1
+        return f"{2 * _WORD} + {words * _WORD}L * coalesce(array_size(`{field.name}`), 0)"
+    return str(_WORD)

@@ -18,7 +18,7 @@ from aislewise.operators.joins import restrict
 from aislewise.operators.parsing import decode_messages
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources import collections as c
-from aislewise.sources.scratch import caching
+from aislewise.sources.scratch import measured
 from aislewise.sources.store import Store
 from aislewise.streaming.runner import LIVE, Run, start_stateful_stream, start_stream
 
@@ -38,11 +38,10 @@ def start_popularity(messages: DataFrame, store: Store, run: Run = LIVE) -> Stre
     """Upsert the overall and monthly figures that each batch changes. A late rating updates its own month."""
 
     def write(batch: DataFrame, number: int) -> None:
-        with caching() as keep:
-            added = keep(popularity.figures(batch))
-            stored = restrict(store.read(c.POPULARITY_FIGURES, before=number), added, "product_id")
-            changing = stored.join(added, ["yearmonth", "product_id"], "left_semi")
-            store.append(c.POPULARITY_FIGURES, number, popularity.add_figures(changing.unionByName(added)))
+        added = measured(popularity.figures(batch))
+        stored = restrict(store.read(c.POPULARITY_FIGURES, before=number), added, "product_id")
+        changing = stored.join(added.rows, ["yearmonth", "product_id"], "left_semi")
+        store.append(c.POPULARITY_FIGURES, number, popularity.add_figures(changing.unionByName(added.rows)))
 
     return start_stream(decode_messages(messages).accepted, store, "popularity", write, run)
 
@@ -77,9 +76,9 @@ def start_error_monitor(messages: DataFrame, store: Store, model: FactorModel, r
     """Track per hour how many incoming ratings the model can score and how far off it is."""
 
     def write(batch: DataFrame, number: int) -> None:
-        store.append(c.HOURLY_ERRORS, number, evaluation.hourly_error_sums(model, decode_messages(batch)))
+        store.append(c.HOURLY_ERRORS, number, evaluation.hourly_error_sums(model, batch))
 
-    return start_stream(messages, store, "errors", write, run)
+    return start_stream(decode_messages(messages).rows, store, "errors", write, run)
 
 
 def start_hot_estimates(messages: DataFrame, store: Store, one_in: int = HOT_ONE_IN, run: Run = LIVE) -> StreamingQuery:

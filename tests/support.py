@@ -29,7 +29,7 @@ def data_folder(scale: str) -> str:
 
 
 def sql_result(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement).to_arrow_table()
