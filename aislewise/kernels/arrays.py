@@ -25,7 +25,12 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_one_list(values: pa.Array) -> pa.ListArray:
+    """A column with a single row, the list of all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def number_ids(ids: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The different ids in rising order, and each row's index among them."""
     distinct = pc.unique(ids).sort()
-    return np.asarray(distinct), np.asarray(pc.index_in(ids, distinct)).astype(np.int64)
+    return np.asarray(distinct), np.asarray(pc.index_in(ids, distinct))

@@ -1,4 +1,4 @@
-"""Dot products within one tile or ring of dense vectors."""
+"""Dot products within one tile of dense vectors."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 
 from aislewise.kernels.arrays import to_matrix
-from aislewise.kernels.selection import Selection, Selector
+from aislewise.kernels.selection import SCORE_SCALE, Selection, Selector
 
 # Scores are computed in slices of about this many cells, which stay in the processor's cache.
 _SLICE_CELLS = 1 << 18
+# A slice of a join spans only a few keys, so that few products are computed in vain.
+_JOINED_ROWS = 256
 
 
 def dense_tile(
@@ -26,6 +28,22 @@ def dense_tile(
         yield selector.from_rows(first, left[first : first + step] @ right)
 
 
+def similarity_join(key: str, threshold: float, left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The join on ``key`` of the rows whose ``features`` have a dot product ``sim`` above ``threshold``."""
+    left, right = left.sort_by(key), right.sort_by(key)
+    left_keys, right_keys = np.asarray(left[key]), np.asarray(right[key])
+    left_vectors, right_vectors = to_matrix(left["features"]), to_matrix(right["features"])
+    left, right = left.drop_columns("features"), right.drop_columns([key, "features"])
+    for first in range(0, len(left), _JOINED_ROWS):
+        keys = left_keys[first : first + _JOINED_ROWS]
+        start, stop = right_keys.searchsorted(keys[0]), right_keys.searchsorted(keys[-1], side="right")
+        sims = left_vectors[first : first + _JOINED_ROWS] @ right_vectors[start:stop].T
+        is_similar = np.rint(sims * SCORE_SCALE) / SCORE_SCALE > threshold
+        rows, columns = np.nonzero(is_similar & (keys[:, None] == right_keys[start:stop]))
+        joined = [*left.take(rows + first).columns, *right.take(columns + start).columns, sims[rows, columns]]
+        yield from pa.table(joined, [*left.column_names, *right.column_names, "sim"]).to_batches()
+
+
 def ring_products(reach: int, ring: pa.Table) -> pa.Table:
     """The dot products of each vector in a ring with the next ``reach`` vectors by ``seat``."""
     vectors = to_matrix(ring.sort_by("seat")["features"])

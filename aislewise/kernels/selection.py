@@ -55,7 +55,7 @@ class Selector:
         first_cell = first_row * len(self.products)
         start, stop = np.searchsorted(self.barred, [first_cell, first_cell + scores.size])
         np.put(scores, self.barred[start:stop] - first_cell, -np.inf)
-        if shared is not None:
+        if shared is not None and self.selection.above < 0:
             np.putmask(scores, shared == 0, -np.inf)
         cells = np.flatnonzero(scores > self._floors(scores))
         return self._lists(cells + first_cell, cells, scores, shared)
@@ -90,7 +90,7 @@ class Selector:
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         lengths = np.diff(starts, append=len(rows))
         if self.selection.ordered:
-            order = np.lexsort((-np.rint(scores.take(places) * SCORE_SCALE), rows))
+            order = _best_first(scores.take(places), starts, lengths)
             if self.selection.limit is not None:
                 order = order[np.arange(len(rows)) - np.repeat(starts, lengths) < self.selection.limit]
                 lengths = np.minimum(lengths, self.selection.limit)
@@ -101,3 +101,17 @@ class Selector:
         entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         return pa.record_batch({"id": self.owners[rows[starts]], "recs": pa.ListArray.from_arrays(offsets, entries)})
+
+
+def _best_first(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The order that sorts each of the consecutive lists by falling score and leaves ties as they are."""
+    lists = np.repeat(np.arange(len(starts)), lengths)
+    rounded = np.rint(scores * SCORE_SCALE)
+    highest, longest = rounded.max(initial=0), lengths.max(initial=1)
+    span = highest - rounded.min(initial=0) + 1
+    if not (span < 2**53 and span * longest * len(starts) < 2**62):
+        return np.lexsort((-rounded, lists))
+    # List, score and place nearly always fit in one integer, and those sort many times faster.
+    list_starts = np.repeat(starts, lengths)
+    keys = (lists * int(span) + (highest - rounded).astype(np.int64)) * longest + np.arange(len(scores)) - list_starts
+    return np.sort(keys) % longest + list_starts

@@ -1,4 +1,4 @@
-"""The matrix product of one tile of sparse vectors."""
+"""The matrix product of one tile of sparse vectors, given as postings (``id``, ``key``, ``weight``)."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aislewise.kernels.arrays import number_ids
+from aislewise.kernels.arrays import flat_values, number_ids, to_one_list
 from aislewise.kernels.selection import Selection, Selector
 
 # A tile is computed in slices of whole rows with about this many cells and terms.
@@ -30,25 +30,35 @@ class _Postings(NamedTuple):
     weights: np.ndarray
 
 
+def pack_by_key(postings: pa.Table) -> pa.Table:
+    """One row of arrays: the ``keys``, each one's number of ``holders``, and their ``ids`` and ``weights`` in turn."""
+    (ordered,) = postings.sort_by("key").combine_chunks().to_batches()
+    keys, holders = ordered["key"].value_counts().flatten()
+    columns = {"keys": keys, "holders": holders, "ids": ordered["id"], "weights": ordered["weight"]}
+    return pa.table({"shard": ordered["shard"][:1]} | {name: to_one_list(values) for name, values in columns.items()})
+
+
 def sparse_tile(
-    selection: Selection, queries: pa.Table, packed_corpus: pa.Table, excluded: pa.Table | None = None
+    selection: Selection, queries: pa.Table, corpus: pa.Table, excluded: pa.Table | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Lists of dot products between postings (``id``, ``key``, ``weight``), which the corpus has packed into arrays.
+    """Lists of dot products between query postings and the rows of ``pack_by_key``, no two of which share a key.
 
     Where many of the tile's cells are hit, terms are added up in a dense array, and the keys that much of the tile
     shares, such as a heavy user or a common tag, go through a dense matrix product instead of being paired.
     """
-    corpus = pa.table([pc.list_flatten(column) for column in packed_corpus.columns], queries.column_names)
-    keys = pc.unique(corpus["key"])
-    queries = queries.filter(pc.is_in(queries["key"], keys))
+    key_numbers = pc.index_in(queries["key"], pc.list_flatten(corpus["keys"]).combine_chunks())
+    queries = queries.select(["id", "weight"]).append_column("key", key_numbers).drop_null().sort_by("id")
     if not len(queries):
         return
-    left, right = _postings(queries, keys, sort_by_key=False), _postings(corpus, keys, sort_by_key=True)
+    holders = flat_values(corpus["holders"])
+    corpus_keys = np.repeat(np.arange(len(holders), dtype=np.int32), holders)
+    left = _Postings(*number_ids(queries["id"]), np.asarray(queries["key"]), np.asarray(queries["weight"]))
+    right = _Postings(*number_ids(pc.list_flatten(corpus["ids"])), corpus_keys, flat_values(corpus["weights"]))
     selector, width = Selector(selection, left.ids, right.ids, excluded), len(right.ids)
-    pairs = np.bincount(left.keys, minlength=len(keys)) * np.bincount(right.keys)
+    pairs = np.bincount(left.keys, minlength=len(holders)) * holders
 
     if pairs.sum() * _CELLS_PER_PAIR < len(left.ids) * width:
-        for rows, cells, terms in _paired_slices(left, right, skipped_keys=[], work_per_row=0):
+        for rows, cells, terms in _paired_slices(left, right, holders, skipped_keys=[], work_per_row=0):
             cells, cell_of_term = np.unique(cells, return_inverse=True)
             shared = np.bincount(cell_of_term) if selection.count_shared else None
             yield selector.from_cells(cells + rows.start * width, np.bincount(cell_of_term, terms), shared)
@@ -56,9 +66,9 @@ def sparse_tile(
 
     common = np.argsort(-pairs)[: _MOST_DENSE_CELLS // max(len(left.ids), width)]
     common = common[pairs[common] * _MULTIPLICATIONS_PER_PAIR > len(left.ids) * width]
-    left_weights, left_held = _dense_part(left, common, len(keys))
-    right_weights, right_held = _dense_part(right, common, len(keys))
-    for rows, cells, terms in _paired_slices(left, right, skipped_keys=common, work_per_row=width):
+    left_weights, left_held = _dense_part(left, common, len(holders))
+    right_weights, right_held = _dense_part(right, common, len(holders))
+    for rows, cells, terms in _paired_slices(left, right, holders, skipped_keys=common, work_per_row=width):
         scores, shared = left_weights[:, rows].T @ right_weights, None
         np.add.at(scores.ravel(), cells, terms)
         if selection.count_shared:
@@ -67,34 +77,31 @@ def sparse_tile(
         yield selector.from_rows(rows.start, scores, shared)
 
 
-def _postings(table: pa.Table, keys: pa.Array, sort_by_key: bool) -> _Postings:
-    ids, vectors = number_ids(table["id"])
-    key_numbers = np.asarray(pc.index_in(table["key"], keys))
-    order = np.argsort(key_numbers if sort_by_key else vectors)
-    return _Postings(ids, vectors[order], key_numbers[order], np.asarray(table["weight"])[order])
-
-
 def _paired_slices(
-    left: _Postings, right: _Postings, skipped_keys: np.ndarray | list[int], work_per_row: int
+    left: _Postings, right: _Postings, holders: np.ndarray, skipped_keys: np.ndarray | list[int], work_per_row: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Slices of rows, with the cell in the slice and the product of the weights for every two postings of a key."""
-    holders = np.bincount(right.keys)
-    first_holder = np.cumsum(holders) - holders
-    holders[skipped_keys] = 0
-    work = np.cumsum(np.bincount(left.vectors, holders[left.keys]) + work_per_row)
+    first_holder, paired = np.cumsum(holders) - holders, holders.copy()
+    paired[skipped_keys] = 0
+    work = np.cumsum(np.bincount(left.vectors, paired[left.keys]) + work_per_row)
+    first_posting = np.searchsorted(left.vectors, np.arange(len(left.ids) + 1))
     for first, last in pairwise([*np.flatnonzero(np.diff(work // _SLICE_WORK, prepend=-1)), len(left.ids)]):
-        mine = slice(*np.searchsorted(left.vectors, [first, last]))
-        counts = holders[left.keys[mine]]
-        partners = np.arange(counts.sum()) + np.repeat(first_holder[left.keys[mine]] - counts.cumsum() + counts, counts)
-        cells = np.repeat((left.vectors[mine] - first) * len(right.ids), counts) + right.vectors[partners]
-        yield slice(first, last), cells, np.repeat(left.weights[mine], counts) * right.weights[partners]
+        mine = slice(first_posting[first], first_posting[last])
+        counts = paired[left.keys[mine]]
+        partners = np.repeat(first_holder[left.keys[mine]] - counts.cumsum() + counts, counts)
+        partners += np.arange(len(partners))
+        cells = np.repeat((left.vectors[mine].astype(np.int64) - first) * len(right.ids), counts)
+        cells += right.vectors.take(partners)
+        terms = np.repeat(left.weights[mine], counts)
+        terms *= right.weights.take(partners)
+        yield slice(first, last), cells, terms
 
 
 def _dense_part(postings: _Postings, common: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices of the ``common`` keys by all vectors: the weights, and ones where a vector holds a key."""
-    slots = np.full(key_count, -1)
+    slots = np.full(key_count, -1, dtype=np.int32)
     slots[common] = np.arange(len(common))
-    chosen = slots[postings.keys] >= 0
+    chosen = np.flatnonzero(slots[postings.keys] >= 0)
     cells = slots[postings.keys[chosen]], postings.vectors[chosen]
     weights, held = (np.zeros((len(common), len(postings.ids)), dtype) for dtype in (np.float64, np.float32))
     weights[cells], held[cells] = postings.weights[chosen], 1

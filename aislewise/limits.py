@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING_PREFIX = "spark.aislewise."
 
@@ -21,6 +21,8 @@ class Limits:
     """Most rows of one operand that a matrix tile holds in memory."""
     products_per_shard: int
     """Most products that one task compares against, and most entries in one row of a stored list."""
+    carried_entries: int
+    """Longest list of related products that is copied to every candidate row."""
     parallelism: int
     """Tasks that the cluster runs at once."""
     shuffle_tasks: int
@@ -36,6 +38,7 @@ class Limits:
             rows_per_key=setting("rowsPerKey", 250_000),
             rows_per_tile=setting("rowsPerTile", 4_000_000),
             products_per_shard=setting("productsPerShard", 65_536),
+            carried_entries=setting("carriedEntries", 2_048),
             parallelism=spark.sparkContext.defaultParallelism,
             shuffle_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )
@@ -44,3 +47,9 @@ class Limits:
 def parts_for(size: float, per_part: float) -> int:
     """Number of parts, at least one, that hold ``size`` items at ``per_part`` items each."""
     return max(1, int(-(-size // per_part)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan dealt out to all cores, ahead of costly work per row, if its files are too few or too small to do that."""
+    parallelism = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(parallelism) if scan.rdd.getNumPartitions() < parallelism else scan

@@ -87,7 +87,7 @@ def usable_vectors(vectors: DataFrame, rank: int) -> DataFrame:
 
 
 def directions(products: DataFrame) -> DataFrame:
-    """Product vectors scaled to length 1, as ``id`` and ``features``. All-zero vectors match nothing and are dropped."""
+    """Product vectors scaled to length 1, as ``id`` and ``features``. All-zero vectors are dropped."""
     return _searchable(products, "product_id").withColumn("features", unit_length(F.col("features")))
 
 
@@ -98,7 +98,9 @@ def similarity_lists(products: DataFrame, limit: int | None = None) -> DataFrame
     return lists.withColumnRenamed("id", "product_id")
 
 
-def estimated_similarity_lists(products: DataFrame, limit: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
+def estimated_similarity_lists(
+    products: DataFrame, limit: int = LIST_LENGTH, recall: float = TARGET_RECALL
+) -> DataFrame:
     """About the share ``recall`` of the entries of ``similarity_lists``, without comparing all pairs."""
     unit = measured(directions(products))
     lists = approximate_matches(unit, unit, Selection(limit, COSINE_NOISE, skip_own_id=True), recall)

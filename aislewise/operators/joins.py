@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.defaults import SEED
 from aislewise.limits import Limits
 from aislewise.sources.scratch import Sized, materialize, measured
 
 # Only the heaviest keys are salted; any other key holds less than a ten-thousandth of the rows.
 _MOST_SALTED_KEYS = 10_000
 _SALTS_PER_TASK = 4
+# Hot keys are looked for in a sample that holds about this many rows of a key that just fits in a task.
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_PUSHED_KEYS = 1_000
 
 
@@ -22,35 +25,50 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def is_broadcastable(table: Sized) -> bool:
+    """Whether the table is small enough to be sent to every executor."""
+    return table.byte_count <= Limits.of(table.rows.sparkSession).broadcast_bytes
+
+
 def lookup(
-    facts: DataFrame, table: DataFrame | Sized, on: str | Sequence[str], how: str = "inner", fan_out: Column | int = 1
+    facts: DataFrame,
+    table: DataFrame | Sized,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    fan_out: int = 1,
+    salt_by: str | None = None,
+    is_skewed: bool = True,
 ) -> DataFrame:
-    """Join ``facts``, whose keys may be badly skewed, to ``table``. ``how`` is inner, left, left_semi or left_anti.
+    """Join ``facts`` to ``table``. ``how`` is inner, left, left_semi or left_anti.
 
     The table is measured, and broadcast if it is within the limit. Otherwise the facts of each hot key are salted over
-    several tasks, each of which gets a copy of the key's table rows. ``fan_out`` is about how many table rows a fact
-    matches, so that a key is judged by the rows it produces.
+    several tasks, each of which gets a copy of the key's table rows.
+
+    ``fan_out`` is about how many rows a fact leads to, so that a key is judged by the work it causes. ``salt_by`` names
+    a column that tells the facts of a key apart, which spares a checkpoint of them. ``is_skewed=False`` promises that
+    no key has many facts, which spares the search for hot keys.
     """
     keys, table = [on] if isinstance(on, str) else list(on), measured(table)
-    limits = Limits.of(facts.sparkSession)
-    if table.byte_count <= limits.broadcast_bytes:
+    if is_broadcastable(table):
         return facts.join(F.broadcast(table.rows), keys, how)
 
-    most_salts = _SALTS_PER_TASK * limits.shuffle_tasks
-    load = facts.groupBy(*keys).agg(F.ceil(F.sum(F.lit(fan_out)) / limits.rows_per_key).alias("_salts"))
-    hottest = load.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
-    hot = measured(hottest.withColumn("_salts", F.least("_salts", F.lit(most_salts))))
-    if not hot.row_count:
+    most_salts = _SALTS_PER_TASK * Limits.of(facts.sparkSession).shuffle_tasks
+    hot = _hot_keys(facts, keys, fan_out, most_salts) if is_skewed else None
+    if hot is None:
         # Spark's own size estimate ignores exploded arrays, so it is told not to broadcast what is known to be large.
         return facts.join(table.rows.hint("merge"), keys, how)
 
     def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot.rows), keys, "left").fillna(1, "_salts")
+        return rows.join(F.broadcast(hot), keys, "left").fillna(1, "_salts")
 
+    if salt_by:
+        numbered = facts.withColumn("_salt", F.xxhash64(salt_by))
+    else:
+        # Salting by position also spreads equal rows. The checkpoint fixes positions, so a retried task salts alike.
+        numbered = materialize(facts).withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
     # Null keys match nothing, but an outer or anti join would still send them all to one task.
     salts = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {most_salts}, _salts)")
-    # Salting by position also spreads equal rows. The checkpoint fixes positions, so a retried task salts alike.
-    numbered = materialize(facts).withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
     salted = with_salts(numbered).withColumn("_salt", F.pmod("_salt", salts))
     copied = with_salts(table.rows).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -61,10 +79,21 @@ def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
 
     A few ids, as in a live micro-batch, become a filter that reaches the Parquet scan and skips most of the table.
     """
-    if not isinstance(wanted, Sized) or wanted.byte_count > Limits.of(rows.sparkSession).broadcast_bytes:
+    if not isinstance(wanted, Sized) or not is_broadcastable(wanted):
         wanted = measured((wanted.rows if isinstance(wanted, Sized) else wanted).select(key).distinct())
     ids = wanted.rows.select(key).dropna()
     if wanted.row_count > _MOST_PUSHED_KEYS:
         return lookup(rows, wanted.bounding(ids), key, "left_semi")
     few = ", ".join(f"{value:d}L" for value in sorted({row[key] for row in ids.collect()}))
     return rows.where(f"{key} IN ({few})" if few else "false")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str], fan_out: int, most_salts: int) -> DataFrame | None:
+    """The keys that are too much work for one task, with the number of ``_salts`` each needs; None if there is none."""
+    facts_per_task = max(1, Limits.of(facts.sparkSession).rows_per_key // fan_out)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / facts_per_task)
+    load = facts.select(*keys).sample(share, SEED).groupBy(*keys)
+    load = load.agg(F.ceil(F.count("*") / (share * facts_per_task)).alias("_salts"))
+    hottest = load.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
+    hot = measured(hottest.withColumn("_salts", F.least("_salts", F.lit(most_salts))))
+    return hot.rows if hot.row_count else None

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import LIST_LENGTH, SIMILARITY_THRESHOLD
+from aislewise.functions.reuse import computed_once
 from aislewise.functions.scores import is_finite
-from aislewise.limits import Limits
+from aislewise.limits import Limits, spread
 from aislewise.operators import catalogue
 from aislewise.operators.joins import lookup, stack
 from aislewise.operators.ranking import top_per_group
@@ -32,12 +33,6 @@ def nest_in_pages(entries: DataFrame, owner: str, fields: Sequence[str] = ENTRY_
     return nest(paged, owner, "first_pos", fields=fields)
 
 
-def join_pages(lists: DataFrame, owner: str) -> DataFrame:
-    """Paged lists as one row each, for a consumer that can hold a whole list."""
-    pages = F.sort_array(F.collect_list(F.struct("first_pos", "recs")))
-    return lists.groupBy(owner).agg(F.flatten(pages["recs"]).alias("recs"))
-
-
 def flatten(lists: DataFrame, listed: str = "product_id") -> DataFrame:
     """One row per entry, verbatim: the list's other columns, the entry with its product as ``listed``, and ``pos``."""
     others = [name for name in lists.columns if name not in ("recs", "first_pos")]
@@ -46,28 +41,32 @@ def flatten(lists: DataFrame, listed: str = "product_id") -> DataFrame:
     return entries.selectExpr(*others, f"entry.product_id AS {listed}", *fields, "first_pos + index AS pos")
 
 
-def similarity_edges(lists: DataFrame) -> DataFrame:
-    """The directed pairs of stored similarity lists: ``product_id``, ``similar_id``, ``score`` and ``pos``.
+def tidy_similarities(lists: DataFrame) -> DataFrame:
+    """Stored similarity lists of any origin, with each usable entry once, by falling score and then rising id.
 
     Entries without a finite score or another product are dropped, and of a product's remaining entries the last one
-    counts. ``pos`` numbers what is left by falling score, then rising id. All of that happens where a stored row is,
-    so entries are never shuffled and no group is larger than a row.
+    counts. All of that happens within a row, so entries are never shuffled.
     """
-    page = ["product_id", "first_pos"]
-    rows = lists.selectExpr("product_id", _first_pos(lists), "recs")
-    tasks = max(Limits.of(lists.sparkSession).parallelism, rows.rdd.getNumPartitions())
-    entries = rows.repartition(tasks, *page).selectExpr(*page, "posexplode(recs) AS (index, entry)")
-    usable = entries.where(F.expr("entry.product_id != product_id") & is_finite("entry.score"))
-    edges = usable.groupBy(*page, F.col("entry.product_id").alias("similar_id"))
-    edges = edges.agg(F.max_by("entry.score", "index").alias("score"))
-    rank = F.row_number().over(Window.partitionBy(*page).orderBy(F.desc("score"), "similar_id"))
-    return edges.select("product_id", "similar_id", "score", (F.col("first_pos") - 1 + rank).alias("pos"))
+    usable = "filter(recs, e -> e.product_id != product_id AND abs(e.score) < double('inf'))"
+    by_product = f"sort_array(transform({usable}, (e, place) -> (e.product_id AS id, place, e.score AS score)))"
+    last_of_each = "filter(recs, (e, index) -> e.id IS DISTINCT FROM get(recs, index + 1).id)"
+    entry = "(e.id AS product_id, e.score AS score)"
+    best_first = f"sort_array(transform({last_of_each}, e -> (-e.score, {entry} AS entry))).entry"
+    rows = spread(lists.where("size(recs) > 0").selectExpr("product_id", _first_pos(lists), "recs"))
+    for step in (by_product, best_first):
+        rows = rows.withColumn("recs", computed_once(F.expr(step)))
+    return rows
+
+
+def similarity_edges(lists: DataFrame) -> DataFrame:
+    """The directed pairs of ``tidy_similarities``: ``product_id``, ``similar_id``, ``score`` and ``pos``."""
+    return flatten(tidy_similarities(lists), "similar_id")
 
 
 def prune_similarities(lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """The lists of the ``similarity_edges`` strictly above ``threshold``; lists left empty are dropped."""
-    kept = similarity_edges(lists).where(F.col("score") > threshold).toDF("owner", "product_id", "score", "pos")
-    return nest_in_pages(kept, "owner").withColumnRenamed("owner", "product_id")
+    """The ``tidy_similarities`` cut to the scores strictly above ``threshold``; lists left empty are dropped."""
+    kept = F.filter("recs", lambda entry: entry["score"] > threshold)
+    return tidy_similarities(lists).withColumn("recs", kept).where("size(recs) > 0")
 
 
 def product_cards(lists: DataFrame, products: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:

@@ -17,14 +17,17 @@ from aislewise.sources.scratch import materialize, measured
 FAMILY_THRESHOLD = 0.75
 
 
-def blend(sources: Mapping[str, DataFrame], weights: Mapping[str, float] | None = None, limit: int = LIST_LENGTH) -> DataFrame:
+def blend(
+    sources: Mapping[str, DataFrame], weights: Mapping[str, float] | None = None, limit: int = LIST_LENGTH
+) -> DataFrame:
     """Each product's best neighbours by the weighted mean ``score`` of several sources; equal weights by default.
 
     A source has entries (``product_id``, ``similar_id``, ``score``) and becomes a column, 0 where it lacks the pair.
     """
     weights = weights or dict.fromkeys(sources, 1.0)
-    entries = stack(rows.select("product_id", "similar_id", F.col("score").alias(name)) for name, rows in sources.items())
-    pairs = entries.groupBy("product_id", "similar_id").agg(*(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in sources))
+    pair = ("product_id", "similar_id")
+    entries = stack(rows.select(*pair, F.col("score").alias(name)) for name, rows in sources.items())
+    pairs = entries.groupBy(*pair).agg(*(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in sources))
     score = sum(F.col(name) * weights[name] for name in sources) / sum(weights.values())
     return top_per_group(pairs.withColumn("score", score), "product_id", best_first("similar_id"), limit)
 
@@ -32,7 +35,8 @@ def blend(sources: Mapping[str, DataFrame], weights: Mapping[str, float] | None
 def drift(stored_lists: DataFrame, new_entries: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Per product, the Jaccard ``overlap`` of its ``limit`` best positive stored neighbours with its new ones."""
     old = similarity_edges(stored_lists).where((F.col("score") > 0) & (F.col("pos") <= limit))
-    sides = stack(rows.select("product_id", F.col("similar_id").alias(name)) for name, rows in [("old", old), ("new", new_entries)])
+    old = old.selectExpr("product_id", "similar_id AS old")
+    sides = stack([old, new_entries.selectExpr("product_id", "similar_id AS new")])
     sets = sides.groupBy("product_id").agg(F.collect_list("old").alias("old"), F.collect_list("new").alias("new"))
     sizes = sets.select(
         "product_id",

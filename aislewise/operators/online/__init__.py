@@ -1,6 +1,8 @@
 """Online scoring: the list that a user gets in answer to a rating they have just given.
 
-* ``similarities``: where the scorer finds a product's neighbours, in stored lists or in factor vectors.
+* ``scoring``: the rule, and the ``Scorer`` that applies it to micro-batches, replays and backfills alike.
 * ``timeline``: what each user had rated when each of their ratings arrived.
-* ``scoring``: candidates and their scores. One plan serves micro-batches, replays and backfills.
+* ``similarities``: where a product's neighbours are found, in stored lists or in factor vectors.
+* ``ordinary``: the plan for nearly all users, which does all of a user's work in one task.
+* ``busy``: the plan for the few users whose work has to be spread over many tasks.
 """

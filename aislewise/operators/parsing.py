@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import TIME_PATTERN, parse_time
+from aislewise.functions.reuse import computed_once
 from aislewise.functions.text import split_fields, strip_blanks, to_finite_double, to_integer
 
 # A catalogue line is: id ^ name ^ category ids ^ vendor code ^ image URL ^ categories ^ tags
@@ -90,6 +91,6 @@ def _field(index: int) -> Column:
 
 def _decode(lines: DataFrame, text: str, separator: str, values: dict[str, Column], reason: Column) -> Decoded:
     cut = lines.withColumn("_fields", split_fields(F.coalesce(text, F.lit("")), separator))
-    # Filters can't move below a generator, so each value is decoded once instead of again in every predicate.
-    decoded = cut.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+    row = computed_once(F.struct(*(value.alias(name) for name, value in values.items())))
+    decoded = cut.withColumn("_values", row).select(*cut.columns, "_values.*")
     return Decoded(decoded.withColumn("reason", reason).drop("_fields"), text, tuple(values))

@@ -137,4 +137,5 @@ def _month() -> Column:
 
 
 def _also_under_all_months(monthly: DataFrame) -> DataFrame:
-    return monthly.withColumn("yearmonth", F.explode(F.array("yearmonth", F.lit(ALL_MONTHS)))).dropna(subset="yearmonth")
+    twice = monthly.withColumn("yearmonth", F.explode(F.array("yearmonth", F.lit(ALL_MONTHS))))
+    return twice.dropna(subset="yearmonth")

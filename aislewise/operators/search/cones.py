@@ -16,7 +16,7 @@ from aislewise.kernels.arrays import to_matrix
 from aislewise.kernels.dense import dense_tile
 from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
-from aislewise.operators.search.tiles import Grid, entries_of, map_tiles
+from aislewise.operators.search.tiles import Grid, map_tiles
 
 # Bounds everything that is collected or broadcast per cone: the centres take 13 MB at rank 100.
 MOST_CONES = 16_384
@@ -48,10 +48,10 @@ def route(vectors: DataFrame, centres: np.ndarray, choose: kernel.Chooser = kern
     return vectors.mapInArrow(partial(kernel.route, centres=centres, choose=choose), schema)
 
 
-def entries_within_cones(
+def lists_within_cones(
     queries: DataFrame, corpus: DataFrame, selection: Selection, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """The entries that ``selection`` keeps per query and shard, comparing only rows with the same ``cone``.
+    """The lists that ``selection`` keeps per query and shard, comparing only rows with the same ``cone``.
 
     Every cone gets a grid that fits its size, so a crowded cone is shared among as many tasks as it needs.
     """
@@ -69,15 +69,16 @@ def entries_within_cones(
     grid = Grid(F.col("blocks"), F.col("shards"), F.col("first_tile"))
     placed_rows = query_counts @ shards + product_counts @ blocks
 
-    lists = map_tiles(
+    if excluded is not None:
+        excluded = grid.place_pairs(excluded.join(layout, "cone")).select("tile", "id", "product_id")
+    return map_tiles(
         partial(dense_tile, selection),
         selection.schema,
         max(limits.parallelism, parts_for(placed_rows, 2 * limits.products_per_shard)),
         grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features"),
         grid.place_corpus(corpus.join(layout, "cone")).select("tile", "id", "features"),
-        None if excluded is None else grid.place_pairs(excluded.join(layout, "cone")).select("tile", "id", "product_id"),
+        excluded,
     )
-    return entries_of(lists)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

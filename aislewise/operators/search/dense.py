@@ -18,7 +18,7 @@ from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.joins import lookup
 from aislewise.operators.search import cones
-from aislewise.operators.search.tiles import Grid, map_tiles, merged_lists, score_floors, whole_lists
+from aislewise.operators.search.tiles import Grid, entries_of, map_tiles, merged_lists, score_floors, whole_lists
 from aislewise.sources.scratch import Sized, materialize, measured
 
 # Narrower cones give tighter bounds, but a query is copied once for each cone that it visits.
@@ -60,7 +60,7 @@ def _entries_by_cones(
     if excluded is not None:
         excluded = materialize(lookup(excluded, corpus.select(F.col("id").alias("product_id"), "cone"), "product_id"))
 
-    at_home = cones.entries_within_cones(queries, corpus, selection, excluded)
+    at_home = entries_of(cones.lists_within_cones(queries, corpus, selection, excluded))
     travellers = queries.select("id", "features", F.col("cone").alias("home"))
     if selection.limit is None:
         travellers = travellers.withColumn("floor", F.lit(selection.above))
@@ -69,7 +69,7 @@ def _entries_by_cones(
         travellers = travellers.join(score_floors(at_home, selection.limit), "id", "left")
         travellers = travellers.fillna(selection.above, "floor")
     visits = materialize(cones.route(travellers, centres, partial(reachable, *_extents(corpus, len(centres)))))
-    return at_home.unionByName(cones.entries_within_cones(visits, corpus, selection, excluded))
+    return at_home.unionByName(entries_of(cones.lists_within_cones(visits, corpus, selection, excluded)))
 
 
 def _extents(corpus: DataFrame, cone_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from aislewise.kernels.arrays import to_matrix, to_vectors
 from aislewise.kernels.cones import shortlisted
 from aislewise.kernels.selection import TIE_MARGIN, Selection
+from aislewise.limits import Limits
 from aislewise.operators.search import cones
 from aislewise.operators.search.dense import dense_matches
-from aislewise.operators.search.tiles import entries_of, merged_lists
+from aislewise.operators.search.tiles import entries_of, merged_lists, whole_lists
 from aislewise.sources.scratch import Sized, materialize, measured
 
 TARGET_RECALL = 0.96
@@ -41,7 +42,10 @@ def approximate_matches(
     thresholds = _thresholds(centres, cones.sample(queries.rows, _SAMPLED_QUERIES, "recall"), corpus, selection, recall)
     grouped = materialize(cones.route(queries.rows, centres))
     shortlists = materialize(cones.route(corpus.rows, centres, partial(shortlisted, thresholds)))
-    return merged_lists(cones.entries_within_cones(grouped, shortlists, selection), selection, selection.limit)
+    lists = cones.lists_within_cones(grouped, shortlists, selection)
+    if corpus.row_count <= Limits.of(lists.sparkSession).products_per_shard:
+        return whole_lists(lists)
+    return merged_lists(entries_of(lists), selection, corpus.row_count)
 
 
 def _thresholds(
@@ -53,7 +57,8 @@ def _thresholds(
     """
     # A sampled query also finds itself where queries and corpus are the same, so it looks one entry further.
     own = int(selection.skip_own_id)
-    probes = pa.table({"id": np.arange(-len(sampled), len(centres)), "features": to_vectors(np.vstack([sampled, centres]))})
+    ids, vectors = np.arange(-len(sampled), len(centres)), np.vstack([sampled, centres])
+    probes = pa.table({"id": ids, "features": to_vectors(vectors)})
     probes = Sized(corpus.rows.sparkSession.createDataFrame(probes), probes.num_rows, probes.nbytes)
     lists = materialize(dense_matches(probes, corpus, Selection(selection.limit + own, -np.inf)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.kernels.selection import TIE_MARGIN, Selection
-from aislewise.kernels.sparse import sparse_tile
+from aislewise.kernels.sparse import pack_by_key, sparse_tile
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.joins import lookup, stack
 from aislewise.operators.search.tiles import (
@@ -87,15 +87,12 @@ class _ShardedSearch:
         routed, limits = measured(routed), Limits.of(self.corpus.sparkSession)
         tiles = max(limits.parallelism, parts_for(routed.row_count, limits.rows_per_tile))
         grid = Grid(parts_for(tiles, self.shards), self.shards)
-        packed = self.corpus.groupBy(self._shard(), part_of("key", _ROWS_PER_PACKED_SHARD, "row"))
-        packed = packed.agg(F.collect_list(F.struct(*POSTING)).alias("postings"))
-        packed = packed.selectExpr("shard", *(f"postings.{name} AS {name}s" for name in POSTING))
         return map_tiles(
             partial(sparse_tile, self.selection),
             self.selection.schema,
             grid.blocks * grid.shards,
             routed.rows.select(*POSTING, grid.tile(grid.block("id"), F.col("shard")).alias("tile")),
-            grid.place_corpus(packed, F.col("shard")).drop("shard"),
+            grid.place_corpus(self._packed(max(limits.parallelism, self.shards)), F.col("shard")).drop("shard"),
             None if self.excluded is None else grid.place_pairs(self.excluded),
         )
 
@@ -125,6 +122,13 @@ class _ShardedSearch:
         remaining = wanted.join(visited.rows, ["id", "shard"], "left_anti")
         return first.unionByName(entries_of(self.run(widespread_postings(remaining))))
 
+    def _packed(self, tasks: int) -> DataFrame:
+        """The corpus as a few rows per ``shard``, grouped by key here so that no tile has to sort it again."""
+        key_type = self.corpus.schema["key"].dataType.simpleString()
+        schema = f"shard long, keys array<{key_type}>, holders array<long>, ids array<long>, weights array<double>"
+        placed = self.corpus.select(*POSTING, self._shard(), part_of("key", _ROWS_PER_PACKED_SHARD, "row").alias("row"))
+        return placed.repartition(tasks, "shard", "row").groupBy("shard", "row").applyInArrow(pack_by_key, schema)
+
     def _homes(self) -> Sized:
         """Each ``key`` with each ``shard`` that holds it."""
         return measured(self.corpus.select("key", self._shard()).distinct())

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from aislewise.functions.scores import best_first
 from aislewise.kernels.selection import Selection
@@ -16,7 +16,7 @@ from aislewise.operators.lists import nest_in_pages
 from aislewise.operators.ranking import rank_per_group, top_per_group
 
 
-def part_of(id_column: str, parts: Column | int, purpose: str) -> Column:
+def part_of(id_column: Column | str, parts: Column | int, purpose: str) -> Column:
     """Which of ``parts`` even parts an id belongs to. Divisions for different purposes are independent."""
     return F.pmod(F.xxhash64(F.lit(purpose), id_column), F.lit(parts))
 
@@ -32,16 +32,16 @@ class Grid:
     def block(self, query_id: str) -> Column:
         return part_of(query_id, self.blocks, "block")
 
-    def shard(self, product_id: str) -> Column:
+    def shard(self, product_id: Column | str) -> Column:
         return part_of(product_id, self.shards, "shard")
 
     def tile(self, block: Column, shard: Column) -> Column:
         return (shard * self.blocks + block + self.first_tile).cast("bigint")
 
-    def place_queries(self, queries: DataFrame) -> DataFrame:
-        """Each query row with its ``tile`` in every shard."""
+    def place_queries(self, queries: DataFrame, block: Column | None = None) -> DataFrame:
+        """Each query row with its ``tile`` in every shard. Its block follows from its ``id`` unless given."""
         copies = queries.withColumn("tile", _each_of(self.shards))
-        return copies.withColumn("tile", self.tile(self.block("id"), F.col("tile")))
+        return copies.withColumn("tile", self.tile(self.block("id") if block is None else block, F.col("tile")))
 
     def place_corpus(self, corpus: DataFrame, shard: Column | None = None) -> DataFrame:
         """Each corpus row with its ``tile`` in every block. Its shard follows from its ``id`` unless given."""
@@ -55,7 +55,7 @@ class Grid:
 
 def map_tiles(
     kernel: Callable[..., Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     tasks: int,
     left: DataFrame,
     right: DataFrame,

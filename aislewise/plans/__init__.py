@@ -4,3 +4,20 @@ A plan that runs a job gives it a new store in scratch space that starts from th
 the job stored. Streaming jobs are fed the folder's message log. Beside each module, ``<module>_sql`` states the same
 results in DuckDB SQL, which the tests compare the plans with.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aislewise.plans import content, cooccurrence, factors, lists, loading, online, popularity, streams, training
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by its name."""
+    return {
+        name: function
+        for module in (loading, popularity, cooccurrence, content, training, factors, lists, online, streams)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

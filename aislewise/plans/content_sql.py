@@ -26,7 +26,8 @@ _TERM_BUCKETS = f"""(
         lambda h, word: ({_rotated("xor(h, word)", 13)} * 5 + {0xE6546B64}::UBIGINT) % 4294967296::UBIGINT)) AS h
     FROM (SELECT term, size, list_transform(words, lambda word: {_mixed("word")}) AS words
     FROM (SELECT term, size, list_transform(range(0, 2 * size + 1, 8), lambda i: (
-        '0x' || digits[i + 7:i + 8] || digits[i + 5:i + 6] || digits[i + 3:i + 4] || digits[i + 1:i + 2])::UBIGINT) AS words
+        '0x' || digits[i + 7:i + 8] || digits[i + 5:i + 6] || digits[i + 3:i + 4] || digits[i + 1:i + 2]
+    )::UBIGINT) AS words
     FROM (SELECT DISTINCT term, strlen(term) AS size, hex(encode(term)) || '00000000' AS digits FROM terms))))))))"""
 
 
@@ -76,6 +77,8 @@ SELECT term, df, ln(((SELECT count(*) FROM tag_documents) + 1) / (df + 1)) AS id
 FROM (SELECT term, count(*) AS df FROM terms GROUP BY ALL) JOIN {_TERM_BUCKETS} USING (term)
 """
 
+TFIDF_VECTORS = f"{_WITH_TERMS} SELECT * FROM {_weights('terms', 'terms', 'term')}"
+
 HASHED_TFIDF_VECTORS = f"{_WITH_BUCKETS} SELECT * FROM {_weights('buckets', 'buckets', 'bucket')}"
 
 CONTENT_SIMILARITY_JOB = f"""{_WITH_BUCKETS},

@@ -20,7 +20,8 @@ def rater_similarities(rows: str) -> str:
 
 
 def _nearest_by_raters(rows: str) -> str:
-    return best_neighbours(f"SELECT product_id, similar_id, together AS shared_users, score FROM {rater_similarities(rows)}")
+    pairs = f"SELECT product_id, similar_id, together AS shared_users, score FROM {rater_similarities(rows)}"
+    return best_neighbours(pairs)
 
 
 def _recommendations(rows: str) -> str:
@@ -33,7 +34,13 @@ def _recommendations(rows: str) -> str:
     ANTI JOIN {rows} USING (user_id, product_id)""")
 
 
-ITEM_CF_JOB = best_neighbours(f"SELECT product_id, similar_id, score FROM {pair_similarities(IDENTIFIED_RATINGS)}", None)
+ITEM_CF_JOB = best_neighbours(
+    f"SELECT product_id, similar_id, score FROM {pair_similarities(IDENTIFIED_RATINGS)}", limit=None
+)
+
+RATINGS_WITH_COUNT = f"SELECT *, count(*) OVER (PARTITION BY product_id) AS product_count FROM {IDENTIFIED_RATINGS}"
+
+COOCCURRENCE_PAIRS = f"SELECT * FROM {pair_similarities(IDENTIFIED_RATINGS)}"
 
 ITEM_CF_TOP_SIMILAR = _nearest_by_raters(IDENTIFIED_RATINGS)
 
@@ -71,6 +78,7 @@ found AS (SELECT method, user_id, count(*) AS n FROM offers SEMI JOIN targets US
 SELECT method, count(user_id) AS user_count, coalesce(sum(n), 0)::BIGINT AS hits,
     count(n) / nullif(user_count, 0) AS hit_rate, hits / nullif(20 * user_count, 0) AS precision_at_20,
     avg(coalesce(n, 0) / target_count) AS recall_at_20
-FROM (FROM (VALUES ('item_cf'), ('hot')) methods(method) LEFT JOIN users ON true) LEFT JOIN found USING (method, user_id)
+FROM (FROM (VALUES ('item_cf'), ('hot')) methods(method) LEFT JOIN users ON true)
+LEFT JOIN found USING (method, user_id)
 GROUP BY method
 """

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.defaults import LIST_LENGTH, SIMILARITY_THRESHOLD
+from aislewise.defaults import SIMILARITY_THRESHOLD
 from aislewise.jobs import serving
 from aislewise.jobs.similarity import prune_similarities
 from aislewise.operators import lists, neighbourhoods
@@ -57,10 +57,16 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.exposure(*(read_table(spark, data_dir, table) for table in tables))
 
 
-def hybrid_similar_products(spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None) -> DataFrame:
+def hybrid_similar_products(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None
+) -> DataFrame:
     """Each product's 20 best neighbours by a blend of ``cf_score``, ``content_score`` and ``factor_score``."""
-    sources = {"cf_score": item_cf_top_similar, "content_score": content_top_similar, "factor_score": factor_top_similar}
-    return neighbourhoods.blend({name: plan(spark, data_dir) for name, plan in sources.items()}, weights, LIST_LENGTH)
+    sources = {
+        "cf_score": item_cf_top_similar(spark, data_dir),
+        "content_score": content_top_similar(spark, data_dir),
+        "factor_score": factor_top_similar(spark, data_dir),
+    }
+    return neighbourhoods.blend(sources, weights)
 
 
 def similarity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,8 @@ def similarity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.drift(read_table(spark, data_dir, c.SIMILARITY_LISTS), factor_top_similar(spark, data_dir))
 
 
-def similarity_families(spark: SparkSession, data_dir: str, threshold: float = neighbourhoods.FAMILY_THRESHOLD) -> DataFrame:
+def similarity_families(
+    spark: SparkSession, data_dir: str, threshold: float = neighbourhoods.FAMILY_THRESHOLD
+) -> DataFrame:
     """Families of products joined by chains of strong similarity."""
     return neighbourhoods.families(read_table(spark, data_dir, c.SIMILARITY_LISTS), threshold)

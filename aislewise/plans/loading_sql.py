@@ -39,6 +39,8 @@ UNION ALL
 SELECT 'ratings', {_LOAD_COUNTS} FROM {DECODED_RATING_LINES}
 """
 
+RATING_YEARMONTH = f"SELECT *, coalesce({YEARMONTH}, 'unknown') AS yearmonth FROM ratings"
+
 MONTHLY_RATING_STORE = f"""
 SELECT coalesce({YEARMONTH}, 'unknown') AS yearmonth, count(*) AS rating_count,
     count(DISTINCT user_id) AS user_count, count(DISTINCT product_id) AS product_count,

@@ -14,7 +14,8 @@ histories AS MATERIALIZED (
     FROM events e JOIN events h ON h.user_id = e.user_id AND h.message_id < e.message_id)"""
 
 _LATEST_RATINGS_AS_EVENTS = f"""
-numbered AS MATERIALIZED (SELECT *, user_id AS message_id FROM ({top(f"FROM {SCORED_RATINGS}", "user_id", NEWEST_FIRST, None)})),
+numbered AS MATERIALIZED (
+    SELECT *, user_id AS message_id FROM ({top(f"FROM {SCORED_RATINGS}", "user_id", NEWEST_FIRST, None)})),
 events AS (FROM numbered WHERE pos = 1),
 histories AS (SELECT message_id, product_id, score, rated_at FROM numbered WHERE pos > 1)"""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.scores import best_first
 from aislewise.jobs.popularity import rebuild_popularity
 from aislewise.operators import cold_start, popularity
 from aislewise.operators.joins import stack
@@ -17,11 +18,29 @@ def popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three popularity collections, and give their rows one below the other."""
     store = open_store(spark, data_dir)
     rebuild_popularity(store)
-    rows = stack(store.read(part).withColumn("collection", F.lit(part.name)) for part in (c.HOT, c.RECENT_HOT, c.HIGH_SCORE))
+    parts = (c.HOT, c.RECENT_HOT, c.HIGH_SCORE)
+    rows = stack(store.read(part).withColumn("collection", F.lit(part.name)) for part in parts)
     rows = rows.fillna(popularity.ALL_MONTHS, "yearmonth")
     return rows.select("collection", "yearmonth", "product_id", "rating_count", "avg_score")
 
 
+def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rated products, sorted by their number of ratings."""
+    return popularity.rating_counts(read_table(spark, data_dir, c.RATINGS)).orderBy(*popularity.most_rated_first())
+
+
+def recent_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All months, the latest first, each with its products sorted by that month's number of ratings."""
+    counts = popularity.monthly_counts(read_table(spark, data_dir, c.RATINGS))
+    return counts.orderBy(F.desc("yearmonth"), *popularity.most_rated_first())
+
+
+def high_score_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scored products, sorted by their mean score."""
+    means = popularity.mean_scores(read_table(spark, data_dir, c.RATINGS))
+    return means.orderBy(*best_first("product_id", "avg_score"))
+
+
 def top_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most rated products of all time."""
     return popularity.most_rated(read_table(spark, data_dir, c.RATINGS))
@@ -44,7 +63,8 @@ def trailing_hot_products(spark: SparkSession, data_dir: str, as_of: int = AS_OF
 
 def category_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most rated products of every category."""
-    return popularity.most_rated_per_category(read_table(spark, data_dir, c.RATINGS), read_table(spark, data_dir, c.PRODUCTS))
+    ratings, products = read_table(spark, data_dir, c.RATINGS), read_table(spark, data_dir, c.PRODUCTS)
+    return popularity.most_rated_per_category(ratings, products)
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

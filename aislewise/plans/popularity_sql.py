@@ -17,6 +17,12 @@ UNION ALL SELECT 'recent_hot', *, NULL FROM ({_MONTHLY_COUNTS})
 UNION ALL SELECT 'high_score', 'all', product_id, NULL, avg_score FROM ({_MEAN_SCORES})
 """
 
+HOT_PRODUCTS = f"{_RATING_COUNTS} ORDER BY {_MOST_RATED_FIRST}"
+
+RECENT_HOT_PRODUCTS = f"{_MONTHLY_COUNTS} ORDER BY yearmonth DESC, {_MOST_RATED_FIRST}"
+
+HIGH_SCORE_PRODUCTS = f"{_MEAN_SCORES} ORDER BY round(avg_score, 9) DESC, product_id"
+
 TOP_HOT_PRODUCTS = top(_RATING_COUNTS, "true", _MOST_RATED_FIRST)
 
 TOP_PRODUCTS_PER_MONTH = top(_MONTHLY_COUNTS, "yearmonth", _MOST_RATED_FIRST)

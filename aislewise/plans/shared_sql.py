@@ -66,7 +66,8 @@ DECODED_PRODUCT_LINES = f"""(
     FROM ({_PRODUCT_VALUES}))"""
 
 FILE_PRODUCTS = f"(SELECT * EXCLUDE (line_text, reason) FROM {DECODED_PRODUCT_LINES} WHERE reason IS NULL)"
-FILE_RATINGS = f"(SELECT line_no, user_id, product_id, score, rated_at FROM {DECODED_RATING_LINES} WHERE reason IS NULL)"
+FILE_RATINGS = f"""(
+    SELECT line_no, user_id, product_id, score, rated_at FROM {DECODED_RATING_LINES} WHERE reason IS NULL)"""
 EVENTS = f"""(
     SELECT message_id, arrived_at, user_id, product_id, score, rated_at FROM {DECODED_MESSAGES} WHERE reason IS NULL)"""
 

@@ -79,7 +79,8 @@ GROUP BY ALL
 
 STREAM_TRENDING_PRODUCTS = top(
     f"""
-    SELECT (floor(epoch(arrived_at) / 900)::BIGINT - quarters) * 900 AS window_start, product_id, count(*) AS rating_count
+    SELECT (floor(epoch(arrived_at) / 900)::BIGINT - quarters) * 900 AS window_start,
+        product_id, count(*) AS rating_count
     FROM {EVENTS}, range(4) earlier(quarters) GROUP BY ALL""",
     "window_start",
     "rating_count DESC, product_id",

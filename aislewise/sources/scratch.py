@@ -59,9 +59,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in a folder that this application makes for itself and removes when it ends."""
     shared = _shared_folder(spark)
     if shared not in _run_folders:
-        folder = Folder(spark, shared) / f"aislewise-{uuid4().hex}"
-        folder.create_until_exit()
-        _run_folders[shared] = folder.path
+        _run_folders[shared] = _folder_until_exit(spark, shared)
     return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
 
 
@@ -72,10 +70,16 @@ def _shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder and context.master.split("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="aislewise-"))
+        context.setCheckpointDir(folder or _folder_until_exit(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
+def _folder_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, parent) / f"aislewise-{uuid4().hex}"
+    folder.create_until_exit()
+    return folder.path
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"{_WORD} + coalesce(octet_length(`{field.name}`), 0)"

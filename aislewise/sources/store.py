@@ -65,11 +65,21 @@ class Store:
         _, version = self._current(collection)
         return self._merged(collection, None, version, _split(self._batches(version), batch)[1])
 
+    def is_written(self, collection: Collection) -> bool:
+        """Whether anything has been written or appended to the collection."""
+        number, version = self._current(collection)
+        return number > 0 or bool(self._batches(version))
+
     def holds(self, collection: Collection, batch: int) -> bool:
         """Whether the batch has been merged into the collection."""
         _, version = self._current(collection)
         return any(run.first <= batch <= run.last for run in self._batches(version))
 
+    def next_batch(self, collection: Collection) -> int:
+        """The number that follows the collection's last batch."""
+        _, version = self._current(collection)
+        return max((run.last + 1 for run in self._batches(version)), default=0)
+
     def write(self, collection: Collection, rows: DataFrame) -> None:
         """Replace everything that the collection holds. ``rows`` may be derived from the collection itself."""
         number, _ = self._current(collection)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.limits import spread
 from aislewise.sources import collections as c
 from aislewise.sources.scratch import scratch_path
 from aislewise.sources.store import Store
@@ -24,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, table: c.Collection) -> DataF
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
+def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's rating file, ready to be decoded on all cores."""
+    return spread(read_table(spark, data_dir, c.RATING_LINES))
+
+
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
     """A store that starts from the tables of the data folder, without copying them; in scratch space by default."""
     mounts = {table: table_path(data_dir, table) for table in _STARTING_STATE}

@@ -20,6 +20,7 @@ from aislewise.operators.ranking import top_per_group
 from aislewise.sources import collections as c
 from aislewise.sources.scratch import measured
 from aislewise.sources.store import Store
+from aislewise.streaming.ingest import loaded_ratings
 from aislewise.streaming.runner import LIVE, Run, start_stateful_stream, start_stream
 
 TRENDING_WINDOW, TRENDING_SLIDE = "1 hour", "15 minutes"
@@ -29,13 +30,13 @@ HOT_ONE_IN = 1_000
 _COUNTERS_PER_HOT_PRODUCT = 14
 
 
-def seed_popularity(store: Store) -> None:
-    """Store the figures of the stored ratings, which ``start_popularity`` goes on from."""
-    store.write(c.POPULARITY_FIGURES, popularity.figures(store.read(c.RATINGS)))
-
-
 def start_popularity(messages: DataFrame, store: Store, run: Run = LIVE) -> StreamingQuery:
-    """Upsert the overall and monthly figures that each batch changes. A late rating updates its own month."""
+    """Upsert the overall and monthly figures that each batch changes. A late rating updates its own month.
+
+    The first start stores the figures of the stored ratings, which the stream goes on from.
+    """
+    if not store.is_written(c.POPULARITY_FIGURES):
+        store.write(c.POPULARITY_FIGURES, popularity.figures(loaded_ratings(store)))
 
     def write(batch: DataFrame, number: int) -> None:
         added = measured(popularity.figures(batch))
@@ -52,7 +53,8 @@ def start_trending(
     """Count ratings per product in sliding windows over their time of arrival."""
 
     def write(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy(F.window("arrived_at", window, slide), "product_id").agg(F.count("*").alias("rating_count"))
+        windows = batch.groupBy(F.window("arrived_at", window, slide), "product_id")
+        counts = windows.agg(F.count("*").alias("rating_count"))
         store.append(c.WINDOW_COUNTS, number, counts.withColumn("window_start", F.unix_seconds("window.start")))
 
     return start_stream(decode_messages(messages).accepted, store, "trending", write, run)
@@ -95,4 +97,4 @@ def start_hot_estimates(messages: DataFrame, store: Store, one_in: int = HOT_ONE
 
 def hot_estimates(store: Store) -> DataFrame:
     """The hot products with their ``count_estimate``, and the exact ``total_count`` of ratings."""
-    return store.read(c.HOT_ESTIMATES).select(F.inline("estimates").alias("product_id", "count_estimate"), "total_count")
+    return store.read(c.HOT_ESTIMATES).selectExpr("inline(estimates) AS (product_id, count_estimate)", "total_count")
