@@ -22,12 +22,13 @@ JOIN (
 ) USING (similar_id)
 """
 
+# A running count, because DuckDB's shortcut for "row_number() = 1" turns -0.0 into 0.0 inside a list.
 UPSERT_USER_LISTS = """
 SELECT * FROM (
     SELECT user_id, recs, NULL::BIGINT AS update_id FROM user_lists
     UNION ALL
     SELECT user_id, recs, update_id FROM user_list_updates WHERE len(recs) > 0)
-QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY update_id DESC NULLS LAST) = 1
+QUALIFY count(*) OVER (PARTITION BY user_id ORDER BY update_id DESC NULLS LAST ROWS UNBOUNDED PRECEDING) = 1
 """
 
 USER_LIST_CLEANUP = top(

@@ -1,14 +1,20 @@
-"""Running SQL statements in DuckDB and comparing results."""
+"""Running SQL in DuckDB, running Spark work side by side, and comparing results."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from aislewise.limits import SETTING_PREFIX
 
 TABLES = (
     "ratings",
@@ -22,12 +28,26 @@ TABLES = (
     "user_factors",
     "product_factors",
 )
+RATINGS = "user_id bigint, product_id bigint, score double, rated_at bigint"
 
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def with_limits(spark: SparkSession, **limits: int) -> SparkSession:
+    """A session with other size limits, under which small data is divided the way large data would be."""
+    session = spark.newSession()
+    for name, value in limits.items():
+        session.conf.set(SETTING_PREFIX + name, value)
+    return session
+
+
+def statement_of(plan: Callable) -> str | None:
+    """The SQL that states a plan's result, if there is any."""
+    return getattr(import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for table in TABLES:
@@ -35,12 +55,31 @@ def sql_result(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def side_by_side(work: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
+    """Start all the work in a few threads. Jobs on small data mostly wait for Spark's planning, not for cores."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {key: pool.submit(run) for key, run in work.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def fetched(plan: Callable[..., DataFrame], *arguments: object) -> Callable[[], pa.Table]:
+    """The work of running a plan and fetching its rows."""
+    return lambda: plan(*arguments).toArrow()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as plain tuples sorted by all values with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same columns and the same rows in any order. Floats may differ by summation order."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -55,4 +94,15 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-10, atol=1e-12, err_msg=name)
         else:
-            assert actual[name].to_pylist() == expected[name].to_pylist(), f"values differ in {name}"
+            # As text, so that a NaN inside a list equals itself.
+            mine, theirs = (list(map(repr, rows[name].to_pylist())) for rows in (actual, expected))
+            assert mine == theirs, f"values differ in {name}"
+
+
+def assert_ranked(entries: pa.Table, owner: str, listed: str, limit: int | None = 20) -> None:
+    """Every owner's entries differ and are numbered from 1 by falling score, then rising id."""
+    rows = entries.to_pandas().assign(rounded=lambda frame: -frame["score"].round(9))
+    rows = rows.sort_values([owner, "rounded", listed])
+    assert not rows.duplicated([owner, listed]).any()
+    assert (rows["pos"] == rows.groupby(owner).cumcount() + 1).all()
+    assert limit is None or (rows["pos"] <= limit).all()
