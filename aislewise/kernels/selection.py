@@ -24,6 +24,8 @@ class Selection:
     """Only scores strictly above this."""
     skip_own_id: bool = False
     """Whether a query must not match the product with its own id."""
+    greater_ids_only: bool = False
+    """Whether a query matches only greater ids than its own, which gives each pair of a symmetric product once."""
     ordered: bool = True
     """Whether entries have to be best first. Unlimited results are cheaper without."""
     count_shared: bool = False
@@ -55,6 +57,8 @@ class Selector:
         first_cell = first_row * len(self.products)
         start, stop = np.searchsorted(self.barred, [first_cell, first_cell + scores.size])
         np.put(scores, self.barred[start:stop] - first_cell, -np.inf)
+        if self.selection.greater_ids_only:
+            np.putmask(scores, self.products <= self.owners[first_row : first_row + len(scores), None], -np.inf)
         if shared is not None and self.selection.above < 0:
             np.putmask(scores, shared == 0, -np.inf)
         cells = np.flatnonzero(scores > self._floors(scores))
@@ -64,6 +68,9 @@ class Selector:
         """Lists from the non-zero cells, in rising order, of whole rows of the tile."""
         start, stop = np.searchsorted(self.barred, [cells[0], cells[-1] + 1])
         wanted = np.flatnonzero((scores > self.selection.above) & ~np.isin(cells, self.barred[start:stop]))
+        if self.selection.greater_ids_only:
+            rows, columns = np.divmod(cells[wanted], len(self.products))
+            wanted = wanted[self.products[columns] > self.owners[rows]]
         return self._lists(cells[wanted], wanted, scores, shared)
 
     def _cells(self, owners: pa.Array, products: pa.Array) -> np.ndarray:

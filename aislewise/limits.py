@@ -21,8 +21,6 @@ class Limits:
     """Most rows of one operand that a matrix tile holds in memory."""
     products_per_shard: int
     """Most products that one task compares against, and most entries in one row of a stored list."""
-    carried_entries: int
-    """Longest list of related products that is copied to every candidate row."""
     parallelism: int
     """Tasks that the cluster runs at once."""
     shuffle_tasks: int
@@ -38,7 +36,6 @@ class Limits:
             rows_per_key=setting("rowsPerKey", 250_000),
             rows_per_tile=setting("rowsPerTile", 4_000_000),
             products_per_shard=setting("productsPerShard", 65_536),
-            carried_entries=setting("carriedEntries", 2_048),
             parallelism=spark.sparkContext.defaultParallelism,
             shuffle_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )

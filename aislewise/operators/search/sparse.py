@@ -144,6 +144,8 @@ def _joined_entries(
     terms = lookup(queries, postings.selectExpr("id AS product_id", "key", "weight AS corpus_weight"), "key")
     if selection.skip_own_id:
         terms = terms.where("id != product_id")
+    if selection.greater_ids_only:
+        terms = terms.where("id < product_id")
     shared = [F.count("*").alias("shared")] if selection.count_shared else []
     entries = terms.groupBy("id", "product_id").agg(F.expr("sum(weight * corpus_weight) AS score"), *shared)
     entries = entries.where(F.col("score") > selection.above)

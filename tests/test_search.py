@@ -16,7 +16,11 @@ from aislewise.sources.scratch import measured
 from tests.support import tuples
 
 SELECTIONS = st.builds(
-    Selection, st.sampled_from([None, 1, 3, 20]), st.sampled_from([0.0, 0.5, 2.0]), skip_own_id=st.booleans()
+    Selection,
+    limit=st.sampled_from([None, 1, 3, 20]),
+    above=st.sampled_from([0.0, 0.5, 2.0]),
+    skip_own_id=st.booleans(),
+    greater_ids_only=st.booleans(),
 )
 SEEDS, SIZES = st.integers(0, 2**32), st.integers(1, 200)
 REPEATABLE = settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -26,7 +30,8 @@ def compared_one_by_one(queries, corpus, selection, excluded=frozenset()):
     """(query, place, product) for matrices whose row numbers are the ids."""
     entries = []
     for query, scores in enumerate((queries @ corpus.T).tolist()):
-        barred = {product for owner, product in excluded if owner == query} | ({query} if selection.skip_own_id else set())
+        barred = {product for owner, product in excluded if owner == query}
+        barred.update([query] if selection.skip_own_id else [], range(query + 1) if selection.greater_ids_only else [])
         matches = [product for product, score in enumerate(scores) if score > selection.above and product not in barred]
         matches.sort(key=lambda product: -round(scores[product], 9))
         entries += [(query, place, product) for place, product in enumerate(matches[: selection.limit], start=1)]
