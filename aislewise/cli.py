@@ -87,7 +87,7 @@ def _parser() -> ArgumentParser:
 
     online = add("online", "refresh users' lists as their ratings arrive", _online, stream, model)
     online.add_argument("--similarities", choices=[*_SIMILARITY_SOURCES, "model"], required=True)
-    online.add_argument("--recent", type=int, help="judge candidates by only this many of a user's newest ratings")
+    online.add_argument("--recent", type=int, help="score candidates by only this many of a user's newest ratings")
     add("monitor", "track the stored model's error on incoming ratings", _monitor, stream, model)
     add("stream", "keep ratings or counts current", _stream, stream).add_argument("job", choices=_STREAMS)
 

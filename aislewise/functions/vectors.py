@@ -16,14 +16,11 @@ def is_usable(vector: Column, rank: int) -> Column:
     return (F.size(vector) == rank) & F.forall(vector, is_finite)
 
 
-def dot(left: str, right: str, rank: int, offset: int = 0) -> Column:
-    """Dot product, in double precision, of ``rank`` components of two array columns, starting at ``offset``."""
+def dot(left: str, right: str, rank: int) -> Column:
+    """Dot product of two columns of vectors with ``rank`` components."""
     if rank <= _LONGEST_WRITTEN_OUT_SUM:
-        terms = (f"double(get({left}, {i})) * get({right}, {i})" for i in range(offset, offset + rank))
-        return F.expr(" + ".join(terms))
-    products = F.zip_with(
-        F.slice(left, offset + 1, rank), F.slice(right, offset + 1, rank), lambda a, b: a.cast("double") * b
-    )
+        return F.expr(" + ".join(f"get({left}, {index}) * get({right}, {index})" for index in range(rank)))
+    products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from aislewise.kernels.arrays import to_matrix
+from aislewise.kernels.arrays import to_matrix, to_vectors
 from aislewise.kernels.selection import SCORE_SCALE, Selection, Selector
 
 # Scores are computed in slices of about this many cells, which stay in the processor's cache.
@@ -44,6 +44,12 @@ def similarity_join(key: str, threshold: float, left: pa.Table, right: pa.Table)
         yield from pa.table(joined, [*left.column_names, *right.column_names, "sim"]).to_batches()
 
 
+def paired_products(ranks: Sequence[int], left: pa.Array, right: pa.Array) -> pa.Array:
+    """Per row, the dot products of the vectors of several models, which lie end to end and have these ``ranks``."""
+    starts = np.cumsum(ranks) - ranks
+    return to_vectors(np.add.reduceat(to_matrix(left) * to_matrix(right), starts, axis=1))
+
+
 def ring_products(reach: int, ring: pa.Table) -> pa.Table:
     """The dot products of each vector in a ring with the next ``reach`` vectors by ``seat``."""
     vectors = to_matrix(ring.sort_by("seat")["features"])

@@ -77,7 +77,7 @@ def lookup(
 def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
     """The rows whose id in column ``key`` occurs in ``wanted``.
 
-    A few ids, as in a live micro-batch, become a filter that reaches the Parquet scan and skips most of the table.
+    A few ids, as in a small micro-batch, become a filter that reaches the Parquet scan, which can then skip data.
     """
     if not isinstance(wanted, Sized) or not is_broadcastable(wanted):
         wanted = measured((wanted.rows if isinstance(wanted, Sized) else wanted).select(key).distinct())

@@ -17,6 +17,7 @@ from aislewise.kernels.dense import dense_tile
 from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
 from aislewise.operators.joins import lookup
+from aislewise.operators.ranking import top_per_group
 from aislewise.operators.search import cones
 from aislewise.operators.search.tiles import Grid, entries_of, map_tiles, merged_lists, score_floors, whole_lists
 from aislewise.sources.scratch import Sized, materialize, measured
@@ -33,6 +34,8 @@ def dense_matches(
     ``excluded`` holds pairs (``id``, ``product_id``) that must not match.
     """
     queries, corpus = measured(queries), measured(corpus)
+    if excluded is None:
+        corpus = without_surplus_copies(corpus, selection)
     limits = Limits.of(corpus.rows.sparkSession)
     if corpus.row_count > limits.products_per_shard:
         cone_count = _CONES_PER_SHARD * parts_for(corpus.row_count, limits.products_per_shard)
@@ -51,6 +54,18 @@ def dense_matches(
     return whole_lists(lists)
 
 
+def without_surplus_copies(corpus: Sized, selection: Selection) -> Sized:
+    """A large corpus with only as many of each set of equal vectors as one list could hold.
+
+    Equal vectors tie in every list and ties go to the smaller id. No bound can tell them apart, so a huge set of them
+    would otherwise be compared with itself in full.
+    """
+    is_large = corpus.row_count > Limits.of(corpus.rows.sparkSession).products_per_shard
+    if not is_large or selection.limit is None or selection.greater_ids_only:
+        return corpus
+    return measured(top_per_group(corpus.rows, "features", ["id"], selection.limit + 1).drop("pos"))
+
+
 def _entries_by_cones(
     queries: DataFrame, corpus: DataFrame, cone_count: int, selection: Selection, excluded: DataFrame | None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from aislewise.kernels.cones import shortlisted
 from aislewise.kernels.selection import TIE_MARGIN, Selection
 from aislewise.limits import Limits
 from aislewise.operators.search import cones
-from aislewise.operators.search.dense import dense_matches
+from aislewise.operators.search.dense import dense_matches, without_surplus_copies
 from aislewise.operators.search.tiles import entries_of, merged_lists, whole_lists
 from aislewise.sources.scratch import Sized, materialize, measured
 
@@ -34,7 +34,7 @@ def approximate_matches(
     queries: DataFrame | Sized, corpus: DataFrame | Sized, selection: Selection, recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Lists that hold about the share ``recall`` of the exact top-k entries. The scores in them are exact."""
-    queries, corpus = measured(queries), measured(corpus)
+    queries, corpus = measured(queries), without_surplus_copies(measured(corpus), selection)
     if not queries.row_count or not corpus.row_count:
         return dense_matches(queries, corpus, selection)
     cone_count = max(1, min(2 * isqrt(queries.row_count), queries.row_count // _FEWEST_QUERIES_PER_CONE))

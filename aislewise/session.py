@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a stream's intermediate results would pile up in the checkpoint folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps a stream's state on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # These cut the fixed cost of planning a micro-batch: its generated code stays cached, also across restarts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -48,7 +48,7 @@ _ODD_RATING_LINES = [
     "7,5,-0.0,253402300800",
     "424242,434343,+4.5e0,1735689600000",
 ]
-_ODD_TAGS = [None, "", "|", " | ", "|a||b|", "A|a|É|é", "x y|x　y", "书|好看\t书", "🙂|tag1"]
+_ODD_TAGS = [None, "", "|", " | ", "|a||b|", "A|a|É|e\u0301", "x\u00a0y|x\u3000y", "书|好看\t书", "🙂|tag1"]
 _ODD_PRODUCT_LINES = ["", "id^name^c^v^url^cats^tags", "5^a^b^c^d^e^", "5 ^a^b^c^d^e^f", "+5^ a\t^^^^^ ^extra"]
 
 

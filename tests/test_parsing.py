@@ -52,14 +52,14 @@ def test_a_malformed_rating_gets_the_first_reason_that_applies(spark):
 
 
 def test_product_texts_lose_only_the_narrow_blanks_around_them(spark):
-    lines = ['3^\t"Tea" ^1,2^V^ a.png^　food^ ^extra', "3^a^b^c^d^e^", "3.0^a^b^c^d^e^f"]
+    lines = ['3^\t"Tea" ^1,2^V^ a.png^\u3000food^ ^extra', "3^a^b^c^d^e^", "3.0^a^b^c^d^e^f"]
     decoded = parsing.decode_products(numbered(spark, lines))
-    assert tuples(decoded.accepted) == [(0, 3, '"Tea"', "a.png", "　food", "")]
+    assert tuples(decoded.accepted) == [(0, 3, '"Tea"', "a.png", "\u3000food", "")]
     assert tuples(decoded.rejected, "line_no", "reason") == [(1, "field_count"), (2, "bad_id")]
 
 
 def test_empty_terms_count_except_at_the_end(spark):
-    cases = {"": [""], "| \t": [], "|a||b|": ["", "a", "", "b"], "a b\vc": ["a", "b", "c"], "a b": ["a b"]}
+    cases = {"": [""], "| \t": [], "|a||b|": ["", "a", "", "b"], "a b\vc": ["a", "b", "c"], "a\u00a0b": ["a\u00a0b"]}
     assert applied(spark, text.split_terms, cases, "string") == cases
 
 
@@ -89,7 +89,8 @@ def test_shifting_by_days_keeps_the_time_of_day(spark, days, expected):
 
 def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
     records = [(partition, offset, None, f"{partition}:{offset}".encode()) for partition in (0, 9) for offset in (0, 1)]
-    messages = kafka_messages(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = kafka_messages(spark.createDataFrame(records, schema))
     ids = dict(tuples(messages, "payload", "message_id"))
     assert len(set(ids.values())) == 4
     assert ids["0:0"] < ids["0:1"] and ids["9:0"] < ids["9:1"]

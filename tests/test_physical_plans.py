@@ -11,7 +11,12 @@ from tests.support import physical_plan
 
 @pytest.mark.parametrize(
     "plan",
-    [cooccurrence.cooccurrence_pairs, content.content_top_similar, factors.factor_unrated_recs, popularity.cold_start_recs],
+    [
+        cooccurrence.cooccurrence_pairs,
+        content.content_top_similar,
+        factors.factor_unrated_recs,
+        popularity.cold_start_recs,
+    ],
 )
 def test_no_table_is_crossed_with_another(spark, odd_shop, plan):
     text = physical_plan(plan(spark, odd_shop))

@@ -39,8 +39,8 @@ def compared_one_by_one(queries, corpus, selection, excluded=frozenset()):
 
 
 def listed(batches):
-    lists = [row for batch in batches for row in batch.to_pylist()]
-    return [(row["id"], place, entry["product_id"]) for row in lists for place, entry in enumerate(row["recs"], start=1)]
+    lists = [(row["id"], row["recs"]) for batch in batches for row in batch.to_pylist()]
+    return [(query, place, entry["product_id"]) for query, recs in lists for place, entry in enumerate(recs, start=1)]
 
 
 def as_vectors(matrix):
@@ -95,8 +95,11 @@ def test_similarity_join(seed, height, width, key_count):
     assert all(row["sim"] == left[row["id"]] @ right[row["partner"]] for row in found)
 
 
-@pytest.mark.parametrize("selection", [Selection(5), Selection(above=4.0)])
-def test_skipping_distant_cones_loses_no_match(cramped, selection):
+@pytest.mark.parametrize(
+    ("selection", "has_exclusions"),
+    [(Selection(5), True), (Selection(5, skip_own_id=True), False), (Selection(above=4.0), True)],
+)
+def test_skipping_distant_cones_and_surplus_copies_loses_no_match(cramped, selection, has_exclusions):
     random = np.random.default_rng(0)
     clusters = random.normal(size=(8, 4))
     queries, corpus = (
@@ -104,9 +107,9 @@ def test_skipping_distant_cones_loses_no_match(cramped, selection):
         for size in (150, 200)
     )
     corpus[:70] = corpus[0]
-    pairs, excluded = some_pairs(random, queries, corpus)
+    pairs, excluded = some_pairs(random, queries, corpus) if has_exclusions else ([], None)
     sides = map(cramped.createDataFrame, (as_vectors(queries), as_vectors(corpus)))
-    found = flatten(dense_matches(*sides, selection, cramped.createDataFrame(excluded)))
+    found = flatten(dense_matches(*sides, selection, cramped.createDataFrame(excluded) if pairs else None))
     assert tuples(found, "id", "pos", "product_id") == compared_one_by_one(queries, corpus, selection, pairs)
 
 

@@ -68,4 +68,5 @@ def test_families_converge_on_a_long_chain_and_around_a_hub(spark):
     chain = spark.range(1, 200).selectExpr("id * 37 % 211 AS a", "(id + 1) * 37 % 211 AS b")
     hub = spark.range(1_000, 1_300).selectExpr("id", "1150L")
     stars = neighbourhoods.connected_stars(chain.union(hub))
-    assert tuples(stars.groupBy("low").agg(F.count("*"), F.count_distinct("high"))) == [(1, 199, 199), (1_000, 299, 299)]
+    sizes = stars.groupBy("low").agg(F.count("*"), F.count_distinct("high"))
+    assert tuples(sizes) == [(1, 199, 199), (1_000, 299, 299)]

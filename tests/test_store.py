@@ -85,7 +85,7 @@ def test_a_mounted_table_is_only_read(spark, odd_shop):
 
 
 def test_lines_survive_a_round_trip_through_text(spark, tmp_path):
-    lines = [("﻿1,2,3,4",), ("",), (' "a", \\ 茶\t',), ("",)]
+    lines = [("\ufeff1,2,3,4",), ("",), (' "a", \\ 茶\t',), ("",)]
     write_lines(spark.createDataFrame(lines, "line_text string").coalesce(1), str(tmp_path / "lines"))
     assert tuples(read_lines(spark, str(tmp_path / "lines")), "line_text") == sorted(lines)
 
