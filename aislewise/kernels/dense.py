@@ -19,13 +19,15 @@ _JOINED_ROWS = 256
 def dense_tile(
     selection: Selection, queries: pa.Table, corpus: pa.Table, excluded: pa.Table | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Lists of dot products between rows of (``id``, ``features``)."""
+    """Lists of dot products between rows of (``id``, ``features``). A query may bring a ``floor`` for its scores."""
     queries, corpus = queries.sort_by("id"), corpus.sort_by("id")
     selector = Selector(selection, np.asarray(queries["id"]), np.asarray(corpus["id"]), excluded)
     left, right = to_matrix(queries["features"]), np.ascontiguousarray(to_matrix(corpus["features"]).T)
+    floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(left), -np.inf)
     step = max(16, _SLICE_CELLS // len(corpus))
     for first in range(0, len(left), step):
-        yield selector.from_rows(first, left[first : first + step] @ right)
+        rows = slice(first, first + step)
+        yield selector.from_rows(first, left[rows] @ right, floors=floors[rows, None])
 
 
 def similarity_join(key: str, threshold: float, left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:

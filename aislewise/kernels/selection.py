@@ -52,8 +52,10 @@ class Selector:
             barred.append(self._cells(excluded["id"], excluded["product_id"]))
         self.barred = np.sort(np.concatenate(barred))
 
-    def from_rows(self, first_row: int, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
-        """Lists from whole consecutive rows of the tile. Overwrites ``scores``."""
+    def from_rows(
+        self, first_row: int, scores: np.ndarray, shared: np.ndarray | None = None, floors: np.ndarray | float = -np.inf
+    ) -> pa.RecordBatch:
+        """Lists from whole consecutive rows of the tile, of the scores that reach ``floors``. Overwrites ``scores``."""
         first_cell = first_row * len(self.products)
         start, stop = np.searchsorted(self.barred, [first_cell, first_cell + scores.size])
         np.put(scores, self.barred[start:stop] - first_cell, -np.inf)
@@ -61,7 +63,7 @@ class Selector:
             np.putmask(scores, self.products <= self.owners[first_row : first_row + len(scores), None], -np.inf)
         if shared is not None and self.selection.above < 0:
             np.putmask(scores, shared == 0, -np.inf)
-        cells = np.flatnonzero(scores > self._floors(scores))
+        cells = np.flatnonzero(scores > self._cutoffs(scores, floors))
         return self._lists(cells + first_cell, cells, scores, shared)
 
     def from_cells(self, cells: np.ndarray, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
@@ -78,16 +80,15 @@ class Selector:
         cells = pc.add(pc.multiply(rows, len(self.products)), pc.index_in(products, pa.array(self.products)))
         return np.asarray(cells.drop_null(), dtype=np.int64)
 
-    def _floors(self, scores: np.ndarray) -> np.ndarray | float:
+    def _cutoffs(self, scores: np.ndarray, floors: np.ndarray | float) -> np.ndarray | float:
         """Per row, a score that all its wanted cells exceed. It spares sorting the other cells."""
         limit, (rows, width) = self.selection.limit, scores.shape
-        if limit is None or width <= limit:
-            return self.selection.above
-        # The k-th best of the maxima of groups of columns can't be better than the k-th best of all columns.
-        groups = min(width, 8 * limit)
-        maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
-        kth_best = np.partition(maxima, -limit, axis=1)[:, [-limit]]
-        return np.fmax(np.nextafter(kth_best - TIE_MARGIN, -np.inf), self.selection.above)
+        if limit is not None and width > limit:
+            # The k-th best of the maxima of groups of columns can't be better than the k-th best of all columns.
+            groups = min(width, 8 * limit)
+            maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
+            floors = np.fmax(floors, np.partition(maxima, -limit, axis=1)[:, [-limit]])
+        return np.fmax(np.nextafter(floors - TIE_MARGIN, -np.inf), self.selection.above)
 
     def _lists(
         self, cells: np.ndarray, places: np.ndarray, scores: np.ndarray, shared: np.ndarray | None

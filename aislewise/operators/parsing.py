@@ -19,6 +19,11 @@ _PRODUCT_TEXT_FIELDS = {"product_name": 1, "image_url": 4, "categories": 5, "tag
 _RATING_SEPARATOR = ","
 _RATING_FIELD_COUNT = 4
 _TIME_FIELD = 3
+# Nearly every rating line has this form. It needs no further check, and plain casts read it.
+_PLAIN_RATING = r"\A[0-9]{1,18},[0-9]{1,18},[0-9](?:\.[0-9])?,[0-9]{1,18}\z"
+_PLAIN_VALUES = """struct(
+    bigint(_fields[0]) AS user_id, bigint(_fields[1]) AS product_id,
+    double(_fields[2]) AS score, bigint(_fields[3]) AS rated_at)"""
 
 
 @dataclass(frozen=True)
@@ -28,16 +33,23 @@ class Decoded:
     rows: DataFrame
     text: str
     values: tuple[str, ...]
+    is_plain: Column
+    """A quick test of the text that no malformed row passes. Rows that do needn't be decoded to find the others."""
 
     @property
     def accepted(self) -> DataFrame:
         """The well-formed rows, with typed values in place of the text."""
-        return self.rows.where(F.isnull("reason")).drop(self.text, "reason")
+        return self.rows.where("reason IS NULL").drop(self.text, "reason")
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The other rows, with whichever of their values could be read."""
+        return self.rows.where(~self.is_plain & F.isnotnull("reason"))
 
     @property
     def rejected(self) -> DataFrame:
-        """The other rows as they came, with the first of field_count, bad_id, bad_score and bad_time that applies."""
-        return self.rows.where(F.isnotnull("reason")).drop(*self.values)
+        """The malformed rows as they came, with the first reason of field_count, bad_id, bad_score and bad_time."""
+        return self.malformed.drop(*self.values)
 
     def with_rows(self, rows: DataFrame) -> Decoded:
         """Other rows of the same shape, such as one micro-batch of a decoded stream."""
@@ -46,27 +58,29 @@ class Decoded:
 
 def decode_products(lines: DataFrame, text: str = "line_text") -> Decoded:
     """Decode catalogue lines. Texts lose the blanks around them; fields after the seventh are ignored."""
-    values = {"product_id": to_integer(_field(0))}
-    values |= {name: strip_blanks(_field(index)) for name, index in _PRODUCT_TEXT_FIELDS.items()}
+    texts = (strip_blanks(_field(index)).alias(name) for name, index in _PRODUCT_TEXT_FIELDS.items())
+    values = F.struct(to_integer(_field(0)).alias("product_id"), *texts)
     reason = F.when(F.size("_fields") < _PRODUCT_FIELD_COUNT, "field_count").when(F.isnull("product_id"), "bad_id")
-    return _decode(lines, text, _PRODUCT_SEPARATOR, values, reason)
+    return _decode(lines, text, _PRODUCT_SEPARATOR, values, reason, is_plain=F.lit(False))
 
 
 def decode_ratings(lines: DataFrame, text: str = "line_text") -> Decoded:
     """Decode rating lines. Neither score nor time is checked for range; fields after the fourth are ignored."""
-    values = {
-        "user_id": to_integer(_field(0)),
-        "product_id": to_integer(_field(1)),
-        "score": to_finite_double(_field(2)),
-        "rated_at": to_integer(_field(_TIME_FIELD)),
-    }
+    is_plain = F.coalesce(text, F.lit("")).rlike(_PLAIN_RATING)
+    checked = F.struct(
+        to_integer(_field(0)).alias("user_id"),
+        to_integer(_field(1)).alias("product_id"),
+        to_finite_double(_field(2)).alias("score"),
+        to_integer(_field(_TIME_FIELD)).alias("rated_at"),
+    )
+    values = F.when(is_plain, F.expr(_PLAIN_VALUES)).otherwise(checked)
     reason = (
         F.when(F.size("_fields") < _RATING_FIELD_COUNT, "field_count")
         .when(F.isnull("user_id") | F.isnull("product_id"), "bad_id")
         .when(F.isnull("score"), "bad_score")
         .when(F.isnull("rated_at"), "bad_time")
     )
-    return _decode(lines, text, _RATING_SEPARATOR, values, reason)
+    return _decode(lines, text, _RATING_SEPARATOR, values, reason, is_plain)
 
 
 def decode_messages(messages: DataFrame) -> Decoded:
@@ -79,7 +93,7 @@ def recover_dated_ratings(lines: DataFrame, pattern: str = TIME_PATTERN) -> Data
     time_text = F.get(split_fields(F.col("line_text"), _RATING_SEPARATOR), _TIME_FIELD)
     return (
         decode_ratings(lines)
-        .rows.where(F.col("reason") == "bad_time")
+        .malformed.where(F.col("reason") == "bad_time")
         .select("line_no", "user_id", "product_id", "score", time_text.alias("time_text"))
         .withColumn("rated_at", parse_time(F.col("time_text"), pattern))
     )
@@ -89,8 +103,8 @@ def _field(index: int) -> Column:
     return F.get("_fields", index)
 
 
-def _decode(lines: DataFrame, text: str, separator: str, values: dict[str, Column], reason: Column) -> Decoded:
+def _decode(lines: DataFrame, text: str, separator: str, values: Column, reason: Column, is_plain: Column) -> Decoded:
     cut = lines.withColumn("_fields", split_fields(F.coalesce(text, F.lit("")), separator))
-    row = computed_once(F.struct(*(value.alias(name) for name, value in values.items())))
-    decoded = cut.withColumn("_values", row).select(*cut.columns, "_values.*")
-    return Decoded(decoded.withColumn("reason", reason).drop("_fields"), text, tuple(values))
+    decoded = cut.withColumn("_values", computed_once(values)).select(*cut.columns, "_values.*")
+    names = tuple(decoded.columns[len(cut.columns) :])
+    return Decoded(decoded.withColumn("reason", reason).drop("_fields"), text, names, is_plain)

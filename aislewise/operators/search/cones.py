@@ -69,13 +69,14 @@ def lists_within_cones(
     grid = Grid(F.col("blocks"), F.col("shards"), F.col("first_tile"))
     placed_rows = query_counts @ shards + product_counts @ blocks
 
+    floor = ["floor"] if "floor" in queries.columns else []
     if excluded is not None:
         excluded = grid.place_pairs(excluded.join(layout, "cone")).select("tile", "id", "product_id")
     return map_tiles(
         partial(dense_tile, selection),
         selection.schema,
         max(limits.parallelism, parts_for(placed_rows, 2 * limits.products_per_shard)),
-        grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features"),
+        grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features", *floor),
         grid.place_corpus(corpus.join(layout, "cone")).select("tile", "id", "features"),
         excluded,
     )
