@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided among tasks. They never change a result."""
+"""Size limits that decide how work is divided among tasks. They never change an exact result."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING_PREFIX = "spark.aislewise."
+_MOST_TASKS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class Limits:
             shuffle_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )
 
+    def tasks_for(self, pieces: int) -> int:
+        """Tasks for tiles or blocks: one each, unless that would be more than a shuffle handles well."""
+        return min(pieces, max(self.shuffle_tasks, _MOST_TASKS_PER_CORE * self.parallelism))
+
 
 def parts_for(size: float, per_part: float) -> int:
     """Number of parts, at least one, that hold ``size`` items at ``per_part`` items each."""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from aislewise.defaults import RECENT_RATINGS
 from aislewise.limits import Limits
+from aislewise.operators.joins import lookup, stack
 from aislewise.operators.ranking import rank_per_group, top_per_group
 from aislewise.operators.ratings import scored
+from aislewise.sources.scratch import measured
 
 TIME_ORDER = ("rated_at", "product_id", "score")
 
@@ -31,12 +33,12 @@ def history_pages(ratings: DataFrame) -> DataFrame:
     """
     rows = scored(ratings)
     page_length = Limits.of(ratings.sparkSession).rows_per_key
-    longest = rows.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    if longest <= page_length:
-        paged = rows.withColumn("page", F.lit(0))
-    else:
-        ranked = rank_per_group(rows, "user_id", TIME_ORDER, longest)
-        paged = ranked.withColumn("page", F.floor((F.col("pos") - 1) / page_length).cast("int"))
+    long = measured(rows.groupBy("user_id").count().where(F.col("count") > page_length))
+    paged = rows.withColumn("page", F.lit(0))
+    if long.row_count:
+        ranked = rank_per_group(lookup(rows, long, "user_id", "left_semi"), "user_id", TIME_ORDER)
+        ranked = ranked.withColumn("page", F.expr(f"int((pos - 1) div {page_length})"))
+        paged = stack([lookup(paged, long, "user_id", "left_anti"), ranked])
     in_order = F.sort_array(F.collect_list(F.struct(*TIME_ORDER)))
     history = F.transform(in_order, lambda r: F.struct(*(r[n].alias(n) for n in ("product_id", "score", "rated_at"))))
     return paged.groupBy("user_id", "page").agg(history.alias("history"))

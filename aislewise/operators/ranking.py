@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("pos", pos)
 
 
-def rank_per_group(rows: DataFrame, group: str, order: Order, largest_group: int) -> DataFrame:
+def rank_per_group(rows: DataFrame, group: str, order: Order, largest_group: float = inf) -> DataFrame:
     """All rows, numbered in ``pos`` within their group. ``largest_group`` is an upper bound on a group's rows.
 
     Where groups can be large, the rows are sorted into even ranges, each range is numbered on its own, and a group

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from aislewise.functions.scores import best_first
 from aislewise.kernels.selection import Selection
+from aislewise.limits import Limits
 from aislewise.operators.joins import stack
 from aislewise.operators.lists import nest_in_pages
 from aislewise.operators.ranking import rank_per_group, top_per_group
@@ -79,6 +80,7 @@ def map_tiles(
     # Spark's conversion to Arrow takes time quadratic in the length of a run of null arrays.
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     rows = rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in arrays})
+    tasks = Limits.of(rows.sparkSession).tasks_for(tasks)
     rows = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
     return rows.groupBy("tile", "task").applyInArrow(run, schema)
 

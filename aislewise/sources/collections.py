@@ -31,6 +31,8 @@ class Collection:
     """Column with one folder per value."""
     sort_by: str | None = None
     """Column that files are sorted by, so that reading a few of its values skips most pages."""
+    completed_by: str | None = None
+    """Collection that is always written right after this one. The new contents of both then appear at once."""
 
 
 RECS = "array<struct<product_id: bigint, score: double>>"
@@ -105,10 +107,14 @@ PAIR_COUNTS = Collection(
 )
 
 # Factor model
+PRODUCT_FACTORS = Collection("product_factors", "product_id bigint, features array<double>, rating_count bigint")
 USER_FACTORS = Collection(
-    "user_factors", "user_id bigint, features array<double>, rating_count bigint", Merge.REPLACE, key=("user_id",)
+    "user_factors",
+    "user_id bigint, features array<double>, rating_count bigint",
+    Merge.REPLACE,
+    key=("user_id",),
+    completed_by=PRODUCT_FACTORS.name,
 )
-PRODUCT_FACTORS = Collection("product_factors", "product_id bigint, features array<double>, rating_count bigint")
 TUNING_REPORT = Collection(
     "tuning_report",
     "factor_rank int, reg double, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, pos int",

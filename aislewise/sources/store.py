@@ -119,10 +119,13 @@ class Store:
 
     def _current(self, collection: Collection) -> tuple[int, Folder]:
         """The newest completely written version; version 0 has no base of its own."""
-        folder = self._root / collection.name
-        complete = (n for n in reversed(self._versions(collection)) if (folder / f"version={n}/base").is_complete())
-        number = next(complete, 0)
-        return number, folder / f"version={number}"
+        names = [name for name in (collection.name, collection.completed_by) if name]
+
+        def is_complete(number: int) -> bool:
+            return all((self._root / f"{name}/version={number}/base").is_complete() for name in names)
+
+        number = next(filter(is_complete, reversed(self._versions(collection))), 0)
+        return number, self._root / f"{collection.name}/version={number}"
 
     @staticmethod
     def _batches(version: Folder) -> list[_Batches]:

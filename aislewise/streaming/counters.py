@@ -66,7 +66,7 @@ def trending_products(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
 
 
 def start_cooccurrence(messages: DataFrame, store: Store, run: Run = LIVE) -> StreamingQuery:
-    """Add each batch to the stored pair and product counts."""
+    """Add each batch to the stored pair and product counts. The stream then numbers all deliveries to them."""
 
     def write(batch: DataFrame, number: int) -> None:
         add_to_cooccurrence_counts(store, batch, number)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -76,8 +77,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:

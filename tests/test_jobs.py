@@ -3,10 +3,12 @@
 from math import sqrt
 
 import pytest
+from pyspark.errors import PySparkException
 
 from aislewise import cli
-from aislewise.jobs import loading, serving, similarity
+from aislewise.jobs import factors, loading, serving, similarity
 from aislewise.operators import cooccurrence, lists
+from aislewise.operators.factors import FactorModel
 from aislewise.plans import all_plans, content_sql, cooccurrence_sql, lists_sql, loading_sql, popularity_sql
 from aislewise.plans.loading import offline_refresh_job
 from aislewise.plans.shared_sql import FILE_PRODUCTS, FILE_RATINGS
@@ -63,6 +65,30 @@ def test_a_refresh_derives_every_collection_from_the_loaded_files(spark, odd_sho
     }
 
 
+def test_a_wrong_path_replaces_neither_collection(store, tmp_path):
+    (tmp_path / "products.csv").write_text("10^Tea^1^V^tea.png^drinks^green\n")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        loading.load_files(store, str(tmp_path / "products.csv"), str(tmp_path / "missing.csv"))
+    assert not store.is_written(c.PRODUCTS)
+
+
+def test_a_stop_while_saving_never_mixes_two_models(spark, store):
+    def save(user_value, product_value):
+        users = spark.sql(f"SELECT 1L AS user_id, array(double({user_value})) AS features")
+        products = spark.sql(f"SELECT 1L AS product_id, array(double({product_value})) AS features")
+        factors.save_model(store, FactorModel(users, products, rank=1))
+
+    def stored():
+        return [store.read(vectors).first().features for vectors in (c.USER_FACTORS, c.PRODUCT_FACTORS)]
+
+    save(1, 1)
+    with pytest.raises(PySparkException, match="stopped"):
+        save(2, "raise_error('stopped')")
+    assert stored() == [[1], [1]]
+    save(3, 3)
+    assert stored() == [[3], [3]]
+
+
 def test_merging_a_catalogue_file_again_changes_no_text(spark, odd_shop):
     store = open_store(spark, odd_shop)
     for _ in range(2):

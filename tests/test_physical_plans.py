@@ -1,12 +1,17 @@
 """The properties of Spark's physical plans that the design counts on at scale."""
 
+import re
+
 import pytest
 
+from aislewise.jobs.serving import listed_similarities
 from aislewise.operators.joins import restrict
+from aislewise.operators.online.timeline import Timeline
+from aislewise.operators.parsing import decode_messages
 from aislewise.plans import content, cooccurrence, factors, online, popularity
 from aislewise.sources import collections as c
-from aislewise.sources.tables import read_table
-from tests.support import physical_plan
+from aislewise.sources.tables import open_store, read_table
+from tests.support import physical_plan, with_limits
 
 
 @pytest.mark.parametrize(
@@ -45,6 +50,17 @@ def test_the_users_of_a_small_batch_reach_the_scan(spark, odd_shop):
     assert "PushedFilters: [In(user_id, [7,8])]" in physical_plan(rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_lists_are_never_shuffled_with_the_candidates_that_they_belong_to(spark, odd_shop, broadcast_bytes):
+    store = open_store(with_limits(spark, broadcastBytes=broadcast_bytes), odd_shop)
+    events = decode_messages(read_table(store.spark, odd_shop, c.RATING_MESSAGES)).accepted
+    candidates = events.selectExpr("message_id", "user_id", "product_id AS candidate")
+    entries = listed_similarities(store).related(candidates, Timeline.of_users(events, store.read(c.RATINGS)))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(entries, "formatted"))
+    assert any("message_id" in columns for columns in shuffled)
+    assert not any("message_id" in columns and "related_ids" in columns for columns in shuffled)
+
+
 def test_scoring_ordinary_users_shuffles_only_their_timeline_and_stays_in_the_jvm(spark, odd_shop):
     text = physical_plan(online.online_replay(spark, odd_shop))
     assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
