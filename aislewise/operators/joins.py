@@ -17,6 +17,8 @@ _MOST_SALTED_KEYS = 10_000
 _SALTS_PER_TASK = 4
 # Hot keys are looked for in a sample that holds about this many rows of a key that just fits in a task.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# With this many table rows per key of the facts, cutting the table down is worth one more pass over the facts.
+_TABLE_ROWS_PER_WANTED_KEY = 4
 _MOST_PUSHED_KEYS = 1_000
 
 
@@ -38,40 +40,29 @@ def lookup(
     *,
     fan_out: int = 1,
     salt_by: str | None = None,
-    is_skewed: bool = True,
+    is_even: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``table``. ``how`` is inner, left, left_semi or left_anti.
 
-    The table is measured, and broadcast if it is within the limit. Otherwise the facts of each hot key are salted over
+    The table is measured, and broadcast if it is within the limit. Otherwise a sample of the facts decides. If they
+    have few keys, as in a micro-batch, the table is first cut down to those. The facts of each hot key are salted over
     several tasks, each of which gets a copy of the key's table rows.
 
-    ``fan_out`` is about how many rows a fact leads to, so that a key is judged by the work it causes. ``salt_by`` names
-    a column that tells the facts of a key apart, which spares a checkpoint of them. ``is_skewed=False`` promises that
-    no key has many facts, which spares the search for hot keys.
+    ``fan_out`` is about how many rows a fact leads to, so that a key is weighed by the work it causes. ``salt_by``
+    names a column that tells the facts of a key apart, which spares a checkpoint of them. ``is_even`` promises that the
+    facts are spread evenly over the table's keys, which spares the sample.
     """
-    keys, table = [on] if isinstance(on, str) else list(on), measured(table)
+    keys, table, hot = [on] if isinstance(on, str) else list(on), measured(table), None
+    if not is_broadcastable(table) and not is_even:
+        key_count, hot = _sample_keys(facts, keys, fan_out)
+        if key_count * _TABLE_ROWS_PER_WANTED_KEY < table.row_count:
+            table = _cut_down(table, measured(facts.select(*keys).distinct()))
     if is_broadcastable(table):
         return facts.join(F.broadcast(table.rows), keys, how)
-
-    most_salts = _SALTS_PER_TASK * Limits.of(facts.sparkSession).shuffle_tasks
-    hot = _hot_keys(facts, keys, fan_out, most_salts) if is_skewed else None
-    if hot is None:
-        # Spark's own size estimate ignores exploded arrays, so it is told not to broadcast what is known to be large.
-        return facts.join(table.rows.hint("merge"), keys, how)
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").fillna(1, "_salts")
-
-    if salt_by:
-        numbered = facts.withColumn("_salt", F.xxhash64(salt_by))
-    else:
-        # Salting by position also spreads equal rows. The checkpoint fixes positions, so a retried task salts alike.
-        numbered = materialize(facts).withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
-    # Null keys match nothing, but an outer or anti join would still send them all to one task.
-    salts = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {most_salts}, _salts)")
-    salted = with_salts(numbered).withColumn("_salt", F.pmod("_salt", salts))
-    copied = with_salts(table.rows).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if hot and hot.row_count:
+        return _salted_join(facts, table.rows, keys, how, hot.rows, salt_by)
+    # Spark's own size estimate ignores exploded arrays, so it is told not to broadcast what is known to be large.
+    return facts.join(table.rows.hint("merge"), keys, how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
@@ -88,12 +79,41 @@ def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
     return rows.where(f"{key} IN ({few})" if few else "false")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], fan_out: int, most_salts: int) -> DataFrame | None:
-    """The keys that are too much work for one task, with the number of ``_salts`` each needs; None if there is none."""
+def _sample_keys(facts: DataFrame, keys: list[str], fan_out: int) -> tuple[float, Sized]:
+    """About how many keys the facts have at most, and those too much for one task with the ``_salts`` each needs."""
     facts_per_task = max(1, Limits.of(facts.sparkSession).rows_per_key // fan_out)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / facts_per_task)
-    load = facts.select(*keys).sample(share, SEED).groupBy(*keys)
-    load = load.agg(F.ceil(F.count("*") / (share * facts_per_task)).alias("_salts"))
-    hottest = load.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
-    hot = measured(hottest.withColumn("_salts", F.least("_salts", F.lit(most_salts))))
-    return hot.rows if hot.row_count else None
+    counts = measured(facts.select(*keys).sample(share, SEED).groupBy(*keys).count())
+    salts = F.least(F.ceil(F.col("count") / (share * facts_per_task)), F.lit(_most_salts(facts)))
+    hot = counts.rows.select(*keys, salts.alias("_salts")).where("_salts > 1")
+    return counts.row_count / share, measured(hot.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
+
+
+def _cut_down(table: Sized, wanted_keys: Sized) -> Sized:
+    """The table's rows with the wanted keys, if they can be found without shuffling it; otherwise all its rows."""
+    if not is_broadcastable(wanted_keys):
+        return table
+    return measured(table.rows.join(F.broadcast(wanted_keys.rows), wanted_keys.rows.columns, "left_semi"))
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame, salt_by: str | None
+) -> DataFrame:
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), keys, "left").fillna(1, "_salts")
+
+    if salt_by:
+        numbered = facts.withColumn("_salt", F.xxhash64(salt_by))
+    else:
+        # Salting by position also spreads equal rows. The checkpoint fixes positions, so a retried task salts alike.
+        numbered = materialize(facts).withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    # Null keys match nothing, but an outer or anti join would still send them all to one task.
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    salts = F.expr(f"if({has_null}, {_most_salts(facts)}, _salts)")
+    salted = with_salts(numbered).withColumn("_salt", F.pmod("_salt", salts))
+    copied = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _most_salts(facts: DataFrame) -> int:
+    return _SALTS_PER_TASK * Limits.of(facts.sparkSession).shuffle_tasks

@@ -41,6 +41,16 @@ def test_a_table_is_broadcast_only_within_the_limit(cramped):
     assert "Broadcast" not in physical_plan(lookup(facts, large, "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("condition", ["id < 30", "id % 7 > 7"])
+def test_a_large_table_is_cut_down_to_few_facts_instead_of_being_shuffled(cramped, how, condition):
+    facts = skewed_rows(cramped).where(condition)
+    table = cramped.range(9, 2_000).selectExpr("-id AS value", "id AS key")
+    joined = lookup(facts, table, "key", how)
+    assert "Exchange hashpartitioning" not in physical_plan(joined)
+    assert_same_rows(joined, facts.join(table, "key", how))
+
+
 def test_ranks_carry_over_between_the_ranges_of_a_large_group(cramped):
     rows, order = skewed_rows(cramped).dropna(), [F.desc("amount"), "id"]
     plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
