@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from aislewise.sources.files import Folder
 
@@ -48,10 +48,13 @@ def measured(rows: DataFrame | Sized) -> Sized:
     return Sized(kept, totals["row_count"], totals["byte_count"] or 0)
 
 
-def scratch_table(rows: DataFrame, sort_by: str) -> DataFrame:
-    """The rows as a Parquet table in scratch space. Unlike a checkpoint, it lets a filter on ``sort_by`` skip data."""
+def scratch_table(rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+    """The rows as a Parquet table in scratch space.
+
+    Unlike a checkpoint, it is compressed, its columns can be read alone, and a filter on ``sort_by`` can skip data.
+    """
     path = scratch_path(rows.sparkSession, "table")
-    rows.sortWithinPartitions(sort_by).write.parquet(path)
+    (rows.sortWithinPartitions(sort_by) if sort_by else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -81,7 +84,7 @@ def _folder_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return f"{_WORD} + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
         element = field.dataType.elementType
