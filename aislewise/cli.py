@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+import json
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,19 +17,19 @@ from aislewise.operators.online.scoring import Scorer
 from aislewise.plans import all_plans
 from aislewise.session import build_session
 from aislewise.sources import collections as c
-from aislewise.sources.messages import folder_stream, kafka_stream
+from aislewise.sources.messages import folder_stream, kafka_options, kafka_stream
+from aislewise.sources.scratch import scratch_path
 from aislewise.sources.store import Store
-from aislewise.sources.tables import open_store
-from aislewise.streaming import counters, ingest
-from aislewise.streaming.online import start_online_scoring
+from aislewise.sources.tables import open_store, read_lines, read_numbered_lines
+from aislewise.streaming import counters, ingest, online
 from aislewise.streaming.runner import Run
 
 _COLLECTIONS = {value.name: value for value in vars(c).values() if isinstance(value, c.Collection)}
-_SIMILARITY_SOURCES = [lists.name for lists in (c.SIMILARITY_LISTS, c.PRODUCT_RECS, c.ITEM_RECS, c.CONTENT_RECS)]
 _STREAMS = {
     "append": ingest.start_appending,
     "dedup": ingest.start_deduplicating,
     "recent-ratings": ingest.start_recent_ratings,
+    "history-lookup": online.start_history_lookup,
     "popularity": counters.start_popularity,
     "trending": counters.start_trending,
     "cooccurrence": counters.start_cooccurrence,
@@ -39,17 +41,23 @@ Command = Callable[[Store, Namespace], object]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A report is printed, and a stream is followed until it ends."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "plans":
         for name, plan in all_plans().items():
-            print(f"{name}: {plan.__doc__.splitlines()[0]}")
+            defaults = "".join(f" [{each.name}={each.default}]" for each in _parameters(plan))
+            print(f"{name}: {plan.__doc__.splitlines()[0]}{defaults}")
         return
 
-    spark = build_session(f"aislewise {options.command}")
     if options.command == "plan":
-        result = all_plans()[options.name](spark, options.data)
+        plan, values = all_plans()[options.name], dict(options.set)
+        if unknown := values.keys() - {each.name for each in _parameters(plan)}:
+            parser.error(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+        result = plan(build_session("aislewise plan"), options.data, **values)
     else:
+        spark = build_session(f"aislewise {options.command}")
         store = open_store(spark, options.data, options.store) if options.data else Store(spark, options.store)
+        store.require(*options.needs)
         result = options.run(store, options)
 
     if isinstance(result, StreamingQuery):
@@ -65,65 +73,109 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("aislewise", description="Product recommendations for a shop, computed with Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    report, store, files, model, stream = _shared_options()
+    report, store, files, delivery, model, source, stream = _shared_options()
 
-    def add(name: str, purpose: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
+    def add(
+        name: str, purpose: str, run: Command, *parents: ArgumentParser, needs: Sequence[c.Collection] = ()
+    ) -> ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose, parents=[store, report, *parents])
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, needs=needs)
         return command
 
+    def add_on_ratings(name: str, purpose: str, run: Command, *parents: ArgumentParser) -> None:
+        add(name, purpose, run, *parents, needs=[c.RATINGS])
+
     add("load", "load the catalogue file and the rating file", _load, files)
     add("refresh", "load both files and rebuild every offline collection", _refresh, files)
-    add("popularity", "rebuild the three popularity rankings", _plain(popularity.rebuild_popularity))
-    add("item-similarity", "rebuild the lists by shared raters", _plain(similarity.rebuild_item_similarities))
-    add("content-similarity", "rebuild the lists by tags", _plain(similarity.rebuild_content_similarities))
-    add("recommend", "fit a model and store its lists", _with_setting(factors.rebuild_factor_recommendations), model)
-    add("tune", "compare ranks and regularisations on held-out ratings", _plain(factors.tune))
-    add("fit", "fit a model and store its vectors", _with_setting(factors.fit_model), model)
-    add("refit", "retrain the stored model from its product vectors", _with_setting(factors.refit_model), model)
-    add("fold-in", "add new users to the stored model", _with_setting(factors.add_missing_users), model)
-    add("clean-lists", "remove rated and discontinued products from user lists", _plain(serving.clean_user_lists))
-    add("backfill", "score every user's latest stored rating", _plain(serving.backfill_online_lists))
-
-    online = add("online", "refresh users' lists as their ratings arrive", _online, stream, model)
-    online.add_argument("--similarities", choices=[*_SIMILARITY_SOURCES, "model"], required=True)
-    online.add_argument("--recent", type=int, help="score candidates by only this many of a user's newest ratings")
+    add("merge-catalogue", "upsert a catalogue file into the products", _merge_catalogue, delivery)
+    add("merge-ratings", "store each user's latest verdicts, with those of a rating file", _merge_ratings, delivery)
+    add("add-counts", "add a rating file to the pair counts", _add_counts, delivery)
+    by_tags = _plain(similarity.rebuild_content_similarities)
+    add("content-similarity", "rebuild the lists by tags", by_tags, needs=[c.PRODUCTS])
+    add_on_ratings("popularity", "rebuild the three popularity rankings", _plain(popularity.rebuild_popularity))
+    add_on_ratings("item-similarity", "rebuild the lists by raters", _plain(similarity.rebuild_item_similarities))
+    add_on_ratings("count-pairs", "rebuild the pair counts", _plain(similarity.rebuild_cooccurrence_counts))
+    add_on_ratings("recommend", "fit a model and store its lists", _anew(factors.rebuild_factor_recommendations), model)
+    add_on_ratings("tune", "compare ranks and regularisations on held-out ratings", _plain(factors.tune))
+    add_on_ratings("fit", "fit a model and store its vectors", _anew(factors.fit_model), model)
+    add_on_ratings("refit", "retrain the stored model from its product vectors", _as_stored(factors.refit_model), model)
+    add_on_ratings("fold-in", "add new users to the stored model", _as_stored(factors.add_missing_users), model)
+
+    add("publish", "serve the stored model's similarities from now on", _publish, model)
+    add("backfill", "give every user the list for their latest stored rating", _backfill, source)
+    add("update-lists", "write a Parquet table of new lists over the online lists", _update_lists, delivery)
+    add("clean-lists", "drop rated and discontinued products from the lists", _plain(serving.clean_online_lists))
+    scoring = add("online", "refresh users' lists as their ratings arrive", _online, stream, source)
+    scoring.add_argument("--recent", type=int, help="score candidates by only this many of a user's newest ratings")
+    live = add("go-live", "load, publish, backfill, follow the stream and clean", _go_live, files, stream, model)
+    live.add_argument("--model", required=True, help="Parquet table of product_id and features")
     add("monitor", "track the stored model's error on incoming ratings", _monitor, stream, model)
     add("stream", "keep ratings or counts current", _stream, stream).add_argument("job", choices=_STREAMS)
 
+    add("history", "read users' ratings, oldest first", _history).add_argument("users", type=int, nargs="+")
     for name, purpose, run in [("show", "read a collection", _show), ("expired", "list superseded folders", _expired)]:
         add(name, purpose, run).add_argument("collection", choices=_COLLECTIONS, metavar="COLLECTION")
 
-    commands.add_parser("plans", help="list the ready-made queries")
+    commands.add_parser("plans", help="list the ready-made queries and their parameters")
     plan = commands.add_parser("plan", help="run a ready-made query on a data folder", parents=[report])
     plan.add_argument("name", choices=all_plans(), metavar="NAME")
     plan.add_argument("--data", required=True, help="folder of <table>.parquet")
+    plan.add_argument("--set", type=_json_setting, action="append", default=[], metavar="NAME=JSON", help="a parameter")
     return parser
 
 
 def _shared_options() -> list[ArgumentParser]:
-    groups = report, store, files, model, stream = [ArgumentParser(add_help=False) for _ in range(5)]
+    groups = report, store, files, delivery, model, source, stream = [ArgumentParser(add_help=False) for _ in range(7)]
     report.add_argument("--output", help="write the resulting rows to this new Parquet folder instead of printing some")
     store.add_argument("--store", required=True, help="folder of the collections")
     store.add_argument("--data", help="folder of <table>.parquet that unwritten collections start from")
     files.add_argument("--products", required=True, help="text file or folder of catalogue lines")
     files.add_argument("--ratings", required=True, help="text file or folder of rating lines")
-    model.add_argument("--rank", type=int, default=PRODUCTION.rank, help="length of a factor vector")
-    model.add_argument("--reg", type=float, default=PRODUCTION.reg, help="regularisation per rating")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", help="folder in which Parquet files of messages appear")
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    delivery.add_argument("path", help="the new file or folder")
+    model.add_argument("--rank", type=int, help=f"length of a vector; that of the stored model, or {PRODUCTION.rank}")
+    model.add_argument("--reg", type=float, help=f"regularisation; that of the stored model, or {PRODUCTION.reg}")
+    source.add_argument("--similarities", choices=serving.SIMILARITY_SOURCES, help="by default the first one stored")
+    origin = stream.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
+    origin.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    stream.add_argument("--group-id", help="Kafka consumer group")
+    stream.add_argument("--starting-offsets", default="latest", help="on the first start: latest, earliest or JSON")
+    stream.add_argument("--option", type=_setting, action="append", default=[], help="KEY=VALUE for the Spark source")
     stream.add_argument("--interval", default=BATCH_INTERVAL, help="time between micro-batches")
     stream.add_argument("--catch-up", action="store_true", help="handle what has arrived so far, then stop")
     return groups
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _json_setting(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    return name, json.loads(value)
+
+
+def _parameters(plan: Callable[..., DataFrame]) -> list[Parameter]:
+    return [each for each in signature(plan).parameters.values() if each.default is not Parameter.empty]
+
+
 def _plain(job: Callable[[Store], object]) -> Command:
     return lambda store, _: job(store)
 
 
-def _with_setting(job: Callable[[Store, Setting], object]) -> Command:
-    return lambda store, options: job(store, Setting(options.rank, options.reg))
+def _anew(job: Callable[[Store, Setting], object]) -> Command:
+    def run(store: Store, options: Namespace) -> object:
+        reg = PRODUCTION.reg if options.reg is None else options.reg
+        return job(store, Setting(options.rank or PRODUCTION.rank, reg))
+
+    return run
+
+
+def _as_stored(job: Callable[[Store, Setting], object]) -> Command:
+    return lambda store, options: job(store, factors.stored_setting(store, options.rank, options.reg))
 
 
 def _load(store: Store, options: Namespace) -> DataFrame:
@@ -134,34 +186,75 @@ def _refresh(store: Store, options: Namespace) -> DataFrame:
     return refresh.refresh_offline(store, options.products, options.ratings)
 
 
+def _merge_catalogue(store: Store, options: Namespace) -> None:
+    loading.merge_catalogue(store, read_numbered_lines(store.spark, options.path))
+
+
+def _merge_ratings(store: Store, options: Namespace) -> None:
+    loading.merge_ratings(store, read_lines(store.spark, options.path))
+
+
+def _add_counts(store: Store, options: Namespace) -> str:
+    return f"counted in batch {similarity.add_rating_file(store, read_lines(store.spark, options.path))}"
+
+
+def _publish(store: Store, options: Namespace) -> None:
+    serving.publish_vectors(store, _product_vectors(store, options))
+
+
+def _backfill(store: Store, options: Namespace) -> DataFrame:
+    return serving.backfill_online_lists(store, options.similarities)
+
+
+def _update_lists(store: Store, options: Namespace) -> None:
+    serving.apply_list_updates(store, store.spark.read.schema(c.USER_LIST_UPDATES.schema).parquet(options.path))
+
+
 def _online(store: Store, options: Namespace) -> StreamingQuery:
-    if options.similarities == "model":
-        similarities = serving.publish_model_similarities(store, options.rank)
-    else:
-        similarities = serving.listed_similarities(store, _COLLECTIONS[options.similarities])
-    scorer = Scorer(similarities, recent=options.recent)
-    return start_online_scoring(_messages(store, options), store, scorer, options.similarities, _pace(options))
+    source = serving.similarity_source(store, options.similarities)
+    scorer = Scorer(serving.served_similarities(store, source), recent=options.recent)
+    return online.start_online_scoring(_messages(store, options), store, scorer, source, _pace(options))
+
+
+def _go_live(store: Store, options: Namespace) -> None:
+    model = Store(store.spark, scratch_path(store.spark, "model"), {c.PRODUCT_FACTORS: options.model})
+    vectors, streams = _product_vectors(model, options), [_messages(store, options)]
+    online.go_live(store, options.products, options.ratings, vectors, streams, _pace(options))
 
 
 def _monitor(store: Store, options: Namespace) -> StreamingQuery:
-    model = factors.load_model(store, options.rank)
-    return counters.start_error_monitor(_messages(store, options), store, model, _pace(options))
+    rank = factors.stored_setting(store, options.rank).rank
+    return counters.start_error_monitor(_messages(store, options), store, rank, _pace(options))
 
 
 def _stream(store: Store, options: Namespace) -> StreamingQuery:
     return _STREAMS[options.job](_messages(store, options), store, run=_pace(options))
 
 
+def _history(store: Store, options: Namespace) -> DataFrame:
+    users = store.spark.createDataFrame([(user,) for user in options.users], "user_id bigint")
+    return serving.user_histories(store, users).orderBy("user_id", "page").selectExpr("user_id", "inline(history)")
+
+
 def _show(store: Store, options: Namespace) -> DataFrame:
-    return store.read(_COLLECTIONS[options.collection])
+    collection = _COLLECTIONS[options.collection]
+    store.require(collection)
+    return popularity.served_ranking(store, collection) if collection in popularity.RANKINGS else store.read(collection)
 
 
 def _expired(store: Store, options: Namespace) -> str:
     return "\n".join(store.expired(_COLLECTIONS[options.collection]))
 
 
+def _product_vectors(store: Store, options: Namespace) -> DataFrame:
+    return factors.load_product_vectors(store, factors.stored_setting(store, options.rank).rank)
+
+
 def _messages(store: Store, options: Namespace) -> DataFrame:
-    return kafka_stream(store.spark, *options.kafka) if options.kafka else folder_stream(store.spark, options.folder)
+    if options.folder:
+        return folder_stream(store.spark, options.folder, **dict(options.option))
+    settings = kafka_options(*options.kafka, options.group_id, options.starting_offsets)
+    return kafka_stream(store.spark, settings | dict(options.option))
 
 
 def _pace(options: Namespace) -> Run:

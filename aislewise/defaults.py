@@ -4,6 +4,8 @@
 LIST_LENGTH = 20
 # Ratings that make up a user's recent history.
 RECENT_RATINGS = 21
+# Ratings on one served page of a user's history.
+HISTORY_PAGE = 100
 # Two products count as related in online scoring when their similarity is strictly above this.
 SIMILARITY_THRESHOLD = 0.3
 # A score strictly above this means that the user liked the product.

@@ -8,53 +8,33 @@ import numpy as np
 import pyarrow as pa
 
 from aislewise.kernels.arrays import to_matrix, to_vectors
-from aislewise.kernels.selection import TIE_MARGIN
 
 _SLICE_CELLS = 1 << 20
-# Covers the error of arccos near 0, so that a bound is never too tight.
-_ANGLE_MARGIN = 1e-6
 
-Chooser = Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-"""Takes rows and their dot products with every centre; gives the chosen row numbers and cone numbers."""
+Chooser = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+"""Takes rows' dot products with every centre; gives the chosen row numbers and cone numbers."""
 
 
 def route(batches: Iterable[pa.RecordBatch], centres: np.ndarray, choose: Chooser) -> Iterator[pa.RecordBatch]:
-    """Each row once for every chosen ``cone``, with its dot product with that centre as ``alignment``."""
+    """Each row once for every chosen ``cone``."""
     step = max(1, _SLICE_CELLS // len(centres))
     for batch in batches:
         for first in range(0, len(batch), step):
             piece = batch.slice(first, step)
-            alignments = to_matrix(piece["features"]) @ centres.T
-            rows, cones = choose(alignments, piece)
-            routed = piece.take(rows).append_column("cone", pa.array(cones, pa.int32()))
-            yield routed.append_column("alignment", pa.array(alignments[rows, cones]))
+            rows, cones = choose(to_matrix(piece["features"]) @ centres.T)
+            yield piece.take(rows).append_column("cone", pa.array(cones, pa.int32()))
 
 
-def nearest(alignments: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def nearest(alignments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The one cone whose centre is closest in direction."""
-    return np.arange(len(rows)), alignments.argmax(axis=1)
+    return np.arange(len(alignments)), alignments.argmax(axis=1)
 
 
-def shortlisted(thresholds: np.ndarray, alignments: np.ndarray, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def shortlisted(thresholds: np.ndarray, alignments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every cone whose threshold the row's alignment reaches."""
     return np.nonzero(alignments >= thresholds)
 
 
-def reachable(
-    radii: np.ndarray, longest: np.ndarray, alignments: np.ndarray, rows: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every cone but the row's ``home`` in which a vector could score the row's ``floor``.
-
-    A cone's vectors are at most ``longest`` long and within ``radii`` of its centre, so by the triangle inequality
-    their angle to the row is at least the centre's angle less that radius.
-    """
-    lengths = np.linalg.norm(to_matrix(rows["features"]), axis=1, keepdims=True)
-    angles = np.arccos(np.clip(alignments / lengths, -1, 1))
-    bounds = lengths * longest * np.maximum(np.cos(np.maximum(angles - radii - _ANGLE_MARGIN, 0)), 0)
-    bounds[np.arange(len(rows)), np.asarray(rows["home"])] = -np.inf
-    return np.nonzero(bounds * (1 + TIE_MARGIN) + TIE_MARGIN >= np.asarray(rows["floor"])[:, None])
-
-
 def direction_sums(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per ``cone``, the ``total`` of a partition's vectors that are nearest to it."""
     totals = np.zeros_like(centres)

@@ -30,6 +30,8 @@ class Selection:
     """Whether entries have to be best first. Unlimited results are cheaper without."""
     count_shared: bool = False
     """Whether an entry also says in ``shared`` how many keys two sparse vectors have in common."""
+    beyond_depth_above: float | None = None
+    """If set, sparse queries bring a ``depth``, and beyond that many entries keep only scores strictly above this."""
 
     @property
     def schema(self) -> str:
@@ -43,8 +45,15 @@ class Selector:
     A cell of the tile is numbered ``row * len(products) + column``.
     """
 
-    def __init__(self, selection: Selection, owners: np.ndarray, products: np.ndarray, excluded: pa.Table | None):
-        self.selection, self.owners, self.products = selection, owners, products
+    def __init__(
+        self,
+        selection: Selection,
+        owners: np.ndarray,
+        products: np.ndarray,
+        excluded: pa.Table | None,
+        depths: np.ndarray | None = None,
+    ):
+        self.selection, self.owners, self.products, self.depths = selection, owners, products, depths
         barred = [np.empty(0, np.int64)]
         if selection.skip_own_id:
             barred.append(self._cells(pa.array(owners), pa.array(owners)))
@@ -52,10 +61,8 @@ class Selector:
             barred.append(self._cells(excluded["id"], excluded["product_id"]))
         self.barred = np.sort(np.concatenate(barred))
 
-    def from_rows(
-        self, first_row: int, scores: np.ndarray, shared: np.ndarray | None = None, floors: np.ndarray | float = -np.inf
-    ) -> pa.RecordBatch:
-        """Lists from whole consecutive rows of the tile, of the scores that reach ``floors``. Overwrites ``scores``."""
+    def from_rows(self, first_row: int, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
+        """Lists from whole consecutive rows of the tile. Overwrites ``scores``."""
         first_cell = first_row * len(self.products)
         start, stop = np.searchsorted(self.barred, [first_cell, first_cell + scores.size])
         np.put(scores, self.barred[start:stop] - first_cell, -np.inf)
@@ -63,7 +70,7 @@ class Selector:
             np.putmask(scores, self.products <= self.owners[first_row : first_row + len(scores), None], -np.inf)
         if shared is not None and self.selection.above < 0:
             np.putmask(scores, shared == 0, -np.inf)
-        cells = np.flatnonzero(scores > self._cutoffs(scores, floors))
+        cells = np.flatnonzero(scores > self._cutoffs(scores))
         return self._lists(cells + first_cell, cells, scores, shared)
 
     def from_cells(self, cells: np.ndarray, scores: np.ndarray, shared: np.ndarray | None = None) -> pa.RecordBatch:
@@ -80,14 +87,15 @@ class Selector:
         cells = pc.add(pc.multiply(rows, len(self.products)), pc.index_in(products, pa.array(self.products)))
         return np.asarray(cells.drop_null(), dtype=np.int64)
 
-    def _cutoffs(self, scores: np.ndarray, floors: np.ndarray | float) -> np.ndarray | float:
+    def _cutoffs(self, scores: np.ndarray) -> np.ndarray | float:
         """Per row, a score that all its wanted cells exceed. It spares sorting the other cells."""
         limit, (rows, width) = self.selection.limit, scores.shape
-        if limit is not None and width > limit:
-            # The k-th best of the maxima of groups of columns can't be better than the k-th best of all columns.
-            groups = min(width, 8 * limit)
-            maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
-            floors = np.fmax(floors, np.partition(maxima, -limit, axis=1)[:, [-limit]])
+        if limit is None or width <= limit:
+            return self.selection.above
+        # The k-th best of the maxima of groups of columns can't be better than the k-th best of all columns.
+        groups = min(width, 8 * limit)
+        maxima = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
+        floors = np.partition(maxima, -limit, axis=1)[:, [-limit]]
         return np.fmax(np.nextafter(floors - TIE_MARGIN, -np.inf), self.selection.above)
 
     def _lists(
@@ -99,9 +107,12 @@ class Selector:
         lengths = np.diff(starts, append=len(rows))
         if self.selection.ordered:
             order = _best_first(scores.take(places), starts, lengths)
-            if self.selection.limit is not None:
-                order = order[np.arange(len(rows)) - np.repeat(starts, lengths) < self.selection.limit]
-                lengths = np.minimum(lengths, self.selection.limit)
+            kept = lengths if self.selection.limit is None else np.minimum(lengths, self.selection.limit)
+            if self.depths is not None:
+                strong = np.add.reduceat(scores.take(places) > self.selection.beyond_depth_above, starts)
+                kept = np.minimum(kept, np.maximum(self.depths[rows[starts]], strong))
+            if kept is not lengths:
+                order, lengths = order[np.arange(len(rows)) < np.repeat(starts + kept, lengths)], kept
             columns, places = columns[order], places[order]
         fields = {"product_id": self.products[columns], "score": scores.take(places)}
         if shared is not None:

@@ -47,14 +47,17 @@ def sparse_tile(
     shares, such as a heavy user or a common tag, go through a dense matrix product instead of being paired.
     """
     key_numbers = pc.index_in(queries["key"], pc.list_flatten(corpus["keys"]).combine_chunks())
-    queries = queries.select(["id", "weight"]).append_column("key", key_numbers).drop_null().sort_by("id")
+    queries = queries.drop_columns("key").append_column("key", key_numbers).drop_null().sort_by("id")
     if not len(queries):
         return
     holders = flat_values(corpus["holders"])
     corpus_keys = np.repeat(np.arange(len(holders), dtype=np.int32), holders)
     left = _Postings(*number_ids(queries["id"]), np.asarray(queries["key"]), np.asarray(queries["weight"]))
     right = _Postings(*number_ids(pc.list_flatten(corpus["ids"])), corpus_keys, flat_values(corpus["weights"]))
-    selector, width = Selector(selection, left.ids, right.ids, excluded), len(right.ids)
+    depths = None
+    if selection.beyond_depth_above is not None:
+        depths = np.asarray(queries["depth"])[np.searchsorted(left.vectors, np.arange(len(left.ids)))]
+    selector, width = Selector(selection, left.ids, right.ids, excluded, depths), len(right.ids)
     pairs = np.bincount(left.keys, minlength=len(holders)) * holders
 
     if pairs.sum() * _CELLS_PER_PAIR < len(left.ids) * width:

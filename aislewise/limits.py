@@ -22,6 +22,8 @@ class Limits:
     """Most rows of one operand that a matrix tile holds in memory."""
     products_per_shard: int
     """Most products that one task compares against, and most entries in one row of a stored list."""
+    rows_per_bucket: int
+    """About the most rows in one bucket of a collection that is fetched by key."""
     parallelism: int
     """Tasks that the cluster runs at once."""
     shuffle_tasks: int
@@ -37,6 +39,7 @@ class Limits:
             rows_per_key=setting("rowsPerKey", 250_000),
             rows_per_tile=setting("rowsPerTile", 4_000_000),
             products_per_shard=setting("productsPerShard", 65_536),
+            rows_per_bucket=setting("rowsPerBucket", 2_000_000),
             parallelism=spark.sparkContext.defaultParallelism,
             shuffle_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
         )

@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS = 1_500
+_EPOCHS = 60
+_FEWEST_STEPS = 1_500
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.003
 _WEIGHT_DECAY = 0.001
@@ -62,9 +63,10 @@ def train(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int
         return Network(np.zeros(width), np.ones(width), *weights)
     network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, *weights)
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
-    for step in range(1, _STEPS + 1):
+    steps = max(_FEWEST_STEPS, _EPOCHS * len(labels) // _BATCH_ROWS)
+    for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - _SCALE_MOMENTUM**step) / (1 - _MOMENTUM**step)
+        rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - _SCALE_MOMENTUM**step) / (1 - _MOMENTUM**step)
         for weight, mean, square, slope in zip(weights, means, squares, _slopes(network, features[rows], labels[rows])):
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SCALE_MOMENTUM) * (slope**2 - square)

@@ -6,6 +6,7 @@ import io
 import string
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import Any, BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -36,6 +37,7 @@ RECORDS = pa.schema(
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 8 << 20
+_READ_BYTES = 16 << 10
 
 
 def encode_record(page: Mapping[str, Any], date: str) -> bytes:
@@ -100,7 +102,7 @@ def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         files, location = _located(row["path"])
         with files.open_input_file(location) as file:
-            for record in _decode_records(_decompressed(file)):
+            for record in chain.from_iterable(map(_decode_records, _frames(file))):
                 records.append(record)
                 size += len(record["payload"] or b"")
                 if len(records) >= _BATCH_ROWS or size >= _BATCH_BYTES:
@@ -109,7 +111,8 @@ def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(records, RECORDS)
 
 
-def _decompressed(file: pa.NativeFile) -> BinaryIO:
+def _frames(file: pa.NativeFile) -> Iterator[BinaryIO]:
+    """The content of each frame. A reader that streams across frames would pass over one that is cut short."""
     dictionary = b""
     if file.read(4) == _DICTIONARY_FRAME:
         dictionary = file.read(*struct.unpack("<I", file.read(4)))
@@ -117,8 +120,17 @@ def _decompressed(file: pa.NativeFile) -> BinaryIO:
         file.seek(0)
     if dictionary.startswith(_DATA_FRAME):
         dictionary = zstandard.decompress(dictionary)
-    decompressor = zstandard.ZstdDecompressor(dict_data=_loaded(dictionary))
-    return io.BufferedReader(decompressor.stream_reader(file, read_across_frames=True), 1 << 16)
+    decompressor, unread = zstandard.ZstdDecompressor(dict_data=_loaded(dictionary)), b""
+    stream = io.BufferedReader(file, _BATCH_BYTES)
+    while unread := unread or stream.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := stream.read(_READ_BYTES)):
+                raise ValueError("the WARC file ends inside a record")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield io.BytesIO(b"".join(parts))
 
 
 def _decode_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:

@@ -26,13 +26,14 @@ def recent_arrays(ratings: DataFrame, limit: int = RECENT_RATINGS) -> DataFrame:
     return most_recent(scored(ratings), limit).groupBy("user_id").agg(recent.alias("recent"))
 
 
-def history_pages(ratings: DataFrame) -> DataFrame:
-    """Each user's scored ratings, oldest first, as ``history`` arrays of bounded length numbered by ``page``.
+def history_pages(ratings: DataFrame, page_length: int | None = None) -> DataFrame:
+    """Each user's scored ratings, oldest first, as ``history`` arrays numbered by ``page`` from 0.
 
-    Nearly every user has one page. The ratings of a user with more are sorted and packed by several tasks.
+    A page holds ``page_length`` ratings, by default as many as suit a task. Nearly every user has one page. The ratings
+    of a user with more are sorted and packed by several tasks.
     """
     rows = scored(ratings)
-    page_length = Limits.of(ratings.sparkSession).rows_per_key
+    page_length = page_length or Limits.of(ratings.sparkSession).rows_per_key
     long = measured(rows.groupBy("user_id").count().where(F.col("count") > page_length))
     paged = rows.withColumn("page", F.lit(0))
     if long.row_count:

@@ -19,7 +19,7 @@ _SALTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # With this many table rows per key of the facts, cutting the table down is worth one more pass over the facts.
 _TABLE_ROWS_PER_WANTED_KEY = 4
-_MOST_PUSHED_KEYS = 1_000
+_MOST_PUSHED_KEYS = 20_000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -68,14 +68,14 @@ def lookup(
 def restrict(rows: DataFrame, wanted: DataFrame | Sized, key: str) -> DataFrame:
     """The rows whose id in column ``key`` occurs in ``wanted``.
 
-    A few ids, as in a small micro-batch, become a filter that reaches the Parquet scan, which can then skip data.
+    Up to 20,000 different ids, as in a micro-batch, become a filter that lets the Parquet scan skip data.
     """
-    if not isinstance(wanted, Sized) or not is_broadcastable(wanted):
+    if not isinstance(wanted, Sized) or wanted.row_count > _MOST_PUSHED_KEYS:
         wanted = measured((wanted.rows if isinstance(wanted, Sized) else wanted).select(key).distinct())
     ids = wanted.rows.select(key).dropna()
     if wanted.row_count > _MOST_PUSHED_KEYS:
         return lookup(rows, wanted.bounding(ids), key, "left_semi")
-    few = ", ".join(f"{value:d}L" for value in sorted({row[key] for row in ids.collect()}))
+    few = ", ".join(f"{value:d}L" for value in ids.toArrow()[key].unique().sort().to_pylist())
     return rows.where(f"{key} IN ({few})" if few else "false")
 
 

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import LIST_LENGTH, SIMILARITY_THRESHOLD
+from aislewise.defaults import HIGH_SCORE, LIST_LENGTH, SIMILARITY_THRESHOLD
 from aislewise.functions.reuse import computed_once
 from aislewise.functions.scores import is_finite
 from aislewise.limits import Limits, spread
 from aislewise.operators import catalogue
 from aislewise.operators.joins import lookup, stack
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.ratings import rated_pairs
+from aislewise.operators.ratings import rated_pairs, scored
 from aislewise.sources.scratch import measured
 
 ENTRY_FIELDS = ("product_id", "score")
@@ -109,5 +109,34 @@ def exposure(products: DataFrame, user_lists: DataFrame, similarity_lists: DataF
     return counts.where("catalogue_rows > 0").drop("catalogue_rows")
 
 
+def reasons(
+    user_lists: DataFrame,
+    ratings: DataFrame,
+    similarity_lists: DataFrame,
+    threshold: float = SIMILARITY_THRESHOLD,
+    high_score: float = HIGH_SCORE,
+) -> DataFrame:
+    """Each listed product with the related product, among those its user liked, that supports it most.
+
+    That is ``reason_id``, with the greatest ``weight`` of similarity times score, out of ``reason_count`` products.
+    """
+    pair = ["user_id", "product_id"]
+    listed = user_lists.select("user_id", F.explode(F.array_distinct("recs.product_id")).alias("product_id"))
+    listed = measured(listed.dropna())
+    liked = scored(ratings).where(F.col("score") > high_score).withColumnRenamed("product_id", "reason_id")
+    liked = liked.groupBy("user_id", "reason_id").agg(F.max("score").alias("liking"))
+    related = similarity_edges(similarity_lists).where(F.col("score") > threshold)
+    related = related.selectExpr("product_id", "similar_id AS reason_id", "score AS sim")
+
+    tried = lookup(liked, listed, "user_id", fan_out=LIST_LENGTH, salt_by="reason_id")
+    support = lookup(tried, related, ["product_id", "reason_id"], salt_by="user_id")
+    best = support.withColumn("weight", F.expr("sim * liking")).groupBy(*pair).agg(
+        F.expr("min_by(reason_id, (-weight, reason_id)) AS reason_id"),
+        F.max("weight").alias("weight"),
+        F.count("*").alias("reason_count"),
+    )
+    return listed.rows.join(best.hint("merge"), pair, "left").fillna(0, "reason_count")
+
+
 def _first_pos(lists: DataFrame) -> str:
     return "coalesce(first_pos, 1) AS first_pos" if "first_pos" in lists.columns else "1 AS first_pos"

@@ -1,9 +1,11 @@
 """Finding, for every query vector, the products of a corpus with the highest dot product.
 
 * ``sparse``: exact, for vectors over users or tags.
+* ``orders``: approximate, for sparse vectors, with a measured recall.
 * ``dense``: exact, for factor vectors.
 * ``shortlists``: approximate, for factor vectors, with a measured recall.
 
-All of them return lists (``id``, ``first_pos``, ``recs``) and no row for a query without a match. Spark cuts the work
-into tiles of bounded size (``tiles``), a task multiplies one tile, and only the entries that the lists keep leave it.
+They return lists (``id``, ``first_pos``, ``recs``), or their entries, and no row for a query without a match. Spark
+cuts the work into tiles of bounded size (``tiles``), a task multiplies one tile, and only the entries that the lists
+keep leave it.
 """

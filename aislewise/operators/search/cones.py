@@ -43,14 +43,12 @@ def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def route(vectors: DataFrame, centres: np.ndarray, choose: kernel.Chooser = kernel.nearest) -> DataFrame:
-    """Each row once per ``cone`` that ``choose`` picks for it, with its ``alignment`` to that cone's centre."""
-    schema = StructType([*vectors.schema]).add("cone", "integer").add("alignment", "double")
+    """Each row once per ``cone`` that ``choose`` picks for it."""
+    schema = StructType([*vectors.schema]).add("cone", "integer")
     return vectors.mapInArrow(partial(kernel.route, centres=centres, choose=choose), schema)
 
 
-def lists_within_cones(
-    queries: DataFrame, corpus: DataFrame, selection: Selection, excluded: DataFrame | None = None
-) -> DataFrame:
+def lists_within_cones(queries: DataFrame, corpus: DataFrame, selection: Selection) -> DataFrame:
     """The lists that ``selection`` keeps per query and shard, comparing only rows with the same ``cone``.
 
     Every cone gets a grid that fits its size, so a crowded cone is shared among as many tasks as it needs.
@@ -69,16 +67,12 @@ def lists_within_cones(
     grid = Grid(F.col("blocks"), F.col("shards"), F.col("first_tile"))
     placed_rows = query_counts @ shards + product_counts @ blocks
 
-    floor = ["floor"] if "floor" in queries.columns else []
-    if excluded is not None:
-        excluded = grid.place_pairs(excluded.join(layout, "cone")).select("tile", "id", "product_id")
     return map_tiles(
         partial(dense_tile, selection),
         selection.schema,
         max(limits.parallelism, parts_for(placed_rows, 2 * limits.products_per_shard)),
-        grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features", *floor),
+        grid.place_queries(queries.join(layout, "cone")).select("tile", "id", "features"),
         grid.place_corpus(corpus.join(layout, "cone")).select("tile", "id", "features"),
-        excluded,
     )
 
 

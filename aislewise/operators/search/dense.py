@@ -1,29 +1,22 @@
 """Exact dot products between dense vectors (``id``, ``features``) that are not all zero.
 
-A corpus that fits in one shard is compared with every block of queries. A larger one is grouped into cones: a query
-searches its own cone first, and then only the cones whose angular bound says that they could improve its list.
+Factor vectors spread too evenly for a bound to rule much out, so every block of queries is multiplied with every shard
+of the corpus. A query travels once to each shard, and only a tile's best entries leave it. Where that is too much work,
+``shortlists`` trades a measured share of the matches for it.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aislewise.kernels.cones import reachable
 from aislewise.kernels.dense import dense_tile
 from aislewise.kernels.selection import Selection
 from aislewise.limits import Limits, parts_for
-from aislewise.operators.joins import lookup
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.search import cones
-from aislewise.operators.search.tiles import Grid, entries_of, map_tiles, merged_lists, score_floors, whole_lists
-from aislewise.sources.scratch import Sized, materialize, measured
-
-# Narrower cones give tighter bounds, but a query is copied once for each cone that it visits.
-_CONES_PER_SHARD = 4
+from aislewise.operators.search.tiles import Grid, entries_of, map_tiles, merged_lists, whole_lists
+from aislewise.sources.scratch import Sized, measured
 
 
 def dense_matches(
@@ -37,62 +30,26 @@ def dense_matches(
     if excluded is None:
         corpus = without_surplus_copies(corpus, selection)
     limits = Limits.of(corpus.rows.sparkSession)
-    if corpus.row_count > limits.products_per_shard:
-        cone_count = _CONES_PER_SHARD * parts_for(corpus.row_count, limits.products_per_shard)
-        entries = _entries_by_cones(queries.rows, corpus.rows, cone_count, selection, excluded)
-        return merged_lists(entries, selection, corpus.row_count)
-
-    grid = Grid(max(limits.parallelism, parts_for(queries.row_count, limits.products_per_shard)), shards=1)
+    shards = parts_for(corpus.row_count, limits.products_per_shard)
+    blocks = max(parts_for(limits.parallelism, shards), parts_for(queries.row_count, limits.products_per_shard))
+    grid = Grid(blocks, shards)
     lists = map_tiles(
         partial(dense_tile, selection),
         selection.schema,
-        grid.blocks,
+        blocks * shards,
         grid.place_queries(queries.rows),
         grid.place_corpus(corpus.rows),
         None if excluded is None else grid.place_pairs(excluded),
     )
-    return whole_lists(lists)
+    return whole_lists(lists) if shards == 1 else merged_lists(entries_of(lists), selection, corpus.row_count)
 
 
 def without_surplus_copies(corpus: Sized, selection: Selection) -> Sized:
     """A large corpus with only as many of each set of equal vectors as one list could hold.
 
-    Equal vectors tie in every list and ties go to the smaller id. No bound can tell them apart, so a huge set of them
-    would otherwise be compared with itself in full.
+    Equal vectors tie in every list and ties go to the smaller id, so the others could never be listed.
     """
     is_large = corpus.row_count > Limits.of(corpus.rows.sparkSession).products_per_shard
     if not is_large or selection.limit is None or selection.greater_ids_only:
         return corpus
     return measured(top_per_group(corpus.rows, "features", ["id"], selection.limit + 1).drop("pos"))
-
-
-def _entries_by_cones(
-    queries: DataFrame, corpus: DataFrame, cone_count: int, selection: Selection, excluded: DataFrame | None
-) -> DataFrame:
-    centres = cones.fit_centres(corpus, cone_count)
-    corpus = materialize(cones.route(corpus, centres))
-    queries = materialize(cones.route(queries, centres))
-    if excluded is not None:
-        excluded = materialize(lookup(excluded, corpus.select(F.col("id").alias("product_id"), "cone"), "product_id"))
-
-    at_home = entries_of(cones.lists_within_cones(queries, corpus, selection, excluded))
-    travellers = queries.select("id", "features", F.col("cone").alias("home"))
-    if selection.limit is None:
-        travellers = travellers.withColumn("floor", F.lit(selection.above))
-    else:
-        at_home = materialize(at_home)
-        travellers = travellers.join(score_floors(at_home, selection.limit), "id", "left")
-        travellers = travellers.fillna(selection.above, "floor")
-    visits = materialize(cones.route(travellers, centres, partial(reachable, *_extents(corpus, len(centres)))))
-    return at_home.unionByName(entries_of(cones.lists_within_cones(visits, corpus, selection, excluded)))
-
-
-def _extents(corpus: DataFrame, cone_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per cone, the widest angle between a vector and the centre, and the greatest length of a vector."""
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-    extents = corpus.withColumn("length", length).groupBy("cone")
-    extents = extents.agg(F.min(F.coalesce(F.try_divide("alignment", "length"), F.lit(-1.0))), F.max("length"))
-    cone, least_cosine, greatest_length = map(np.asarray, extents.toArrow().columns)
-    radii, longest = np.zeros(cone_count), np.zeros(cone_count)
-    radii[cone], longest[cone] = np.arccos(np.clip(least_cosine, -1, 1)), greatest_length
-    return radii, longest

@@ -32,6 +32,7 @@ from aislewise.operators.search.tiles import (
 from aislewise.sources.scratch import Sized, materialize, measured
 
 POSTING = ("id", "key", "weight")
+_POSTING_BYTES = 64
 # A key held by more shards than this is widespread.
 _NARROW_KEY_SHARDS = 2
 # A shard goes to every block of queries, so it travels as this many rows of arrays rather than a row per posting.
@@ -87,17 +88,22 @@ class _ShardedSearch:
         routed, limits = measured(routed), Limits.of(self.corpus.sparkSession)
         tiles = max(limits.parallelism, parts_for(routed.row_count, limits.rows_per_tile))
         grid = Grid(parts_for(tiles, self.shards), self.shards)
+        depth = [] if self.selection.beyond_depth_above is None else ["depth"]
         return map_tiles(
             partial(sparse_tile, self.selection),
             self.selection.schema,
             grid.blocks * grid.shards,
-            routed.rows.select(*POSTING, grid.tile(grid.block("id"), F.col("shard")).alias("tile")),
+            routed.rows.select(*POSTING, *depth, grid.tile(grid.block("id"), F.col("shard")).alias("tile")),
             grid.place_corpus(self._packed(max(limits.parallelism, self.shards)), F.col("shard")).drop("shard"),
             None if self.excluded is None else grid.place_pairs(self.excluded),
         )
 
     def all_entries(self, queries: DataFrame) -> DataFrame:
-        return entries_of(self.run(lookup(queries, self._homes(), "key")))
+        """Send each posting to every shard that holds its key. The copies are counted beforehand, not stored."""
+        homes = self._homes()
+        sizes = queries.groupBy("key").count().join(homes.rows.groupBy("key").agg(F.count("*").alias("shards")), "key")
+        copies = sizes.agg(F.expr("sum(count * shards)")).first()[0] or 0
+        return entries_of(self.run(Sized(lookup(queries, homes, "key"), copies, copies * _POSTING_BYTES)))
 
     def best_entries(self, queries: DataFrame) -> DataFrame:
         """Visit the shards that narrow keys lead to, then those where widespread keys alone could beat the result."""

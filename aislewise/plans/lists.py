@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislewise.defaults import SIMILARITY_THRESHOLD
 from aislewise.jobs import serving
@@ -14,6 +13,7 @@ from aislewise.operators import lists, neighbourhoods
 from aislewise.plans.content import content_top_similar
 from aislewise.plans.cooccurrence import item_cf_top_similar
 from aislewise.plans.factors import factor_top_similar
+from aislewise.plans.settings import STORED_RANK
 from aislewise.sources import collections as c
 from aislewise.sources.tables import open_store, read_table
 
@@ -38,17 +38,22 @@ def similar_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user lists after the waiting updates have been written over them."""
     store = open_store(spark, data_dir)
-    store.write(c.USER_LISTS, read_table(spark, data_dir, c.USER_LISTS))
-    serving.apply_list_updates(store, read_table(spark, data_dir, c.USER_LIST_UPDATES), delivery=0)
-    return store.read(c.USER_LISTS)
+    serving.apply_list_updates(store, read_table(spark, data_dir, c.USER_LIST_UPDATES))
+    return store.read(c.ONLINE_LISTS).select("user_id", "recs", "update_id")
 
 
 def user_list_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries left in the user lists once rated and discontinued products are removed, with old and new place."""
     store = open_store(spark, data_dir)
-    serving.clean_user_lists(store)
-    entries = store.read(c.CLEANED_LISTS).select("user_id", F.posexplode("recs").alias("index", "entry"))
-    return entries.select("user_id", "entry.*", (F.col("index") + 1).alias("pos"))
+    serving.clean_online_lists(store)
+    entries = lists.flatten(store.read(c.ONLINE_LISTS))
+    return entries.selectExpr("user_id", "product_id", "score", "old_places[pos - 1] AS old_pos", "pos")
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """For every stored recommendation, the liked product that supports it most, for a 'because you liked' line."""
+    tables = (c.USER_LISTS, c.RATINGS, c.SIMILARITY_LISTS)
+    return lists.reasons(*(read_table(spark, data_dir, table) for table in tables), threshold)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +63,21 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_similar_products(
-    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None, rank: int = STORED_RANK
 ) -> DataFrame:
     """Each product's 20 best neighbours by a blend of ``cf_score``, ``content_score`` and ``factor_score``."""
     sources = {
         "cf_score": item_cf_top_similar(spark, data_dir),
         "content_score": content_top_similar(spark, data_dir),
-        "factor_score": factor_top_similar(spark, data_dir),
+        "factor_score": factor_top_similar(spark, data_dir, rank),
     }
     return neighbourhoods.blend(sources, weights)
 
 
-def similarity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_drift(spark: SparkSession, data_dir: str, rank: int = STORED_RANK) -> DataFrame:
     """How much each product's 20 nearest products by the stored model differ from its stored list."""
-    return neighbourhoods.drift(read_table(spark, data_dir, c.SIMILARITY_LISTS), factor_top_similar(spark, data_dir))
+    stored = read_table(spark, data_dir, c.SIMILARITY_LISTS)
+    return neighbourhoods.drift(stored, factor_top_similar(spark, data_dir, rank))
 
 
 def similarity_families(

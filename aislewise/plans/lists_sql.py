@@ -43,6 +43,20 @@ USER_LIST_CLEANUP = top(
     limit=None,
 )
 
+RECOMMENDATION_REASONS = f"""
+WITH listed AS (
+    SELECT DISTINCT owner_id AS user_id, product_id
+    FROM {list_entries("user_lists", "user_id")} WHERE product_id IS NOT NULL),
+support AS (
+    SELECT l.user_id, l.product_id, s.similar_id, s.score * r.score AS weight
+    FROM listed l JOIN {STORED_SIMILARITIES} s USING (product_id)
+    JOIN ratings r ON r.user_id = l.user_id AND r.product_id = s.similar_id
+    WHERE s.score > 0.3 AND isfinite(r.score) AND r.score > 3)
+SELECT user_id, product_id, first(similar_id ORDER BY support.weight DESC, similar_id) AS reason_id,
+    max(weight) AS weight, count(DISTINCT similar_id) AS reason_count
+FROM listed LEFT JOIN support USING (user_id, product_id) GROUP BY user_id, product_id
+"""
+
 RECOMMENDATION_EXPOSURE = f"""
 SELECT product_id,
     (SELECT count(DISTINCT owner_id) FROM {list_entries("user_lists", "user_id")} e

@@ -5,7 +5,7 @@ from aislewise.plans.shared_sql import EVENTS, IDENTIFIED_RATINGS, SCORED_RATING
 
 NEWEST_FIRST = "rated_at DESC NULLS LAST, product_id DESC, score DESC"
 
-_LOGGED_EVENTS = f"""
+LOGGED_EVENTS = f"""
 events AS MATERIALIZED {EVENTS},
 histories AS MATERIALIZED (
     SELECT message_id, h.product_id, h.score, h.rated_at FROM events JOIN {SCORED_RATINGS} h USING (user_id)
@@ -13,7 +13,7 @@ histories AS MATERIALIZED (
     SELECT e.message_id, h.product_id, h.score, h.rated_at
     FROM events e JOIN events h ON h.user_id = e.user_id AND h.message_id < e.message_id)"""
 
-_LATEST_RATINGS_AS_EVENTS = f"""
+LATEST_RATINGS_AS_EVENTS = f"""
 numbered AS MATERIALIZED (
     SELECT *, user_id AS message_id FROM ({top(f"FROM {SCORED_RATINGS}", "user_id", NEWEST_FIRST, None)})),
 events AS (FROM numbered WHERE pos = 1),
@@ -33,7 +33,7 @@ candidates AS MATERIALIZED ({top(_UNRATED_NEIGHBOURS, "message_id", "compared DE
 
 
 def scored_lists(
-    events: str = _LOGGED_EVENTS,
+    events: str = LOGGED_EVENTS,
     similarities: str = STORED_SIMILARITIES,
     compared: str = "score",
     recent: int | None = None,
@@ -61,11 +61,17 @@ SELECT user_id,
 FROM {SCORED_RATINGS} GROUP BY user_id
 """
 
+USER_HISTORY_PAGES = f"""
+SELECT user_id, ((pos - 1) // 100)::INT AS page,
+    list({{'product_id': product_id, 'score': score, 'rated_at': rated_at}} ORDER BY pos) AS history
+FROM ({top(f"FROM {SCORED_RATINGS}", "user_id", "rated_at NULLS FIRST, product_id, score", None)}) GROUP BY 1, 2
+"""
+
 RECENT_RATINGS = f"""
 SELECT user_id, pos, product_id, score, rated_at FROM ({top(f"FROM {SCORED_RATINGS}", "user_id", NEWEST_FIRST, 21)})
 """
 
-CANDIDATE_PRODUCTS = f"""{_with_candidates(_LOGGED_EVENTS, STORED_SIMILARITIES, "score")}
+CANDIDATE_PRODUCTS = f"""{_with_candidates(LOGGED_EVENTS, STORED_SIMILARITIES, "score")}
 SELECT * EXCLUDE (compared) FROM candidates
 """
 
@@ -88,11 +94,11 @@ FROM held GROUP BY 1
 
 LATEST_RATING_RECS = f"""
 SELECT user_id, latest.product_id AS trigger_product_id, e.product_id, e.score, e.pos
-FROM ({scored_lists(_LATEST_RATINGS_AS_EVENTS)}) e
+FROM ({scored_lists(LATEST_RATINGS_AS_EVENTS)}) e
 JOIN ({top(f"FROM {SCORED_RATINGS}", "user_id", NEWEST_FIRST, 1)}) latest USING (user_id)
 """
 
 LATEST_RATING_ITEM_CF_RECS = f"""
 SELECT user_id, product_id, score, pos
-FROM ({scored_lists(_LATEST_RATINGS_AS_EVENTS, pair_similarities(IDENTIFIED_RATINGS), "round(score, 9)")})
+FROM ({scored_lists(LATEST_RATINGS_AS_EVENTS, pair_similarities(IDENTIFIED_RATINGS), "round(score, 9)")})
 """

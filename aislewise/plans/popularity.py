@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.scores import best_first
-from aislewise.jobs.popularity import rebuild_popularity
+from aislewise.jobs.popularity import RANKINGS, rebuild_popularity
 from aislewise.operators import cold_start, popularity
 from aislewise.operators.joins import stack
 from aislewise.plans.settings import AS_OF
@@ -16,12 +16,16 @@ from aislewise.sources.tables import open_store, read_table
 
 def popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three popularity collections, and give their rows one below the other."""
+    return popularity_rankings(spark, data_dir).drop("pos")
+
+
+def popularity_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated product's stored place in the overall, monthly and mean-score rankings."""
     store = open_store(spark, data_dir)
     rebuild_popularity(store)
-    parts = (c.HOT, c.RECENT_HOT, c.HIGH_SCORE)
-    rows = stack(store.read(part).withColumn("collection", F.lit(part.name)) for part in parts)
+    rows = stack(store.read(part).withColumn("collection", F.lit(part.name)) for part in RANKINGS)
     rows = rows.fillna(popularity.ALL_MONTHS, "yearmonth")
-    return rows.select("collection", "yearmonth", "product_id", "rating_count", "avg_score")
+    return rows.select("collection", "yearmonth", "product_id", "rating_count", "avg_score", "pos")
 
 
 def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ UNION ALL SELECT 'recent_hot', *, NULL FROM ({_MONTHLY_COUNTS})
 UNION ALL SELECT 'high_score', 'all', product_id, NULL, avg_score FROM ({_MEAN_SCORES})
 """
 
+POPULARITY_RANKINGS = top(
+    POPULARITY_JOB, "collection, yearmonth", "rating_count DESC, round(avg_score, 9) DESC, product_id", limit=None
+)
+
 HOT_PRODUCTS = f"{_RATING_COUNTS} ORDER BY {_MOST_RATED_FIRST}"
 
 RECENT_HOT_PRODUCTS = f"{_MONTHLY_COUNTS} ORDER BY yearmonth DESC, {_MOST_RATED_FIRST}"

@@ -2,11 +2,13 @@
 
 from aislewise.plans.cooccurrence_sql import pair_similarities
 from aislewise.plans.factors_sql import with_prediction
-from aislewise.plans.online_sql import NEWEST_FIRST, scored_lists
+from aislewise.plans.online_sql import LATEST_RATINGS_AS_EVENTS, LOGGED_EVENTS, NEWEST_FIRST, scored_lists
 from aislewise.plans.shared_sql import (
     DECODED_MESSAGES,
     EVENTS,
     FACTOR_COSINES,
+    FILE_PRODUCTS,
+    FILE_RATINGS,
     YEARMONTH,
     list_entries,
     top,
@@ -47,17 +49,38 @@ SELECT user_id, product_id, score, pos, message_id FROM {_last_lists(scored_list
 
 _IS_AFTER_SWAP = f"""coalesce(message_id >= (
     SELECT min(message_id) FROM {EVENTS} WHERE epoch(arrived_at) >= epoch(TIMESTAMP '2025-01-04')), false)"""
+_BY_COSINE = {"similarities": f"(FROM {FACTOR_COSINES} WHERE score > 0)", "compared": "round(score, 9)"}
 _LISTS_OF_BOTH_MODELS = f"""
     SELECT *, 'old' AS model FROM ({scored_lists()}) WHERE NOT {_IS_AFTER_SWAP}
     UNION ALL
     SELECT *, 'new'
-    FROM ({scored_lists(similarities=f"(FROM {FACTOR_COSINES} WHERE score > 0)", compared="round(score, 9)")})
+    FROM ({scored_lists(**_BY_COSINE)})
     WHERE {_IS_AFTER_SWAP}"""
 
 STREAM_SIMILARITY_SWAP = f"""
 SELECT user_id, product_id, score, pos, message_id, model FROM {_last_lists(_LISTS_OF_BOTH_MODELS)}
 """
 
+GO_LIVE_JOB = f"""
+WITH ratings AS MATERIALIZED {FILE_RATINGS},
+streamed AS MATERIALIZED {_last_lists(scored_lists(**_BY_COSINE))},
+served AS (
+    SELECT user_id, product_id, score, pos AS old_pos, message_id FROM streamed
+    UNION ALL
+    SELECT user_id, product_id, score, pos, NULL FROM ({scored_lists(LATEST_RATINGS_AS_EVENTS, **_BY_COSINE)})
+    WHERE user_id NOT IN (SELECT user_id FROM streamed))
+SELECT user_id, product_id, score, (row_number() OVER (PARTITION BY user_id ORDER BY old_pos))::INT AS pos, message_id
+FROM served SEMI JOIN {FILE_PRODUCTS} USING (product_id) ANTI JOIN {_STORED_AND_STREAMED} USING (user_id, product_id)
+"""
+
+STREAM_HISTORY_LOOKUP = f"""
+WITH {LOGGED_EVENTS}
+SELECT message_id, e.user_id, e.product_id, count(h.score) AS rating_count,
+    count(DISTINCT h.product_id) AS product_count, count(*) FILTER (h.product_id = e.product_id) AS times_rated,
+    avg(h.score) AS avg_score
+FROM events e LEFT JOIN histories h USING (message_id) GROUP BY 1, 2, 3
+"""
+
 STREAM_APPEND_RATINGS = f"SELECT * EXCLUDE (arrived_at) FROM {EVENTS}"
 
 STREAM_DEDUP_RATINGS = f"""

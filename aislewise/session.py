@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a stream's intermediate results would pile up in the checkpoint folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Shuffle files and checkpoints are released when the driver collects garbage, by default every half hour.
+    "spark.cleaner.periodicGC.interval": "30s",
     # Keeps a stream's state on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

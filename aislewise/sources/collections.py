@@ -25,12 +25,12 @@ class Collection:
     schema: str
     merge: Merge = Merge.APPEND
     key: tuple[str, ...] = ()
-    sequence: str | None = None
-    """Column whose highest value wins a replacement; by default the later batch wins."""
     partition_by: str | None = None
     """Column with one folder per value."""
     sort_by: str | None = None
     """Column that files are sorted by, so that reading a few of its values skips most pages."""
+    fetched_by: str | None = None
+    """Id column that rows are bucketed and sorted by, so that ``Store.fetch`` reads little but the wanted ones."""
     completed_by: str | None = None
     """Collection that is always written right after this one. The new contents of both then appear at once."""
 
@@ -48,11 +48,12 @@ _PRODUCT_LIST = f"product_id bigint, first_pos int, recs {RECS}"
 PRODUCT_LINES = Collection("product_lines", _LINE)
 RATING_LINES = Collection("rating_lines", _LINE)
 RATING_MESSAGES = Collection("rating_messages", _MESSAGE)
+USER_LISTS = Collection("user_lists", _USER_LIST)
 USER_LIST_UPDATES = Collection("user_list_updates", f"update_id bigint, {_USER_LIST}")
 
 # Catalogue and ratings. A product's action is set by a merge, and a rating's message_id by the stream.
 PRODUCTS = Collection("products", f"{_PRODUCT}, action string")
-RATINGS = Collection("ratings", f"{_RATING}, message_id bigint", sort_by="user_id")
+RATINGS = Collection("ratings", f"{_RATING}, message_id bigint", fetched_by="user_id")
 LATEST_RATINGS = Collection("latest_ratings", f"{_RATING}, origin string")
 MONTHLY_RATINGS = Collection("monthly_ratings", f"{_RATING}, yearmonth string", partition_by="yearmonth")
 DISTINCT_RATINGS = Collection("distinct_ratings", f"message_id bigint, {_RATING}")
@@ -61,7 +62,12 @@ RECENT_RATINGS = Collection(
     "user_id bigint, recent array<struct<rated_at: bigint, product_id: bigint, score: double>>",
     Merge.REPLACE,
     key=("user_id",),
-    sort_by="user_id",
+    fetched_by="user_id",
+)
+HISTORY_LOOKUPS = Collection(
+    "history_lookups",
+    "message_id bigint, user_id bigint, product_id bigint, "
+    "rating_count bigint, product_count bigint, times_rated bigint, avg_score double",
 )
 
 # Quarantine
@@ -70,15 +76,15 @@ REJECTED_RATING_LINES = Collection("quarantine/rating_lines", f"{_LINE}, reason
 REJECTED_MESSAGES = Collection("quarantine/rating_messages", f"{_MESSAGE}, reason string")
 
 # Popularity
-HOT = Collection("hot", "product_id bigint, rating_count bigint")
-RECENT_HOT = Collection("recent_hot", "yearmonth string, product_id bigint, rating_count bigint")
-HIGH_SCORE = Collection("high_score", "product_id bigint, avg_score double")
+HOT = Collection("hot", "product_id bigint, rating_count bigint, pos int")
+RECENT_HOT = Collection("recent_hot", "yearmonth string, product_id bigint, rating_count bigint, pos int")
+HIGH_SCORE = Collection("high_score", "product_id bigint, avg_score double, pos int")
 POPULARITY_FIGURES = Collection(
     "popularity_figures",
     "yearmonth string, product_id bigint, rating_count bigint, score_count bigint, score_sum double",
     Merge.REPLACE,
     key=("product_id", "yearmonth"),
-    sort_by="product_id",
+    fetched_by="product_id",
 )
 WINDOW_COUNTS = Collection(
     "window_counts",
@@ -99,20 +105,26 @@ BASKET_COUNTS = Collection(
     "user_id bigint, product_id bigint, rating_count bigint",
     Merge.SUM,
     key=("user_id", "product_id"),
-    sort_by="user_id",
+    fetched_by="user_id",
 )
 PRODUCT_COUNTS = Collection("product_counts", "product_id bigint, rating_count bigint", Merge.SUM, key=("product_id",))
 PAIR_COUNTS = Collection(
     "pair_counts", "product_id bigint, similar_id bigint, together bigint", Merge.SUM, key=("product_id", "similar_id")
 )
+COUNTED_DELIVERIES = Collection("counted_deliveries", "batch bigint, delivery string", Merge.REPLACE, key=("batch",))
 
-# Factor model
-PRODUCT_FACTORS = Collection("product_factors", "product_id bigint, features array<double>, rating_count bigint")
+# Factor model. Product vectors carry the setting that they were fitted with.
+PRODUCT_FACTORS = Collection(
+    "product_factors",
+    "product_id bigint, features array<double>, rating_count bigint, factor_rank int, reg double",
+    fetched_by="product_id",
+)
 USER_FACTORS = Collection(
     "user_factors",
     "user_id bigint, features array<double>, rating_count bigint",
     Merge.REPLACE,
     key=("user_id",),
+    fetched_by="user_id",
     completed_by=PRODUCT_FACTORS.name,
 )
 TUNING_REPORT = Collection(
@@ -134,16 +146,19 @@ CONTENT_RECS = Collection("content_recs", _PRODUCT_LIST)
 PRODUCT_RECS = Collection("product_recs", _PRODUCT_LIST)
 NEAREST_PRODUCTS = Collection("nearest_products", _PRODUCT_LIST)
 PUBLISHED_NEIGHBOURS = Collection("published_neighbours", _PRODUCT_LIST)
+PUBLISHED_VECTORS = Collection(
+    "published_vectors",
+    "product_id bigint, features array<double>, neighbours int",
+    completed_by=PUBLISHED_NEIGHBOURS.name,
+)
 
 # Lists for users
 USER_RECS = Collection("user_recs", _USER_LIST)
-USER_LISTS = Collection(
-    "user_lists", f"{_USER_LIST}, update_id bigint", Merge.REPLACE, key=("user_id",), sequence="update_id"
-)
+# An online list names what made it: a message, a backfill's trigger or an update. Cleaning notes the old places.
 ONLINE_LISTS = Collection(
-    "online_lists", f"{_USER_LIST}, message_id bigint, model string", Merge.REPLACE, key=("user_id",)
-)
-BACKFILLED_LISTS = Collection("backfilled_lists", f"{_USER_LIST}, trigger_product_id bigint")
-CLEANED_LISTS = Collection(
-    "cleaned_lists", "user_id bigint, recs array<struct<product_id: bigint, score: double, old_pos: int>>"
+    "online_lists",
+    f"{_USER_LIST}, message_id bigint, model string, "
+    "trigger_product_id bigint, update_id bigint, old_places array<int>",
+    Merge.REPLACE,
+    key=("user_id",),
 )

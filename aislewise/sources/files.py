@@ -1,9 +1,26 @@
-"""The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+"""Parquet options, and the few folder operations that Spark doesn't offer, on any Hadoop file system."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from aislewise.limits import Limits, parts_for
+
+_ROW_GROUPS_PER_BUCKET = 256
+# A filter of thousands of ids asks each row group about every one of them.
+_FALSE_HITS_PER_ID = 1e-6
+
+
+def skippable_by(spark: SparkSession, key: str) -> dict[str, str]:
+    """Parquet options under which a filter on a set of ids reads only the small row groups that hold one of them."""
+    rows = str(parts_for(Limits.of(spark).rows_per_bucket, _ROW_GROUPS_PER_BUCKET))
+    return {
+        "parquet.block.row.count.limit": rows,
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.expected.ndv#{key}": rows,
+        f"parquet.bloom.filter.fpp#{key}": str(_FALSE_HITS_PER_ID),
+    }
+
 
 class Folder:
     """A folder, existing or not, on the file system that its path names."""
@@ -17,9 +34,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """Names of the entries in the folder; none if it doesn't exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
@@ -34,7 +54,7 @@ class Folder:
 
     def create_until_exit(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from aislewise.sources.files import Folder
+from aislewise.sources.files import Folder, skippable_by
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _WORD = 8
@@ -54,7 +54,10 @@ def scratch_table(rows: DataFrame, sort_by: str | None = None) -> DataFrame:
     Unlike a checkpoint, it is compressed, its columns can be read alone, and a filter on ``sort_by`` can skip data.
     """
     path = scratch_path(rows.sparkSession, "table")
-    (rows.sortWithinPartitions(sort_by) if sort_by else rows).write.parquet(path)
+    if sort_by:
+        rows.sortWithinPartitions(sort_by).write.options(**skippable_by(rows.sparkSession, sort_by)).parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

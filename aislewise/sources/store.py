@@ -6,6 +6,9 @@
     <root>/<collection>/version=3/batches=0-15/    sixteen batches, folded into one folder
     <root>/<collection>/version=3/batches=16-16/   one batch
 
+In a collection that is fetched by key, a large base or folded folder is divided into ``buckets=64/bucket=17/`` and so
+on, by a hash of the key. The number of buckets grows with the rows, so a fetch reads no more of a larger store.
+
 A folder counts only once Spark has finished writing it, and a finished folder never changes. So readers never see
 half a write, a DataFrame keeps reading the state it was made from, and a batch that is sent twice is stored once.
 The store deletes nothing; ``expired`` names the folders that a retention rule may remove. A collection has one
@@ -16,15 +19,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewise.limits import Limits, parts_for
+from aislewise.operators.joins import restrict, stack
 from aislewise.sources.collections import Collection, Merge
-from aislewise.sources.files import Folder
+from aislewise.sources.files import Folder, skippable_by
+from aislewise.sources.scratch import Sized, measured
 
 # Batches are folded in runs of 16, 256, 4096 and so on: few folders to read, and each row is rewritten rarely.
 _FOLD_FACTOR = 16
@@ -53,23 +59,46 @@ class Store:
 
     def read(self, collection: Collection, before: int | None = None) -> DataFrame:
         """The collection as it is now, or as it was before batch ``before``. Empty if it was never written."""
-        number, version = self._current(collection)
-        batches = self._batches(version)
-        if before is not None:
-            batches, _ = _split(batches, before)
-        base = (version / "base").path if number else self._mounts.get(collection)
-        return self._merged(collection, base, version, batches)
+        return self._merged(collection, [[layer] for layer in self._layers(collection, before)])
+
+    def fetch(self, collection: Collection, wanted: DataFrame | Sized, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose id, in the column that the collection is ``fetched_by``, occurs in ``wanted``.
+
+        Only the buckets of those ids are opened, and the ids reach the scan, where they skip all other row groups.
+        """
+        wanted = wanted if isinstance(wanted, Sized) else measured(wanted.select(collection.fetched_by).distinct())
+        counts = {layer: _bucket_count(Folder(self.spark, layer)) for layer in self._layers(collection, before)}
+        finest, hit = max(counts.values(), default=1), []
+        if finest > 1:
+            hit = wanted.rows.select(_bucket(collection, finest)).distinct().collect()
+
+        def folders(layer: str, count: int) -> list[str]:
+            if count == 1:
+                return [layer]
+            paths = sorted({f"{layer}/buckets={count}/bucket={bucket % count}" for (bucket,) in hit})
+            return [path for path in paths if Folder(self.spark, path).exists()]
+
+        return self._merged(collection, [folders(*layer) for layer in counts.items()], wanted)
 
     def read_since(self, collection: Collection, batch: int) -> DataFrame:
         """What ``batch`` and the later batches brought to the collection."""
         _, version = self._current(collection)
-        return self._merged(collection, None, version, _split(self._batches(version), batch)[1])
+        return self._merged_runs(collection, version, _split(self._batches(version), batch)[1])
 
     def is_written(self, collection: Collection) -> bool:
         """Whether anything has been written or appended to the collection."""
         number, version = self._current(collection)
         return number > 0 or bool(self._batches(version))
 
+    def has(self, collection: Collection) -> bool:
+        """Whether the collection is mounted or written, even if it has no rows."""
+        return collection in self._mounts or self.is_written(collection)
+
+    def require(self, *collections: Collection) -> None:
+        """Refuse to go on without a job's inputs, which would replace its results by empty ones."""
+        if missing := [collection.name for collection in collections if not self.has(collection)]:
+            raise LookupError(f"the store has no {' and no '.join(missing)} yet")
+
     def holds(self, collection: Collection, batch: int) -> bool:
         """Whether the batch has been merged into the collection."""
         _, version = self._current(collection)
@@ -85,15 +114,30 @@ class Store:
         number, _ = self._current(collection)
         _save(collection, rows, self._root / f"{collection.name}/version={number + 1}/base")
 
+    def adopt(self, *collections: Collection) -> None:
+        """Copy untouched mounted tables into the store if one is too large to be scanned for every ``fetch``."""
+        if any(map(self.is_written, collections)):
+            return
+        if any(self.read(table).count() > Limits.of(self.spark).rows_per_bucket for table in collections):
+            for table in collections:
+                self.write(table, self.read(table))
+
+    def upsert(self, collection: Collection, rows: DataFrame) -> DataFrame:
+        """Replace rows by key, under the next batch number, and return them as stored. A repeat does no harm."""
+        batch = self.next_batch(collection)
+        self.append(collection, batch, rows)
+        return self.read_since(collection, batch)
+
     def append(self, collection: Collection, batch: int, rows: DataFrame) -> None:
         """Merge a batch into the collection, unless the batch is already there.
 
-        Batch numbers start at 0 or above and rise. A batch of a keyed collection holds one row per key.
+        Batch numbers start at 0 or above, rise, and all come from one source, such as a stream. A batch of a keyed
+        collection holds one row per key.
         """
         if not self.holds(collection, batch):
             _, version = self._current(collection)
             self._fold(collection, version, batch)
-            _save(collection, rows, version / _Batches(batch, batch).name)
+            _save(collection, rows, version / _Batches(batch, batch).name, is_one_batch=True)
 
     def expired(self, collection: Collection) -> list[str]:
         """Folders that later writes have superseded. Only jobs that started before those writes still read them."""
@@ -149,27 +193,39 @@ class Store:
             runs = list(members)
             if len(runs) > 1:
                 target = version / _Batches(runs[0].first, runs[-1].last).name
-                _save(collection, self._merged(collection, None, version, runs).hint("rebalance"), target)
+                _save(collection, self._merged_runs(collection, version, runs).hint("rebalance"), target)
+
+    def _layers(self, collection: Collection, before: int | None) -> list[str]:
+        """The folders that make up the collection, oldest first."""
+        number, version = self._current(collection)
+        runs = self._batches(version) if before is None else _split(self._batches(version), before)[0]
+        base = (version / "base").path if number else self._mounts.get(collection)
+        return ([base] if base else []) + [f"{version.path}/{run.name}" for run in runs]
 
-    def _merged(self, collection: Collection, base: str | None, version: Folder, runs: list[_Batches]) -> DataFrame:
-        paths = ([base] if base else []) + [f"{version.path}/{run.name}" for run in runs]
-        if not paths:
+    def _merged_runs(self, collection: Collection, version: Folder, runs: list[_Batches]) -> DataFrame:
+        return self._merged(collection, [[f"{version.path}/{run.name}"] for run in runs])
+
+    def _merged(self, collection: Collection, layers: list[list[str]], wanted: Sized | None = None) -> DataFrame:
+        """The rows of the layers, each given as some folders, merged by the collection's rule."""
+        layers = list(filter(None, layers))
+        if not layers:
             return self.spark.createDataFrame([], collection.schema).limit(0)
-        reader = self.spark.read.schema(collection.schema)
-        if len(paths) == 1 or collection.merge is Merge.APPEND:
-            return reader.parquet(*paths)
-        if collection.merge is Merge.SUM:
-            rows = reader.parquet(*paths)
-            totals = [F.sum(name).alias(name) for name in rows.columns if name not in collection.key]
-            return rows.groupBy(*collection.key).agg(*totals).select(*rows.columns)
-        if not collection.key:
-            return reader.parquet(paths[-1])
-        rows = reader.parquet(paths[0]).withColumn("_layer", F.lit(0))
-        for layer, path in enumerate(paths[1:], start=1):
-            rows = rows.unionByName(reader.parquet(path).withColumn("_layer", F.lit(layer)))
-        newest_first = [F.col(name).desc() for name in (collection.sequence, "_layer") if name]
-        age = F.row_number().over(Window.partitionBy(*collection.key).orderBy(*newest_first))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
+        if collection.merge is Merge.APPEND:
+            layers = [list(chain.from_iterable(layers))]
+        elif not collection.key:
+            layers = layers[-1:]
+        reader = self.spark.read.schema(collection.schema).option("recursiveFileLookup", bool(collection.fetched_by))
+        rows = stack(reader.parquet(*paths).withColumn("_layer", F.lit(age)) for age, paths in enumerate(layers))
+        columns = rows.columns[:-1]
+        if wanted:
+            rows = restrict(rows, wanted, collection.fetched_by)
+        if len(layers) > 1 and collection.merge is Merge.SUM:
+            totals = [F.sum(name).alias(name) for name in columns if name not in collection.key]
+            rows = rows.groupBy(*collection.key).agg(*totals)
+        elif len(layers) > 1:
+            age = F.row_number().over(Window.partitionBy(*collection.key).orderBy(F.desc("_layer")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*columns)
 
 
 def _listed_batches(version: Folder) -> list[_Batches]:
@@ -184,12 +240,31 @@ def _split(runs: list[_Batches], batch: int) -> tuple[list[_Batches], list[_Batc
     return [run for run in runs if run.last < batch], [run for run in runs if run.first >= batch]
 
 
-def _save(collection: Collection, rows: DataFrame, target: Folder) -> None:
-    rows = rows.to(StructType.fromDDL(collection.schema))
-    if collection.partition_by:
+def _bucket(collection: Collection, count: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(collection.fetched_by).cast("bigint")), F.lit(count))
+
+
+def _bucket_count(layer: Folder) -> int:
+    matches = (re.fullmatch(r"buckets=(\d+)", name) for name in layer.names())
+    return next((int(match[1]) for match in matches if match), 1)
+
+
+def _save(collection: Collection, rows: DataFrame, target: Folder, is_one_batch: bool = False) -> None:
+    rows, folders = rows.to(StructType.fromDDL(collection.schema)), list(filter(None, [collection.partition_by]))
+    if collection.fetched_by and not is_one_batch:
+        sized = measured(rows)
+        needed = parts_for(sized.row_count, Limits.of(rows.sparkSession).rows_per_bucket)
+        # With powers of two, an id's bucket among many tells its bucket among fewer.
+        rows, count = sized.rows, 1 << (needed - 1).bit_length()
+        if count > 1:
+            place = {"buckets": F.lit(count), "bucket": _bucket(collection, count)}
+            rows, folders = rows.withColumns(place), list(place)
+    if folders:
         # Gives few files per folder, while a value with very many rows is still shared among tasks.
-        rows = rows.hint("rebalance", collection.partition_by)
-    if collection.sort_by:
-        rows = rows.sortWithinPartitions(collection.sort_by)
+        rows = rows.hint("rebalance", *folders)
+    if order := collection.fetched_by or collection.sort_by:
+        rows = rows.sortWithinPartitions(*folders, order)
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.option("partitionOverwriteMode", "static").parquet(target.path, partitionBy=collection.partition_by)
+    if collection.fetched_by:
+        writer = writer.options(**skippable_by(rows.sparkSession, collection.fetched_by))
+    writer.option("partitionOverwriteMode", "static").parquet(target.path, partitionBy=folders or None)

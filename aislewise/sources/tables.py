@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.limits import spread
+from aislewise.operators.ranking import rank_per_group
 from aislewise.sources import collections as c
-from aislewise.sources.scratch import scratch_path
+from aislewise.sources.scratch import measured, scratch_path
 from aislewise.sources.store import Store
 
-_STARTING_STATE = (c.PRODUCTS, c.RATINGS, c.SIMILARITY_LISTS, c.USER_LISTS, c.USER_FACTORS, c.PRODUCT_FACTORS)
+_STARTING_STATE = (c.PRODUCTS, c.RATINGS, c.SIMILARITY_LISTS, c.USER_FACTORS, c.PRODUCT_FACTORS)
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
 _ROWS_PER_PARTITION_ID = 1 << 33
@@ -33,7 +34,7 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
     """A store that starts from the tables of the data folder, without copying them; in scratch space by default."""
     mounts = {table: table_path(data_dir, table) for table in _STARTING_STATE}
-    mounts[c.ONLINE_LISTS] = mounts[c.USER_LISTS]
+    mounts[c.ONLINE_LISTS] = table_path(data_dir, c.USER_LISTS)
     return Store(spark, root or scratch_path(spark, "store"), mounts)
 
 
@@ -42,6 +43,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line_text"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with ``line_no`` rising through the files in the order of their names. That takes a sort."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = measured(spark.read.text(path).select("value", place.alias("place"), F.lit(0).alias("input")))
+    numbered = rank_per_group(lines.rows, "input", ["place"], lines.row_count)
+    return numbered.selectExpr("bigint(pos) AS line_no", "value AS line_text")
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``line_text`` as UTF-8 text files from which ``read_lines`` gives the same lines back."""
     text = F.col("line_text")
@@ -49,3 +58,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     # A reader drops a byte order mark at the start of a file, so a line that has one there needs a second.
     guarded = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
     lines.select(guarded.otherwise(text)).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def text_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folder keeps its two input files as tables of lines; this gives them back as the text that the load reads."""
+    paths = {table: scratch_path(spark, table.name) for table in (c.PRODUCT_LINES, c.RATING_LINES)}
+    for table, path in paths.items():
+        write_lines(read_table(spark, data_dir, table), path)
+    return list(paths.values())

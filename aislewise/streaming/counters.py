@@ -14,7 +14,6 @@ from aislewise.defaults import LIST_LENGTH
 from aislewise.jobs.similarity import add_to_cooccurrence_counts
 from aislewise.operators import evaluation, popularity
 from aislewise.operators.factors import FactorModel
-from aislewise.operators.joins import restrict
 from aislewise.operators.parsing import decode_messages
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources import collections as c
@@ -40,7 +39,7 @@ def start_popularity(messages: DataFrame, store: Store, run: Run = LIVE) -> Stre
 
     def write(batch: DataFrame, number: int) -> None:
         added = measured(popularity.figures(batch))
-        stored = restrict(store.read(c.POPULARITY_FIGURES, before=number), added, "product_id")
+        stored = store.fetch(c.POPULARITY_FIGURES, added, before=number)
         changing = stored.join(added.rows, ["yearmonth", "product_id"], "left_semi")
         store.append(c.POPULARITY_FIGURES, number, popularity.add_figures(changing.unionByName(added.rows)))
 
@@ -66,19 +65,22 @@ def trending_products(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
 
 
 def start_cooccurrence(messages: DataFrame, store: Store, run: Run = LIVE) -> StreamingQuery:
-    """Add each batch to the stored pair and product counts. The stream then numbers all deliveries to them."""
+    """Add each batch to the stored pair and product counts. Files may be added between its runs."""
 
     def write(batch: DataFrame, number: int) -> None:
-        add_to_cooccurrence_counts(store, batch, number)
+        add_to_cooccurrence_counts(store, batch, f"stream/{number}")
 
     return start_stream(decode_messages(messages).accepted, store, "cooccurrence", write, run)
 
 
-def start_error_monitor(messages: DataFrame, store: Store, model: FactorModel, run: Run = LIVE) -> StreamingQuery:
-    """Track per hour how many incoming ratings the model can score and how far off it is."""
+def start_error_monitor(messages: DataFrame, store: Store, rank: int, run: Run = LIVE) -> StreamingQuery:
+    """Track per hour how many incoming ratings the stored model can score and how far off it is."""
+    store.adopt(c.USER_FACTORS, c.PRODUCT_FACTORS)
 
-    def write(batch: DataFrame, number: int) -> None:
-        store.append(c.HOURLY_ERRORS, number, evaluation.hourly_error_sums(model, batch))
+    def write(rows: DataFrame, number: int) -> None:
+        batch = measured(rows)
+        model = FactorModel.of_stored(store.fetch(c.USER_FACTORS, batch), store.fetch(c.PRODUCT_FACTORS, batch), rank)
+        store.append(c.HOURLY_ERRORS, number, evaluation.hourly_error_sums(model, batch.rows))
 
     return start_stream(decode_messages(messages).rows, store, "errors", write, run)
 

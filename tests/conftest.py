@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session in which the odd shop is too large to broadcast, and has hot keys, busy users and several shards."""
-    return with_limits(spark, broadcastBytes=4_000, rowsPerKey=60, rowsPerTile=160, productsPerShard=32)
+    limits = {"broadcastBytes": 4_000, "rowsPerKey": 60, "rowsPerTile": 160, "productsPerShard": 32}
+    return with_limits(spark, **limits, rowsPerBucket=64)
 
 
 @pytest.fixture(scope="session")

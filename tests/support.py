@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from copy import copy
 from importlib import import_module
 from io import StringIO
 from pathlib import Path
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.limits import SETTING_PREFIX
+from aislewise.sources.collections import Collection
+from aislewise.sources.store import Store
 
 TABLES = (
     "ratings",
@@ -44,6 +47,19 @@ def with_limits(spark: SparkSession, **limits: int) -> SparkSession:
     return session
 
 
+def stopping_before(store: Store, doomed: Collection) -> Store:
+    """The same store, except that a job stops when it is about to append to one collection."""
+
+    def append(collection: Collection, batch: int, rows: DataFrame) -> None:
+        if collection is doomed:
+            raise InterruptedError(f"stopped before {collection.name}")
+        store.append(collection, batch, rows)
+
+    faulty = copy(store)
+    faulty.append = append
+    return faulty
+
+
 def statement_of(plan: Callable) -> str | None:
     """The SQL that states a plan's result, if there is any."""
     return getattr(import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
@@ -83,6 +99,14 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan that has no shuffle, and count the rows that its scans take from files."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same columns and the same rows in any order. Floats may differ by summation order."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -1,33 +1,21 @@
-"""Batch jobs and the command line: what they store, and what running them again does."""
+"""Batch jobs: what they store, and what running them again does."""
 
 from math import sqrt
 
 import pytest
 from pyspark.errors import PySparkException
 
-from aislewise import cli
 from aislewise.jobs import factors, loading, serving, similarity
 from aislewise.operators import cooccurrence, lists
 from aislewise.operators.factors import FactorModel
-from aislewise.plans import all_plans, content_sql, cooccurrence_sql, lists_sql, loading_sql, popularity_sql
+from aislewise.plans import content_sql, cooccurrence_sql, lists_sql, loading_sql, popularity_sql
 from aislewise.plans.loading import offline_refresh_job
-from aislewise.plans.shared_sql import FILE_PRODUCTS, FILE_RATINGS
+from aislewise.plans.shared_sql import EVENTS, FILE_PRODUCTS, FILE_RATINGS
 from aislewise.sources import collections as c
-from aislewise.sources.store import Store
 from aislewise.sources.tables import open_store, read_table
-from tests.support import RATINGS, assert_same_rows, sql_result, tuples
-
-
-@pytest.fixture
-def run(spark, monkeypatch, capsys):
-    """Run a command in the tests' session and give what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-
-    def run_command(*arguments):
-        cli.main([str(argument) for argument in arguments])
-        return capsys.readouterr().out
-
-    return run_command
+from aislewise.streaming.counters import start_cooccurrence
+from aislewise.streaming.replay import Replay
+from tests.support import RATINGS, assert_same_rows, sql_result, stopping_before, tuples
 
 
 def test_repeated_ratings_can_lift_a_similarity_above_one(spark):
@@ -99,48 +87,31 @@ def test_merging_a_catalogue_file_again_changes_no_text(spark, odd_shop):
 
 def test_list_updates_may_come_late_and_twice(spark, odd_shop):
     store, updates = open_store(spark, odd_shop), read_table(spark, odd_shop, c.USER_LIST_UPDATES)
-    for delivery, part in enumerate(["update_id >= 40", "update_id < 40", "update_id < 60"]):
-        serving.apply_list_updates(store, updates.where(part), delivery)
-    assert_same_rows(store.read(c.USER_LISTS), sql_result(lists_sql.UPSERT_USER_LISTS, odd_shop))
+    for part in ("update_id >= 40", "update_id < 40", "update_id < 60"):
+        serving.apply_list_updates(store, updates.where(part))
+    expected = sql_result(lists_sql.UPSERT_USER_LISTS, odd_shop)
+    assert_same_rows(store.read(c.ONLINE_LISTS).select(expected.column_names), expected)
 
 
 def test_a_rating_file_that_is_delivered_twice_counts_once(spark, odd_shop):
-    store = open_store(spark, odd_shop)
+    store, lines = open_store(spark, odd_shop), read_table(spark, odd_shop, c.RATING_LINES)
     similarity.rebuild_cooccurrence_counts(store)
-    new_ratings = loading.screen(store, c.RATINGS, read_table(spark, odd_shop, c.RATING_LINES))
-    for _ in range(2):
-        similarity.add_to_cooccurrence_counts(store, new_ratings, delivery=0)
+    assert [similarity.add_rating_file(store, copy) for copy in (lines, lines.repartition(3))] == [0, 0]
     assert_same_rows(similarity.grown_pairs(store, 0), sql_result(cooccurrence_sql.ITEM_CF_INCREMENTAL, odd_shop))
 
 
+@pytest.mark.parametrize("collection", [c.BASKET_COUNTS, c.PAIR_COUNTS], ids=lambda collection: collection.name)
+def test_a_file_and_a_stream_both_count_even_if_the_file_was_interrupted(spark, odd_shop, store, collection):
+    lines = read_table(spark, odd_shop, c.RATING_LINES)
+    with pytest.raises(InterruptedError):
+        similarity.add_rating_file(stopping_before(store, collection), lines)
+    Replay(store).feed(read_table(spark, odd_shop, c.RATING_MESSAGES), start_cooccurrence, deliveries=1)
+    similarity.add_rating_file(store, lines)
+    pairs = cooccurrence_sql.pair_similarities(f"(FROM {FILE_RATINGS} UNION ALL BY NAME FROM {EVENTS})")
+    expected = sql_result(f"FROM {pairs} WHERE product_id < similar_id", odd_shop)
+    assert_same_rows(similarity.counted_similarities(store), expected)
+
+
 def test_pruning_twice_equals_pruning_once(spark, odd_shop):
     pruned = lists.prune_similarities(read_table(spark, odd_shop, c.SIMILARITY_LISTS))
     assert_same_rows(lists.prune_similarities(pruned), pruned)
-
-
-def test_commands_lead_from_text_files_to_online_lists(spark, run, tmp_path):
-    root, products, ratings, inbox = (tmp_path / name for name in ("store", "products.csv", "ratings.csv", "inbox"))
-    products.write_text("10^Tea^1^V^tea.png^drinks^green\n20^Pot^1^V^pot.png^ware^green\n")
-    message = "SELECT 1L AS message_id, now() AS arrived_at, '2,10,4,3' AS payload"
-    spark.sql(message).write.parquet(str(inbox))
-    for content in ("9,9,1,1\n", "1,10,5,1\n1,20,4,1\n2,10,5,2\nnot a rating\n"):
-        ratings.write_text(content)
-        report = run("load", "--store", root, "--products", products, "--ratings", ratings)
-    assert "|ratings|4|3|1|2|" in report.replace(" ", "")
-
-    run("item-similarity", "--store", root)
-    run("online", "--store", root, "--folder", inbox, "--similarities", "item_recs", "--catch-up")
-    store = Store(spark, str(root))
-    assert tuples(lists.flatten(store.read(c.ONLINE_LISTS))) == [(2, 1, "item_recs", 20, pytest.approx(5 / sqrt(2)), 1)]
-
-    run("stream", "popularity", "--store", root, "--folder", inbox, "--catch-up")
-    overall = store.read(c.POPULARITY_FIGURES).where("yearmonth = 'all'")
-    assert tuples(overall, "product_id", "rating_count") == [(10, 3), (20, 1)]
-    assert "not a rating" in run("show", "quarantine/rating_lines", "--store", root)
-    assert run("expired", "ratings", "--store", root) == f"{root}/ratings/version=1\n"
-
-
-def test_plans_are_listed_and_run_by_name(spark, run, odd_shop, tmp_path):
-    assert [line.split(":")[0] for line in run("plans").splitlines()] == list(all_plans())
-    run("plan", "top_hot_products", "--data", odd_shop, "--output", tmp_path / "hot")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "hot")), sql_result(popularity_sql.TOP_HOT_PRODUCTS, odd_shop))

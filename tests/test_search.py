@@ -10,8 +10,10 @@ from aislewise.kernels.dense import dense_tile, similarity_join
 from aislewise.kernels.selection import Selection
 from aislewise.kernels.sparse import pack_by_key, sparse_tile
 from aislewise.operators.lists import flatten
+from aislewise.operators.search import dense
 from aislewise.operators.search.dense import dense_matches
 from aislewise.operators.search.sparse import sparse_matches
+from aislewise.operators.search.tiles import map_tiles
 from aislewise.sources.scratch import measured
 from tests.support import tuples
 
@@ -99,7 +101,7 @@ def test_similarity_join(seed, height, width, key_count):
     ("selection", "has_exclusions"),
     [(Selection(5), True), (Selection(5, skip_own_id=True), False), (Selection(above=4.0), True)],
 )
-def test_skipping_distant_cones_and_surplus_copies_loses_no_match(cramped, selection, has_exclusions):
+def test_sharding_and_leaving_out_surplus_copies_loses_no_match(cramped, selection, has_exclusions):
     random = np.random.default_rng(0)
     clusters = random.normal(size=(8, 4))
     queries, corpus = (
@@ -113,6 +115,17 @@ def test_skipping_distant_cones_and_surplus_copies_loses_no_match(cramped, selec
     assert tuples(found, "id", "pos", "product_id") == compared_one_by_one(queries, corpus, selection, pairs)
 
 
+def test_a_query_goes_once_to_each_shard_and_its_copies_are_not_stored(cramped, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(100, 4))
+    sized, placed, stored = measured(cramped.createDataFrame(as_vectors(vectors))), [], []
+    monkeypatch.setattr(dense, "map_tiles", lambda *given: placed.append(given[3]) or map_tiles(*given))
+    monkeypatch.setattr(type(sized.rows), "checkpoint", lambda rows: stored.append(rows.count()) or rows)
+    found = flatten(dense_matches(sized, sized, Selection(5)))
+    assert tuples(found, "id", "pos", "product_id") == compared_one_by_one(vectors, vectors, Selection(5))
+    assert tuples(placed[0].groupBy("id").count().select("count").distinct()) == [(4,)]
+    assert max(stored) <= len(vectors)
+
+
 def test_skipping_shards_for_widespread_keys_loses_no_match(cramped):
     random = np.random.default_rng(0)
     shares = np.array([1.0, 0.4, 0.3, *[0.012] * 150])

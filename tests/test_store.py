@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from aislewise.sources import collections as c
 from aislewise.sources.scratch import SHARED_FOLDER_SETTING, measured, scratch_path
+from aislewise.sources.store import Store
 from aislewise.sources.tables import open_store, read_lines, read_table, write_lines
-from tests.support import tuples
+from tests.support import rows_scanned, tuples, with_limits
 
 LOG = c.Collection("log", "id bigint, amount bigint")
 LATEST = c.Collection("latest", LOG.schema, c.Merge.REPLACE, key=("id",))
@@ -74,6 +75,38 @@ def test_folding_old_batches_changes_no_row(store, rows, collection, expected):
     assert not folders & {Path(path).name for path in store.expired(collection)}
 
 
+@pytest.mark.parametrize("merge", c.Merge)
+def test_fetching_equals_reading_and_filtering(spark, tmp_path, merge):
+    session = with_limits(spark, rowsPerBucket=10)
+    store, collection = Store(session, str(tmp_path)), c.Collection("keyed", LOG.schema, merge, ("id",), fetched_by="id")
+    store.write(collection, session.range(70).selectExpr("id", "-1L AS amount"))
+    for batch in (0, 1, 16):
+        store.append(collection, batch, session.range(batch, 90, 7).selectExpr("id", f"{batch}L AS amount"))
+    for condition in ("id % 5 = 1", "id = 1", "false"):
+        fetched = store.fetch(collection, session.range(-9, 99).where(condition))
+        assert tuples(fetched) == tuples(store.read(collection).where(condition))
+    assert len({Path(file).parent for file in store.fetch(collection, session.range(1, 2)).inputFiles()}) == 3
+
+
+def test_the_rows_read_for_a_batch_dont_grow_with_the_store(spark, tmp_path):
+    session = with_limits(spark, rowsPerBucket=25_600)
+    store, users, scanned = Store(session, str(tmp_path)), session.range(0, 36_000, 30).toDF("user_id"), []
+    for size in (200_000, 2_000_000):
+        store.write(c.RATINGS, session.range(size).selectExpr("id div 5 AS user_id", "id AS product_id"))
+        assert store.fetch(c.RATINGS, users).count() == 1_200 * 5
+        scanned.append(rows_scanned(store.fetch(c.RATINGS, users)))
+    # Each user's ratings lie in one row group of 100.
+    assert max(scanned) <= 1.1 * 1_200 * 100
+
+
+def test_a_large_mounted_table_is_adopted_once(cramped, odd_shop):
+    store = open_store(cramped, odd_shop)
+    for _ in range(2):
+        store.adopt(c.RATINGS)
+    assert all("version=1/base/buckets=" in file for file in store.read(c.RATINGS).inputFiles())
+    assert store.read(c.RATINGS).count() == read_table(cramped, odd_shop, c.RATINGS).count()
+
+
 def test_a_mounted_table_is_only_read(spark, odd_shop):
     stored = read_table(spark, odd_shop, c.RATINGS).count()
     store = open_store(spark, odd_shop)
