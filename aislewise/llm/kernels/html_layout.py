@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 from unicodedata import combining, east_asian_width
 
 from aislewise.llm.kernels.html_tree import CELLS, LISTS, PREFORMATTED, ROW_GROUPS, SPACED_BLOCKS, Element
@@ -19,6 +20,9 @@ _INDENTED = ("blockquote", "dd")
 _WIDEST_SPAN = 64
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
+# The Roman numerals from 0 to 9, and the letters that take the place of i, v and x in the thousands down to the ones.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = [str.maketrans("ivx", letters) for letters in ("mmm", "cdm", "xlc", "ivx")]
 
 
 def render(root: Element) -> str:
@@ -41,7 +45,7 @@ class _Page:
         self._breaks = 1
         self._needs_blank = False
         self._margins: list[str] = []
-        self._next_numbers: list[int | None] = []
+        self._lists: list[_Numbering | None] = []
 
     def flow(self, parent: Element) -> None:
         for index, child in enumerate(parent.children):
@@ -64,23 +68,19 @@ class _Page:
 
     def _block(self, element: Element) -> None:
         is_list = element.tag in LISTS
-        spacing = 2 if element.tag in SPACED_BLOCKS and not (is_list and self._next_numbers) else 1
+        spacing = 2 if element.tag in SPACED_BLOCKS and not (is_list and self._lists) else 1
         self._separate(spacing)
         self._margins.append(self._marker(element) if element.tag == "li" else "  " * (element.tag in _INDENTED))
         if is_list:
-            self._next_numbers.append(_integer(element, "start", 1) if element.tag == "ol" else None)
+            self._lists.append(_Numbering(element) if element.tag == "ol" else None)
         self.flow(element)
         if is_list:
-            self._next_numbers.pop()
+            self._lists.pop()
         self._margins.pop()
         self._separate(spacing)
 
     def _marker(self, item: Element) -> str:
-        if not self._next_numbers or self._next_numbers[-1] is None:
-            return "* "
-        number = _integer(item, "value", self._next_numbers[-1])
-        self._next_numbers[-1] = number + 1
-        return f"{number}. "
+        return f"{self._lists[-1].label(item)}. " if self._lists and self._lists[-1] else "* "
 
     def _table(self, table: Element) -> None:
         self._separate(2)
@@ -131,11 +131,35 @@ class _Page:
         self._breaks, self._needs_blank = 0, False
 
 
+class _Numbering:
+    """The labels of an ordered list's items, by its ``start``, ``reversed`` and ``type``."""
+
+    def __init__(self, ordered: Element):
+        self._kind = ordered.attributes.get("type", "1")
+        self._step = -1 if "reversed" in ordered.attributes else 1
+        items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+        self._next = _integer(ordered, "start", items if self._step < 0 else 1)
+
+    def label(self, item: Element) -> str:
+        number = _integer(item, "value", self._next)
+        self._next, label = number + self._step, str(number)
+        if self._kind in ("i", "I") and 0 < number < 4000:
+            digits = (_ROMAN_DIGITS[int(digit)] for digit in label.zfill(4))
+            label = "".join(map(str.translate, digits, _ROMAN_PLACES))
+        elif self._kind in ("a", "A") and number > 0:
+            label = ""
+            while number:
+                number, letter = divmod(number - 1, len(ascii_lowercase))
+                label = ascii_lowercase[letter] + label
+        return label.upper() if self._kind.isupper() else label
+
+
 @dataclass(frozen=True)
 class _Cell:
     first_column: int
     end_column: int
     lines: list[str]
+    is_right_aligned: bool
 
     @property
     def aligned_width(self) -> int:
@@ -154,7 +178,7 @@ def _placed(rows: list[list[Element]]) -> list[list[_Cell]]:
             end = column + min(max(_integer(element, "colspan", 1), 1), _WIDEST_SPAN)
             height = _integer(element, "rowspan", 1) or len(rows)
             free_from_row.update(dict.fromkeys(range(column, end), number + height))
-            cells.append(_Cell(column, end, _lines(element)))
+            cells.append(_Cell(column, end, _lines(element), element.is_right_aligned))
             column = end
         grid.append([cell for cell in cells if cell.lines])
     return grid
@@ -166,7 +190,7 @@ def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
     for cell in (cell for row in grid for cell in row):
         ending_at[cell.end_column].append(cell)
     lefts = [0]
-    for column in range(1, max(ending_at, default=0)):
+    for column in range(1, max(ending_at, default=0) + 1):
         rights = (lefts[cell.first_column] + cell.aligned_width for cell in ending_at[column])
         lefts.append(min(max([lefts[-1], *(right + COLUMN_GAP for right in rights)]), WIDEST_ALIGNED_ROW))
     for cells in grid:
@@ -174,9 +198,12 @@ def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
         while cells:
             parts, width = [], 0
             for cell in cells:
-                padding = max(lefts[cell.first_column] - width, COLUMN_GAP if parts else 0)
+                left, own_width = lefts[cell.first_column], _width(cell.lines[depth])
+                if cell.is_right_aligned:
+                    left = max(left, lefts[cell.end_column] - COLUMN_GAP - own_width)
+                padding = max(left - width, COLUMN_GAP if parts else 0)
                 parts += [" " * padding, cell.lines[depth]]
-                width += padding + _width(cell.lines[depth])
+                width += padding + own_width
             yield "".join(parts)
             depth += 1
             cells = [cell for cell in cells if depth < len(cell.lines)]

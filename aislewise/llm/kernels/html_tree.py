@@ -7,6 +7,8 @@ from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 
+from aislewise.llm.kernels.html_style import StyleSheet
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -56,7 +58,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 @dataclass(eq=False)
@@ -72,14 +73,14 @@ class Element:
     """False if its own text can't be seen. An element in it may be visible again."""
     is_block: bool = False
     keeps_spaces: bool = False
+    is_right_aligned: bool = False
 
     def add_text(self, text: str) -> None:
         if text and self.is_visible and not self._is_folded():
             self.children.append(text)
 
-    def add_element(self, tag: str, attributes: dict[str, str]) -> Element:
-        """A new last child, styled by its tag, its attributes and what it inherits."""
-        style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+    def add_element(self, tag: str, attributes: dict[str, str], style: dict[str, str]) -> Element:
+        """A new last child. What its ``style`` doesn't say follows from its tag, its attributes and its parent."""
         is_hidden = tag in NOT_DISPLAYED or "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         is_folded_away = self._is_folded() and tag != "summary"
         display = style.get("display", "block" if tag in _OWN_LINE else "inline")
@@ -92,6 +93,7 @@ class Element:
             is_visible=visibility not in ("hidden", "collapse"),
             is_block=not display.startswith(("inline", "contents")),
             keeps_spaces=spaces in ("pre", "pre-wrap", "break-spaces"),
+            is_right_aligned=style.get("text-align", attributes.get("align")) == "right",
         )
         if child.is_displayed:
             self.children.append(child)
@@ -119,6 +121,8 @@ def parse(html: str) -> Element:
         if tag in RAW_TEXT and builder.open[-1].tag == tag:
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(html, position).start()
             builder.open[-1].add_text(_decoded(html[position:end]) if tag == "textarea" else html[position:end])
+            if tag == "style":
+                builder.add_rules(html[position:end])
             position = end
     builder.open[-1].add_text(_decoded(html[position:]))
     return builder.open[0]
@@ -134,6 +138,12 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.open = [Element("body")]
+        self._sheet = StyleSheet()
+
+    def add_rules(self, css: str) -> None:
+        """Apply the content of the current ``style`` element to all later elements."""
+        if not self._find(("template",), ()):
+            self._sheet.add(css, self.open[-1].attributes.get("media", "").lower() not in ("", "all", "screen"))
 
     def start(self, tag: str, rest: str) -> None:
         if tag in _TABLE_PARTS and not self._enter_table(tag):
@@ -154,7 +164,7 @@ class _TreeBuilder:
         elif tag == "table" or tag in _TABLE_PARTS:
             self._close((tag,), _TABLE_SCOPE)
         elif tag == "br" or (tag == "p" and not self._find(("p",), _SCOPE)):
-            self.open[-1].add_element(tag, {})
+            self.open[-1].add_element(tag, {}, {})
         elif tag in BLOCKS or tag in NOT_DISPLAYED:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _ITEM_SCOPE if tag == "li" else _SCOPE)
         elif depth := self._find((tag,), _SCOPE):
@@ -179,7 +189,7 @@ class _TreeBuilder:
         """Open an element. Beyond the greatest depth it follows its parent, and is hidden if that is."""
         if len(self.open) >= MAX_DEPTH and not self.open.pop().is_displayed:
             attributes = {"hidden": ""}
-        self.open.append(self.open[-1].add_element(tag, attributes))
+        self.open.append(self.open[-1].add_element(tag, attributes, self._sheet.style_of(tag, attributes)))
 
     def _find(self, tags: Container[str], scope: Container[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none within the scope."""
