@@ -15,17 +15,18 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_DOUBLED_WORD = ~np.uint64(0)
 
 
 def count_grams(batches: Iterable[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
-    """The n-grams in each bucket over all of a task's texts (``raw``), and over those with ``is_trusted``."""
+    """The n-grams in each bucket over a task's texts with ``is_trusted`` (``trusted``), and over the ``others``."""
     counts = np.zeros((1 << bucket_bits, 2), np.int64)
     for batch in sliced(batches):
         words = Words.of(batch["text"])
         is_trusted = np.repeat(np.asarray(batch["is_trusted"]), words.counts)
         np.add.at(counts.ravel(), (2 * _gram_buckets(words, bucket_bits) + is_trusted).ravel(), 1)
     used = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch({"bucket": used, "raw": counts[used].sum(axis=1), "trusted": counts[used, 1]})
+    yield pa.record_batch({"bucket": used, "others": counts[used, 0], "trusted": counts[used, 1]})
 
 
 def measure(texts: pa.Array, log_ratios: np.ndarray) -> dict[str, np.ndarray]:
@@ -45,14 +46,16 @@ def measure(texts: pa.Array, log_ratios: np.ndarray) -> dict[str, np.ndarray]:
 def _gram_buckets(words: Words, bits: int) -> np.ndarray:
     """Three buckets per word: for itself, for its pair with the next word or the text's end, and for its last bytes.
 
-    There are few different endings, so they are well estimated even where the words themselves are rare.
+    There are few different endings, and all pairs of a word with itself count as one, so both are well estimated even
+    where the words themselves are rare.
     """
     own = words.hashes()
     following = np.roll(own, -1)
     following[words.bounds[1:][words.counts > 0] - 1] = 0
     data = np.frombuffer(words.data, np.uint8)
     ending = data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64) << 8 | data[words.ends - 1]
-    return (np.stack([own, mix(own * GOLDEN + following), mix(ending)]) >> (64 - bits)).view(np.int64)
+    pair = np.where(own == following, _DOUBLED_WORD, own * GOLDEN + following)
+    return (np.stack([own, mix(pair), mix(ending)]) >> (64 - bits)).view(np.int64)
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:

@@ -34,16 +34,16 @@ def fit_log_ratios(
     marks = trusted.select("doc_id").dropna().select(F.xxhash64(F.col("doc_id").cast("string")).alias("id_key"))
     key = {"id_key": F.xxhash64(F.col("doc_id").cast("string"))}
     marked = attach(docs.select("doc_id", "text"), marks.distinct().withColumn("mark", F.lit(True)), key)
-    partial = marked.select("row.text", F.isnotnull("mark").alias("is_trusted")).mapInArrow(
-        lambda batches: count_grams(batches, bucket_bits), "bucket bigint, raw bigint, trusted bigint"
-    )
-    totals = partial.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toArrow()
+    others, seen = _gram_counts(marked.select("row.text", F.isnotnull("mark").alias("is_trusted")), bucket_bits)
+    return _log_ratios(others + seen, seen, prior_count)
 
-    buckets, raw, seen = (totals[name].to_numpy() for name in ("bucket", "raw", "trusted"))
-    expected = raw * (seen.sum() / max(raw.sum(), 1))
-    log_ratios = np.zeros(1 << bucket_bits)
-    log_ratios[buckets] = np.log((seen + prior_count) / (expected + prior_count))
-    return log_ratios
+
+def fit_log_ratios_to_texts(
+    docs: DataFrame, trusted: DataFrame, bucket_bits: int = BUCKET_BITS, prior_count: float = PRIOR_COUNT
+) -> np.ndarray:
+    """``fit_log_ratios`` where ``trusted`` is a corpus of its own, with a column ``text``, such as an encyclopaedia."""
+    marked = docs.selectExpr("text", "false AS is_trusted").union(trusted.selectExpr("text", "true"))
+    return _log_ratios(*_gram_counts(marked, bucket_bits), prior_count)
 
 
 def judge(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -60,7 +60,7 @@ def judge(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LO
     - ``kept``: not ``base_failed``, and ``log_ratio`` is at least ``min_log_ratio``.
 
     Nothing is drawn at random, so equal texts get equal verdicts. Every row stays, repeated ones too. A null or empty
-    text has zeros and fails the base rules.
+    text has zeros and fails the base rules, a text of any length counts whole, and no documents give no rows.
     """
     shared = share(docs.sparkSession, log_ratios)
     measures = annotate(docs, _MEASURES, lambda texts: measure(texts, shared.value), "text")
@@ -74,3 +74,18 @@ def keep_good(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MI
     """The documents that ``judge`` keeps, with their own columns."""
     verdicts = judge(docs.select(F.struct("*").alias("row"), "text"), log_ratios, min_log_ratio)
     return verdicts.where("kept").select("row.*")
+
+
+def _gram_counts(marked: DataFrame, bucket_bits: int) -> np.ndarray:
+    """The counts per bucket of the texts without ``is_trusted`` (row 0) and with it (row 1)."""
+    schema = "bucket bigint, others bigint, trusted bigint"
+    partial = marked.mapInArrow(lambda batches: count_grams(batches, bucket_bits), schema)
+    buckets, *totals = partial.groupBy("bucket").sum("others", "trusted").toArrow().columns
+    counts = np.zeros((2, 1 << bucket_bits))
+    counts[:, buckets.to_numpy()] = [column.to_numpy() for column in totals]
+    return counts
+
+
+def _log_ratios(raw: np.ndarray, trusted: np.ndarray, prior_count: float) -> np.ndarray:
+    expected = raw * (trusted.sum() / max(raw.sum(), 1))
+    return np.log((trusted + prior_count) / (expected + prior_count))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewise.llm.kernels.quality import measure
-from aislewise.llm.quality_rules import PRIOR_COUNT, fit_log_ratios, judge, keep_good
+from aislewise.llm.quality_rules import PRIOR_COUNT, fit_log_ratios, fit_log_ratios_to_texts, judge, keep_good
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, junk, prose, very_long_text
 from tests.support import physical_plan, tuples
 
@@ -25,12 +25,14 @@ def counted(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
     repeated = {start + shift for start, window in enumerate(windows) if counts[window] > 1 for shift in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def grams(text):
     words = text.split()
-    return [*words, *zip(words, [*words[1:], None]), *((word[-2:],) for word in words)]
+    pairs = (() if word == following else (word, following) for word, following in zip(words, [*words[1:], None]))
+    return [*words, *pairs, *((word[-2:],) for word in words)]
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -59,6 +61,15 @@ def test_unlabelled_prose_stays_and_junk_goes(spark):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_separate_trusted_corpus_tells_prose_from_junk_and_from_stuttering(spark):
+    stuttering = [" ".join(word for word in prose(seed, 6).split() for _ in range(7)) for seed in range(20)]
+    docs = documents(spark, [*(prose(n, 80) for n in range(100)), *(junk(n, 80) for n in range(20)), *stuttering])
+    trusted = documents(spark, [None, *(prose(seed, 80) for seed in range(500, 600))])
+    verdicts = judge(docs, fit_log_ratios_to_texts(docs, trusted))
+    assert tuples(verdicts.where("kept"), "doc_id") == [(number,) for number in range(100)]
+    assert verdicts.where("base_failed").count() < 10
+
+
 def test_without_trusted_documents_the_base_rules_decide(spark):
     texts = [*ODD_TEXTS, prose(1, 19), prose(1, 20), prose(1, 20), very_long_text()]
     docs = spark.createDataFrame([(None, text) for text in texts], DOCUMENTS).selectExpr("*", "'x' AS n_words")
