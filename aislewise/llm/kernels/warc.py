@@ -6,7 +6,8 @@ import io
 import string
 import struct
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -98,21 +99,41 @@ def write_files(
 
 def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The response and revisit records of each ``path``, streamed in bounded batches."""
+
+    def frames() -> Iterator[BinaryIO]:
+        for row in _rows(batches):
+            with _opened(row["path"]) as file:
+                yield from _frames(file)
+
+    return _batched_records(frames())
+
+
+def read_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The record at each ``path``, ``offset`` and ``length``. A file's dictionary is read once per run of its rows."""
+
+    def frames() -> Iterator[BinaryIO]:
+        for path, places in groupby(_rows(batches), itemgetter("path")):
+            with _opened(path) as file:
+                decompressor = _decompressor(file)
+                for place in places:
+                    yield io.BytesIO(decompressor.decompress(file.read_at(place["length"], place["offset"])))
+
+    return _batched_records(frames())
+
+
+def _batched_records(frames: Iterable[BinaryIO]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for row in _rows(batches):
-        files, location = _located(row["path"])
-        with files.open_input_file(location) as file:
-            for record in chain.from_iterable(map(_decode_records, _frames(file))):
-                records.append(record)
-                size += len(record["payload"] or b"")
-                if len(records) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, RECORDS)
-                    records, size = [], 0
+    for record in chain.from_iterable(map(_decode_records, frames)):
+        records.append(record)
+        size += len(record["payload"] or b"")
+        if len(records) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(records, RECORDS)
+            records, size = [], 0
     yield pa.RecordBatch.from_pylist(records, RECORDS)
 
 
-def _frames(file: pa.NativeFile) -> Iterator[BinaryIO]:
-    """The content of each frame. A reader that streams across frames would pass over one that is cut short."""
+def _decompressor(file: pa.NativeFile) -> zstandard.ZstdDecompressor:
+    """A decompressor with the dictionary, if any, of a file that has just been opened. The first record comes next."""
     dictionary = b""
     if file.read(4) == _DICTIONARY_FRAME:
         dictionary = file.read(*struct.unpack("<I", file.read(4)))
@@ -120,7 +141,12 @@ def _frames(file: pa.NativeFile) -> Iterator[BinaryIO]:
         file.seek(0)
     if dictionary.startswith(_DATA_FRAME):
         dictionary = zstandard.decompress(dictionary)
-    decompressor, unread = zstandard.ZstdDecompressor(dict_data=_loaded(dictionary)), b""
+    return zstandard.ZstdDecompressor(dict_data=_loaded(dictionary))
+
+
+def _frames(file: pa.NativeFile) -> Iterator[BinaryIO]:
+    """The content of each frame. A reader that streams across frames would pass over one that is cut short."""
+    decompressor, unread = _decompressor(file), b""
     stream = io.BufferedReader(file, _BATCH_BYTES)
     while unread := unread or stream.read(_READ_BYTES):
         frame = decompressor.decompressobj()
@@ -180,6 +206,11 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
+def _opened(path: str) -> pa.NativeFile:
+    files, location = _located(path)
+    return files.open_input_file(location)
+
+
 def _located(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, which unlike a URI has no escapes, and the path within it."""
     if path.startswith(("/", "file:")):

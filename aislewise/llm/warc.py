@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislewise.limits import Limits
-from aislewise.llm.kernels.warc import INDEX, RECORDS, encode_record, read_files, train_dictionary, write_files
+from aislewise.llm.kernels.warc import (
+    INDEX,
+    RECORDS,
+    encode_record,
+    read_files,
+    read_places,
+    train_dictionary,
+    write_files,
+)
 from aislewise.operators.joins import lookup
-from aislewise.sources.scratch import materialize, measured
+from aislewise.sources.scratch import materialize, measured, scratch_table
 
 MIN_REVISIT_BYTES = 100
 DICTIONARY_BYTES = 110 << 10
@@ -76,6 +84,22 @@ def read_archives(index: DataFrame) -> DataFrame:
     return paths.rows.repartition(tasks).mapInArrow(read_files, from_arrow_schema(RECORDS))
 
 
+def fetch_records(index: DataFrame) -> DataFrame:
+    """Just the records that some rows of an index name, as ``read_archives`` gives them. No other frame is read."""
+    places = index.select("path", "offset", "length").dropna().hint("rebalance", "path")
+    return places.sortWithinPartitions("path", "offset").mapInArrow(read_places, from_arrow_schema(RECORDS))
+
+
+def restore_pages(index: DataFrame) -> DataFrame:
+    """The archived ``page_id``, ``url`` and ``html``. A revisit gets its response's html, or null if that is missing."""
+    records = scratch_table(read_archives(index))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    revisited = lookup(responses, revisits.select("payload_digest").distinct(), "payload_digest", salt_by="page_id")
+    payloads = revisited.groupBy("payload_digest").agg(F.any_value("payload").alias("payload"))
+    filled = lookup(revisits.drop("payload"), payloads, "payload_digest", "left", salt_by="page_id")
+    return responses.unionByName(filled).select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def _with_revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The captures with ``refers_to``. Only digests are aggregated, and only the repeated ones are looked up."""
     copies = captures.where(F.col("payload_bytes") >= min_bytes).groupBy("digest")

@@ -8,16 +8,17 @@ import pytest
 import zstandard
 from pyspark.errors import PySparkException
 
-from aislewise.llm.warc import read_archives, write_archives
+from aislewise.llm.warc import fetch_records, read_archives, write_archives
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, very_long_text
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 PAGES = "page_id bigint, url string, html string"
 
 
 @pytest.fixture(scope="module")
 def pages(spark):
-    rows = [(n, f"http://example.org/{n}", f"<html><body><p>{prose(n % 300, 60)}</p></body></html>") for n in range(400)]
+    html = [f"<html><body><p>{prose(number % 300, 60)}</p></body></html>" for number in range(400)]
+    rows = [(number, f"http://example.org/{number}", page) for number, page in enumerate(html)]
     return spark.createDataFrame(rows, PAGES).coalesce(2)
 
 
@@ -42,6 +43,12 @@ def test_each_record_is_a_frame_that_needs_only_its_files_dictionary(index, page
         assert (html[page_id].html in block) == ("WARC-Type: response" in header) == (page_id < 300)
 
 
+def test_single_records_are_fetched_by_their_place(index):
+    fetched = fetch_records(index.where("page_id % 7 = 0"))
+    assert_same_rows(fetched, read_archives(index).where("page_id % 7 = 0"))
+    assert fetch_records(index.limit(0)).isEmpty()
+
+
 def test_the_dictionary_shrinks_the_records(index, pages, tmp_path):
     plain = write_archives(pages, str(tmp_path), sample_records=0)
     assert index.groupBy().sum("length").first()[0] < 0.6 * plain.groupBy().sum("length").first()[0]
