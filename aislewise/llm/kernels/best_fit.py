@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_BATCH_ROWS = 1024
 
 
 class OpenWindows:
@@ -51,3 +57,12 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
         if room > length:
             open_windows.add(window, room - length)
     return windows, offsets
+
+
+def place_shard(pieces: pa.RecordBatch, capacity: int, shard: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """One shard's pieces with their ``sequence_id``, which no other shard uses, and ``offset``, in that order."""
+    tie_order = np.asarray(pc.sort_indices(pieces, [("doc_id", "ascending"), ("start", "ascending")]))
+    windows, offsets = best_fit_decreasing(np.asarray(pieces["length"])[tie_order], capacity)
+    for rows in np.split(np.lexsort([offsets, windows]), range(_BATCH_ROWS, len(pieces), _BATCH_ROWS)):
+        placed = pieces.take(tie_order[rows]).append_column("sequence_id", pa.array(windows[rows] * shards + shard))
+        yield placed.append_column("offset", pa.array(offsets[rows]))

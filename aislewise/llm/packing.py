@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.limits import Limits, parts_for
 from aislewise.llm.frames import share, unused_name
-from aislewise.llm.kernels.best_fit import best_fit_decreasing
+from aislewise.llm.kernels.best_fit import place_shard
 from aislewise.llm.kernels.tokens import ID_TYPE, cut_into_pieces
 from aislewise.sources.scratch import measured
 
@@ -21,6 +22,28 @@ END_ID = 0
 PIECES_PER_SHARD = 16_384
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# On the low side for a byte-level BPE. It only sizes the shards, which even at one byte per token no more than double.
+_BYTES_PER_TOKEN = 2
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    window: int = WINDOW,
+    end_id: int = END_ID,
+    with_ids: bool = True,
+) -> DataFrame:
+    """The pieces of ``cut_documents``, placed by ``place_pieces``, each with the checksum ``ids_crc32`` of its ids.
+
+    Shards are sized from the texts' lengths, so the ids are shuffled once and never stored in between. A caller who
+    wants only the layout can do without them.
+    """
+    pieces = cut_documents(docs, tokenizer_file, window, end_id)
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *["ids"] * with_ids]
+    documents, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    expected = documents + (text_bytes or 0) // (_BYTES_PER_TOKEN * window)
+    return place_pieces(pieces.select(*columns), window, piece_count=expected)
+
 
 def cut_documents(
     docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW, end_id: int = END_ID
@@ -31,7 +54,8 @@ def cut_documents(
     little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a ``tokenizers`` model that only the driver has to
     reach; by default, the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
 
-    A null or empty text is the end id alone, repeated rows are each cut, and other columns are ignored.
+    A null or empty text is the end id alone, repeated rows are each cut, other columns are ignored, and no documents
+    give no pieces.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -44,26 +68,30 @@ def cut_documents(
     )
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, window: int = WINDOW, pieces_per_shard: int = PIECES_PER_SHARD, piece_count: int | None = None
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, without gaps from 0. Other columns are carried along.
 
     Pieces are dealt by hash into shards of about ``pieces_per_shard``, so each has the corpus's mix of lengths and a
     long document is spread out. Within a shard, the longest piece goes first, into the sequence with the least room
     that holds it. Ties go by ``doc_id`` and ``start``, so the result doesn't depend on how the input is partitioned.
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive, and a sequence's pieces come out together and in order.
+
+    The pieces are stored and counted first, unless ``piece_count`` says about how many there are.
     """
-    sized = measured(pieces.drop("sequence_id", "offset"))
-    shards, shard = parts_for(sized.row_count, pieces_per_shard), unused_name(pieces, "shard")
+    pieces = pieces.drop("sequence_id", "offset")
+    if piece_count is None:
+        sized = measured(pieces)
+        pieces, piece_count = sized.rows, sized.row_count
+    shards, shard = parts_for(piece_count, pieces_per_shard), unused_name(pieces, "shard")
 
-    def place(table: pa.Table) -> pa.Table:
-        ordered = table.drop_columns(shard).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        windows, offsets = best_fit_decreasing(ordered["length"].to_numpy(), window)
-        sequences = pa.array(windows * shards + table[shard][0].as_py())
-        return ordered.append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
+    def place(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return place_shard(pa.concat_batches(list(batches)).drop_columns(shard), window, key[0].as_py(), shards)
 
-    dealt = sized.rows.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
+    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
     dealt = dealt.repartition(Limits.of(pieces.sparkSession).tasks_for(shards), shard)
-    schema = StructType([*sized.rows.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return dealt.groupBy(shard).applyInArrow(place, schema)
 
 

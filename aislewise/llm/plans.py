@@ -94,13 +94,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and give the place and checksum of every piece."""
-    return packing_layout(_texts(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies. Its ids are reduced to a checksum first, so they aren't shuffled."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(packing.cut_documents(docs).select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_documents(_texts(spark, data_dir), with_ids=False)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +110,20 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.find_classes(_texts(spark, data_dir))
 
 
+REPORTS = (
+    page_texts,
+    benchmark_leaks,
+    archived_pages,
+    boilerplate_free_texts,
+    quality_verdicts,
+    language_model_scores,
+    secret_spans,
+    packed_pieces,
+    quality_scores,
+    near_duplicate_classes,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(tables.documents(spark, data_dir).select("doc_id", "text"))
 

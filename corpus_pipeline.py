@@ -7,11 +7,14 @@ next one starts, so a lost executor costs no more than part of one stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.limits import spread
-from aislewise.llm import decontamination, line_dedup, near_dedup, plans, quality_rules, tables
+from aislewise.llm import decontamination, line_dedup, near_dedup, packing, quality_rules, tables
+from aislewise.session import build_session
 from aislewise.sources.scratch import scratch_table
 
 
@@ -39,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences; one row per piece."""
-    return plans.packing_layout(spread(docs))
+    """Tokenise the documents and place them in sequences; one row per piece, with its ids, sequence by sequence."""
+    return packing.pack_documents(spread(docs))
 
 
 STAGES = [
@@ -60,7 +63,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and store its pieces."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("aislewise corpus pipeline"), options.data).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars``, if they have it, in step with their edited text."""
     types = dict(docs.dtypes)
     return docs.withColumn("n_chars", F.length("text").cast(types["n_chars"])) if "n_chars" in types else docs
+
+
+if __name__ == "__main__":
+    main()
