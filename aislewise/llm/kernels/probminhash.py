@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from aislewise.llm.kernels.arrays import GOLDEN, SLICE_ROWS, cut_bytes, joined_bytes, mix, owners, slices
+from aislewise.llm.kernels.arrays import GOLDEN, SLICE_ROWS, cut_bytes, joined_bytes, mix, owners, sliced, slices
 from aislewise.llm.kernels.words import Words
 
 _TEXT_BITS = SLICE_ROWS.bit_length()
@@ -57,6 +57,15 @@ def shingles_of(texts: pa.Array, width: int) -> Iterator[Shingles]:
         yield from (Shingles(hashes[start:end], weights[start:end]) for start, end in pairwise(bounds))
 
 
+def shingle_shares(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each row's other columns, once for each different ``shingle`` of its ``text`` with that one's ``share``."""
+    for batch in sliced(batches):
+        hashes, weights, bounds = _weighted_shingles(batch["text"], width)
+        text = owners(bounds)
+        rows = batch.drop_columns("text").take(text).append_column("shingle", pa.array(hashes.view(np.int64)))
+        yield rows.append_column("share", pa.array(weights / np.bincount(text, weights)[text]))
+
+
 def probability_jaccard(first: Shingles, second: Shingles) -> float:
     """The sum over shared shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
 
@@ -89,18 +98,21 @@ def promising_members(
 ) -> np.ndarray:
     """The members (``node``) whose signature is close to that of a member of another class.
 
-    A pair is looked at only in the first band that it shares, and there only in one tile.
+    A pair is looked at only in the first band that it shares, not counting ``deferred_bands``, and in one tile there.
     """
     signatures = np.frombuffer(joined_bytes(members.field("signature"))[0], np.uint8).reshape(len(members), -1)
     nodes, roots, blocks = (members.field(name).to_numpy() for name in ("node", "root", "block"))
-    is_promising = np.zeros(len(members), bool)
+    is_promising, deferred = np.zeros(len(members), bool), members.field("deferred_bands")
     in_reach = (blocks == tile["column"]) | (tile["column"] == tile["row"] + 1)
     for member in np.flatnonzero(blocks == tile["row"]):
         others = np.flatnonzero(in_reach & (roots != roots[member]) & ~(is_promising & is_promising[member]))
         agrees = signatures[others] == signatures[member]
         close = np.flatnonzero(np.count_nonzero(agrees, axis=1) >= min_agreement * signatures.shape[1])
-        earlier_bands = agrees[close, : tile["band"] * band_size].reshape(len(close), tile["band"], band_size)
-        partners = others[close[~earlier_bands.all(axis=2).any(axis=1)]]
+        if not len(close):
+            continue
+        shares_band = agrees[close].reshape(len(close), -1, band_size).all(axis=2)
+        shares_band[:, deferred[member].as_py() or []] = False
+        partners = others[close[~shares_band[:, : tile["band"]].any(axis=1)]]
         is_promising[partners] = True
         is_promising[member] |= len(partners) > 0
     return nodes[is_promising]

@@ -1,93 +1,56 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Each different text is a *node*. Nodes whose signatures agree in a whole band share a *bucket*. Texts are verified in
-*trials*: groups of bounded size, from which only the links that merge classes come out. No step lists pairs.
-
-1. Every node goes to one trial, with the smallest node that it shares a bucket with. That is linear work, and it merges
-   nearly all of a large group of near copies.
-2. Buckets that still hold several classes are cut into tiles, which cover every pair that isn't within the bucket's
-   largest class. Signatures decide which members of a tile go to a second trial.
+Equal texts are first reduced to one node, so a group of exact copies costs no more than one document. ``near_links``
+then joins the nodes into classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from math import sqrt
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.frames import annotate, attach
-from aislewise.llm.kernels.arrays import groups
-from aislewise.llm.kernels.probminhash import joining_links, promising_members, sketch
+from aislewise.llm.kernels.probminhash import sketch
+from aislewise.llm.near_links import Setting, find_roots
 from aislewise.operators.joins import lookup
-from aislewise.operators.neighbourhoods import connected_stars
-from aislewise.sources.scratch import Sized, materialize, measured, scratch_table
-
-_SCREENING_ERRORS = 5
-
+from aislewise.sources.scratch import scratch_table
 
-@dataclass(frozen=True)
-class Setting:
-    """What counts as a near duplicate, and how the search for them is divided."""
+DEFAULT_SETTING = Setting()
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    """The least probability Jaccard similarity of two linked texts, with shingles weighted by their counts."""
-    bands: int = 32
-    band_size: int = 6
-    """With the defaults, a pair at the threshold shares a band with probability 0.99994."""
-    block_bytes: int = 2 << 20
-    """About the most text in a block of a trial or tile."""
-    block_members: int = 256
-    """About the most nodes in a block."""
 
-    @property
-    def signature_size(self) -> int:
-        return self.bands * self.band_size
-
-    @property
-    def min_agreement(self) -> float:
-        """Signatures that agree less are five standard errors below the threshold, and their texts aren't compared."""
-        return self.threshold - _SCREENING_ERRORS * sqrt(self.threshold * (1 - self.threshold) / self.signature_size)
-
-
-def find_classes(docs: DataFrame, setting: Setting = Setting()) -> DataFrame:
+def find_classes(docs: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` and ``class_size``.
 
     A class holds the rows whose texts are joined by a chain of links, and its id is its smallest ``doc_id``. Words are
     separated by ASCII white space, with A-Z folded; a text with fewer than a shingle's words is one shingle, so all
-    null, empty and blank texts form one class. Equal texts are recognised by a 64-bit hash.
+    null, empty and blank texts form one class. A text of any length counts whole, and equal texts are recognised by a
+    64-bit hash.
 
-    Repeated rows are copies, a row without an id takes its text's class, and other columns are ignored.
+    Repeated rows are copies, a row without an id takes its text's class, other columns are ignored, and no documents
+    give no rows.
     """
     classed = _with_classes(docs.select("doc_id", "text"), setting)
     class_id, size = F.coalesce("class_id", "row.doc_id"), F.coalesce("class_size", F.lit(1))
     return classed.select("row.doc_id", class_id.alias("class_id"), size.alias("class_size"))
 
 
-def drop_near_duplicates(docs: DataFrame, setting: Setting = Setting()) -> DataFrame:
-    """One document of each class of ``find_classes``, that with the smallest id, with all its columns."""
-    classed = _with_classes(docs, setting)
-    firsts = classed.where(F.col("root").isNotNull() & F.col("class_id").eqNullSafe(F.col("row.doc_id")))
-    return classed.where(F.isnull("root")).union(firsts.dropDuplicates(["root"])).select("row.*")
+def drop_near_duplicates(docs: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+    """One document of each class of ``find_classes``, with all its columns: that with the smallest id, or any such."""
+    is_alone = F.isnull("root")
+    firsts = _with_classes(docs, setting).where(is_alone | F.col("class_id").eqNullSafe(F.col("row.doc_id")))
+    # Ties take a second pass over the texts, and only repeated ids can tie.
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        firsts = firsts.where(is_alone).union(firsts.where(~is_alone).dropDuplicates(["root"]))
+    return firsts.select("row.*")
 
 
 def _with_classes(docs: DataFrame, setting: Setting) -> DataFrame:
     """Each document as ``row``, with its class's ``root``, ``class_id`` and ``class_size`` unless it is alone."""
     nodes = scratch_table(_nodes(docs, setting))
-    texts = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("node"), "text")
-    members = scratch_table(_shared_buckets(nodes, setting))
-
-    roots = _roots(_verify(_trials_by_anchor(members), texts, setting))
-    tiles = _tiles(_with_roots(members.drop("anchor"), roots))
-    links = measured(_verify(_with_roots(_screen(tiles, nodes, setting), roots), texts, setting))
-    if links.row_count:
-        roots = _roots(roots.rows.union(links.rows))
+    roots = find_roots(nodes, docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("node"), "text"), setting)
+    rooted = lookup(nodes.drop("signature", "load"), roots, "node", "left", is_even=True)
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
 
-    rooted = _with_roots(nodes.select("node", "text_key", "first_id", "copies"), roots)
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
     duplicates = lookup(rooted, classes.where("class_size > 1"), "root", salt_by="node")
     duplicates = duplicates.select("text_key", "root", "class_id", "class_size")
@@ -103,82 +66,3 @@ def _nodes(docs: DataFrame, setting: Setting) -> DataFrame:
     copies = signed.groupBy(F.xxhash64("text").alias("text_key"), load.alias("load"), "signature")
     nodes = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     return nodes.withColumn("node", F.xxhash64("first_id", "text_key"))
-
-
-def _shared_buckets(nodes: DataFrame, setting: Setting) -> DataFrame:
-    """The members of every bucket that has several, each with the bucket's smallest node as its ``anchor``."""
-    banded = nodes.select("node", "load", "signature", F.explode(F.lit(list(range(setting.bands)))).alias("band"))
-    values = F.substring("signature", F.col("band") * setting.band_size + 1, F.lit(setting.band_size))
-    members = banded.withColumn("bucket", F.xxhash64("band", values)).drop("signature")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    return lookup(members, buckets.where("size > 1").drop("size"), "bucket", salt_by="node")
-
-
-def _trials_by_anchor(members: DataFrame) -> DataFrame:
-    """Deal the nodes that have the same smallest anchor into trials, and put the anchor in each of those."""
-    followers = members.where("anchor != node").groupBy("node", "load").agg(F.min("anchor").alias("anchor"))
-    followers = materialize(followers)
-    sizes = followers.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("blocks"))
-    trial = F.xxhash64("anchor", F.pmod("node", "blocks")).alias("trial")
-    seats = lookup(followers, sizes, "anchor", salt_by="node").select(trial, F.explode(F.array("node", "anchor")))
-    return seats.toDF("trial", "node").distinct().withColumn("root", F.col("node"))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, once for each tile (``row``, ``column``) that their block is in.
-
-    The bucket's heaviest class takes the last blocks, which never meet each other.
-    """
-    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    heaviest = F.max(F.struct("load", "root"))
-    buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        heaviest.root.alias("main_root"),
-        F.ceil(heaviest.load).alias("main_blocks"),
-        F.ceil(F.sum("load") - heaviest.load).alias("other_blocks"),
-    )
-    mixed = lookup(members, buckets.where("classes > 1"), "bucket", salt_by="node")
-    block = "if(root = main_root, other_blocks + pmod(node, main_blocks), pmod(node, other_blocks))"
-    partners = "sequence(0, other_blocks - 1 + if(root = main_root, 0, main_blocks))"
-    met = mixed.selectExpr("bucket", "band", "node", "root", f"{block} AS block", f"explode({partners}) AS partner")
-    corner = {"row": F.least("block", "partner"), "column": F.greatest("block", "partner")}
-    return met.where("block != partner").withColumns(corner).drop("partner")
-
-
-def _screen(tiles: DataFrame, nodes: DataFrame, setting: Setting) -> DataFrame:
-    """A trial for each tile, of the members whose signatures promise a link to another class."""
-    band_size, min_agreement = setting.band_size, setting.min_agreement
-
-    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = [promising_members(tile, members, band_size, min_agreement) for tile, members in groups(batch)]
-            yield pa.record_batch({"trial": batch["trial"], "nodes": pa.array(chosen, pa.list_(pa.int64()))})
-
-    tile = ("bucket", "band", "row", "column")
-    signed = tiles.join(nodes.select("node", "signature").hint("merge"), "node")
-    gathered = signed.groupBy(*tile).agg(F.expr("collect_list(struct(node, root, block, signature)) AS members"))
-    trials = gathered.withColumn("trial", F.xxhash64(*tile)).mapInArrow(screen, "trial bigint, nodes array<bigint>")
-    return trials.select("trial", F.explode("nodes").alias("node"))
-
-
-def _verify(seats: DataFrame, texts: DataFrame, setting: Setting) -> DataFrame:
-    """The links between classes that exact similarities within each trial establish."""
-    width, threshold = setting.shingle_words, setting.threshold
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        link = pa.struct({"node": pa.int64(), "root": pa.int64()})
-        for batch in batches:
-            links = [found for _, members in groups(batch) for found in joining_links(members, width, threshold)]
-            yield pa.RecordBatch.from_struct_array(pa.array(links, link))
-
-    seated = lookup(texts, seats, "node", is_even=True)
-    trials = seated.groupBy("trial").agg(F.collect_set(F.struct("root", "text")).alias("members"))
-    return trials.mapInArrow(verify, "node bigint, root bigint")
-
-
-def _roots(links: DataFrame) -> Sized:
-    return measured(connected_stars(links).toDF("node", "root"))
-
-
-def _with_roots(rows: DataFrame, roots: Sized) -> DataFrame:
-    return lookup(rows, roots, "node", "left", is_even=True).withColumn("root", F.coalesce("root", "node"))
