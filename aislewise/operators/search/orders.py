@@ -37,7 +37,7 @@ _CAUTION = 1.25
 
 
 def matches_by_orders(postings: Sized, limit: int, recall: float = TARGET_RECALL) -> DataFrame | None:
-    """Each vector's best other vectors (``id``, ``product_id``, exact ``score``, ``pos``), with the measured ``recall``.
+    """Each vector's best other vectors (``id``, ``product_id``, exact ``score``, ``pos``), at a measured ``recall``.
 
     None if reaching that recall would compare as many pairs as an exact search.
     """

@@ -78,7 +78,8 @@ def test_folding_old_batches_changes_no_row(store, rows, collection, expected):
 @pytest.mark.parametrize("merge", c.Merge)
 def test_fetching_equals_reading_and_filtering(spark, tmp_path, merge):
     session = with_limits(spark, rowsPerBucket=10)
-    store, collection = Store(session, str(tmp_path)), c.Collection("keyed", LOG.schema, merge, ("id",), fetched_by="id")
+    store = Store(session, str(tmp_path))
+    collection = c.Collection("keyed", LOG.schema, merge, ("id",), fetched_by="id")
     store.write(collection, session.range(70).selectExpr("id", "-1L AS amount"))
     for batch in (0, 1, 16):
         store.append(collection, batch, session.range(batch, 90, 7).selectExpr("id", f"{batch}L AS amount"))
