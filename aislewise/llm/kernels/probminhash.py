@@ -12,10 +12,13 @@ import pyarrow as pa
 from aislewise.llm.kernels.arrays import GOLDEN, SLICE_ROWS, cut_bytes, joined_bytes, mix, owners, sliced, slices
 from aislewise.llm.kernels.words import Words
 
+CHECK_TYPE = np.dtype("<u2")
+
 _TEXT_BITS = SLICE_ROWS.bit_length()
 _HASH_BITS = 64 - _TEXT_BITS
-# An arrival is its time as a double, which orders like an integer, with a byte that names its shingle in the low end.
-_TIME_BITS = ~np.uint64(0xFF)
+# An arrival is its time as a double, which orders like an integer, with three low bytes that name its shingle.
+_NAME_BITS = np.uint64(0xFFFFFF)
+_TIME_BITS = ~_NAME_BITS
 _ARRIVALS_PER_STEP = 50_000
 _CELLS_PER_PRODUCT = 1 << 21
 _ROUNDING = 1e-9
@@ -28,13 +31,15 @@ class Shingles(NamedTuple):
     weights: np.ndarray
 
 
-def sketch(texts: pa.Array, width: int, size: int) -> dict[str, object]:
-    """Each text's ``signature`` of ``size`` bytes. Two agree in a byte about as often as their texts are similar.
+def sketch(texts: pa.Array, width: int, bands: int, band_size: int) -> dict[str, pa.Array]:
+    """Each text's ``signature``, a byte per place. Two agree in a place about as often as their texts are similar.
 
     Every shingle is a Poisson process with its weight as the rate and its hash as the seed. Each arrival falls on a
     random place of the signature, and the earliest wins it. A shingle stops once its clock has passed all the winners.
+
+    ``checks`` has two more bytes per band. Without them, bands that differ in one winner would be equal once in 256.
     """
-    seeds, weights, bounds = _weighted_shingles(texts, width)
+    (seeds, weights, bounds), size = _weighted_shingles(texts, width), bands * band_size
     text, pace, clock = owners(bounds), 1 / weights, np.zeros(len(seeds))
     winners, drawn = np.full((len(texts), size), ~np.uint64(0)), 0
     while len(seeds):
@@ -45,10 +50,16 @@ def sketch(texts: pa.Array, width: int, size: int) -> dict[str, object]:
         for step in range(1, steps):
             times[step] += times[step - 1]
         places = text * size + ((draws >> 8 & 0xFFFFFF) * size >> 24).view(np.int64)
-        np.minimum.at(winners.ravel(), places.ravel(), (times.view(np.uint64) & _TIME_BITS | draws & 0xFF).ravel())
+        arrivals = times.view(np.uint64) & _TIME_BITS | draws & _NAME_BITS
+        np.minimum.at(winners.ravel(), places.ravel(), arrivals.ravel())
         racing = np.flatnonzero(times[-1].view(np.uint64) & _TIME_BITS <= winners.max(axis=1)[text])
         seeds, text, pace, clock, drawn = seeds[racing], text[racing], pace[racing], times[-1, racing], drawn + steps
-    return {"signature": cut_bytes(winners.astype(np.uint8).ravel(), size * np.arange(len(texts) + 1))}
+    checks = (winners >> 8).reshape(len(texts), bands, band_size).sum(axis=2).astype(CHECK_TYPE)
+    rows = np.arange(len(texts) + 1)
+    return {
+        "signature": cut_bytes(winners.astype(np.uint8).ravel(), size * rows),
+        "checks": cut_bytes(checks.ravel(), bands * CHECK_TYPE.itemsize * rows),
+    }
 
 
 def shingles_of(texts: pa.Array, width: int) -> Iterator[Shingles]:
@@ -101,6 +112,7 @@ def promising_members(
     A pair is looked at only in the first band that it shares, not counting ``deferred_bands``, and in one tile there.
     """
     signatures = np.frombuffer(joined_bytes(members.field("signature"))[0], np.uint8).reshape(len(members), -1)
+    checks = np.frombuffer(joined_bytes(members.field("checks"))[0], CHECK_TYPE).reshape(len(members), -1)
     nodes, roots, blocks = (members.field(name).to_numpy() for name in ("node", "root", "block"))
     is_promising, deferred = np.zeros(len(members), bool), members.field("deferred_bands")
     in_reach = (blocks == tile["column"]) | (tile["column"] == tile["row"] + 1)
@@ -111,6 +123,7 @@ def promising_members(
         if not len(close):
             continue
         shares_band = agrees[close].reshape(len(close), -1, band_size).all(axis=2)
+        shares_band &= checks[others[close]] == checks[member]
         shares_band[:, deferred[member].as_py() or []] = False
         partners = others[close[~shares_band[:, : tile["band"]].any(axis=1)]]
         is_promising[partners] = True

@@ -48,7 +48,7 @@ def _with_classes(docs: DataFrame, setting: Setting) -> DataFrame:
     """Each document as ``row``, with its class's ``root``, ``class_id`` and ``class_size`` unless it is alone."""
     nodes = scratch_table(_nodes(docs, setting))
     roots = find_roots(nodes, docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("node"), "text"), setting)
-    rooted = lookup(nodes.drop("signature", "load"), roots, "node", "left", is_even=True)
+    rooted = lookup(nodes.select("node", "text_key", "first_id", "copies"), roots, "node", "left", is_even=True)
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
 
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
@@ -59,10 +59,9 @@ def _with_classes(docs: DataFrame, setting: Setting) -> DataFrame:
 
 def _nodes(docs: DataFrame, setting: Setting) -> DataFrame:
     """One row per different text. ``node`` names its first document, and ``load`` is the share of a block it takes."""
-    width, size = setting.shingle_words, setting.signature_size
-    texts = docs.select("doc_id", "text")
-    signed = annotate(texts, "signature binary", lambda column: sketch(column, width, size), "text")
+    texts, shape = docs.select("doc_id", "text"), (setting.shingle_words, setting.bands, setting.band_size)
+    signed = annotate(texts, "signature binary, checks binary", lambda column: sketch(column, *shape), "text")
     load = F.least(F.greatest(F.octet_length("text") / setting.block_bytes, F.lit(1 / setting.block_members)), F.lit(1))
-    copies = signed.groupBy(F.xxhash64("text").alias("text_key"), load.alias("load"), "signature")
+    copies = signed.groupBy(F.xxhash64("text").alias("text_key"), load.alias("load"), "signature", "checks")
     nodes = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     return nodes.withColumn("node", F.xxhash64("first_id", "text_key"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.kernels.arrays import groups
-from aislewise.llm.kernels.probminhash import joining_links, promising_members, shingle_shares
+from aislewise.llm.kernels.probminhash import CHECK_TYPE, joining_links, promising_members, shingle_shares
 from aislewise.operators.joins import lookup
 from aislewise.operators.neighbourhoods import connected_stars
 from aislewise.sources.scratch import Sized, materialize, measured, scratch_table
@@ -67,8 +67,8 @@ class Setting:
 def find_roots(nodes: DataFrame, texts: DataFrame, setting: Setting) -> Sized:
     """Each linked ``node`` with its ``root``, the smallest node of its class, which itself has no row.
 
-    ``nodes`` have a ``signature`` and a ``load``, the share of a block that they take. ``texts`` gives each its
-    ``text``, and is read once: only the texts that share a bucket are stored for the trials.
+    ``nodes`` have a ``signature``, its ``checks`` and a ``load``, the share of a block that they take. ``texts`` gives
+    each its ``text``, and is read once: only the texts that share a bucket are stored for the trials.
     """
     members = scratch_table(_shared_buckets(nodes, setting))
     texts = _texts_of(members, texts)
@@ -91,9 +91,10 @@ def find_roots(nodes: DataFrame, texts: DataFrame, setting: Setting) -> Sized:
 
 def _shared_buckets(nodes: DataFrame, setting: Setting) -> DataFrame:
     """The members of every bucket that has several, each with the bucket's smallest node as its ``anchor``."""
-    banded = nodes.select("node", "load", "signature", F.explode(F.lit(list(range(setting.bands)))).alias("band"))
-    values = F.substring("signature", F.col("band") * setting.band_size + 1, F.lit(setting.band_size))
-    members = banded.withColumn("bucket", F.xxhash64("band", values)).drop("signature")
+    banded = nodes.withColumn("band", F.explode(F.lit(list(range(setting.bands)))))
+    widths = {"signature": setting.band_size, "checks": CHECK_TYPE.itemsize}
+    values = (F.substring(name, F.col("band") * width + 1, F.lit(width)) for name, width in widths.items())
+    members = banded.withColumn("bucket", F.xxhash64("band", *values)).select(*_MEMBER)
     buckets = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     return lookup(members, buckets.where("size > 1").drop("size"), "bucket", salt_by="node")
 
@@ -147,8 +148,9 @@ def _trials_by_tile(mixed: DataFrame, nodes: DataFrame, setting: Setting) -> Dat
             chosen = [promising_members(tile, members, band_size, min_agreement) for tile, members in groups(batch)]
             yield pa.record_batch({"trial": batch["trial"], "nodes": pa.array(chosen, pa.list_(pa.int64()))})
 
-    tile, member = ("bucket", "band", "row", "column"), F.struct("node", "root", "block", "signature", "deferred_bands")
-    signed = mixed.join(nodes.select("node", "signature").hint("merge"), "node")
+    tile = ("bucket", "band", "row", "column")
+    member = F.struct("node", "root", "block", "signature", "checks", "deferred_bands")
+    signed = mixed.join(nodes.select("node", "signature", "checks").hint("merge"), "node")
     gathered = _tiles(signed).groupBy(*tile).agg(F.collect_list(member).alias("members"))
     trials = gathered.withColumn("trial", F.xxhash64(*tile)).mapInArrow(screen, "trial bigint, nodes array<bigint>")
     return trials.select("trial", F.explode("nodes").alias("node"))
