@@ -91,7 +91,7 @@ def fetch_records(index: DataFrame) -> DataFrame:
 
 
 def restore_pages(index: DataFrame) -> DataFrame:
-    """The archived ``page_id``, ``url`` and ``html``. A revisit gets its response's html, or null if that is missing."""
+    """The archived ``page_id``, ``url`` and ``html``. A revisit gets its response's html; null if that is missing."""
     records = scratch_table(read_archives(index))
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     revisited = lookup(responses, revisits.select("payload_digest").distinct(), "payload_digest", salt_by="page_id")

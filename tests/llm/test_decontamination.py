@@ -31,8 +31,9 @@ def runs(sequence, width):
 @given(st.lists(TOKENS, max_size=4), TOKENS)
 def test_the_automaton_tracks_the_longest_match(sequences, stream):
     known = {run for sequence in sequences for width in range(26) for run in runs(sequence, width)} | {()}
-    longest = [max(n for n in range(end + 1) if tuple(stream[end - n : end]) in known) for end in range(len(stream) + 1)]
-    assert [length for _, length in SuffixAutomaton(sequences).matches(stream)] == longest[1:]
+    ends = range(1, len(stream) + 1)
+    longest = [max(n for n in range(end + 1) if tuple(stream[end - n : end]) in known) for end in ends]
+    assert [length for _, length in SuffixAutomaton(sequences).matches(stream)] == longest
 
 
 @REPEATABLE
@@ -50,7 +51,7 @@ def test_leaks_are_the_occurrences_of_windows(items, texts, length_limit, covera
                     leaked.add(str(item_id))
         assert (found["n_words"][number], found["n_hit"][number]) == (len(words), len(hit))
         assert found["item_ids"][number] == sorted(leaked)
-        covered = [word for span in found["spans"][number] for word in words_of(texts[number][span["start"] : span["end"]])]
+        covered = words_of(" ".join(texts[number][span["start"] : span["end"]] for span in found["spans"][number]))
         assert covered == [words[place] for place in sorted(hit)]
         assert not hit or words_of(found["clean_text"][number]) == [w for i, w in enumerate(words) if i not in hit]
 

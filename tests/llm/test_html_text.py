@@ -12,7 +12,7 @@ from aislewise.llm.kernels.html_tree import parse
 from tests.support import tuples
 
 RENDERINGS = {
-    "<h1>Tea</h1><p>Red\n  and <b>bl</b>ack<p>Oolong<div>Pots</div>Cups": "Tea\n\nRed and black\n\nOolong\n\nPots\nCups",
+    "<h1>Tea</h1><p>Red\n  and <b>bl</b>ack<p>White<div>Pots</div>Cups": "Tea\n\nRed and black\n\nWhite\n\nPots\nCups",
     "<div><div>a</div></div><div> b <br> c<br><br>d</div>": "a\nb\nc\n\nd",
     "<head><title>no</title><style>p{}</style><body>yes<script>'</p><!--'</script><!-- no <p> -->!": "yes!",
     "a<span hidden>no<b>no</b></span><i style='color:red; DISPLAY: none'>no</i>b": "ab",

@@ -21,8 +21,10 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sql_
 from tests.support import assert_same_rows, tuples
 
 REPEATABLE = settings(max_examples=400, deadline=None, derandomize=True, database=None)
-PIECES = [*" \n\t'.,|1aé茶😀\u00a0\u2028\u3000\x85\x1c\x00", "  ", "s", "re", "'ll", "The", "<|endoftext", "|>", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.text(max_size=9) | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=8)
+PIECES = [*" \n\t'.,|1aé茶😀\u00a0\u2028\u3000\x85\x1c\x00", "  ", "s", "re", "'ll", "The"]
+PIECES += ["<|endoftext", "|>", "<|endoftext|>"]
+TEXT = st.none() | st.text(max_size=9) | st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(TEXT, max_size=8)
 
 
 def definition(name=TOKENIZER_FILE):
@@ -96,4 +98,5 @@ def test_ties_are_placed_alike_in_any_partitioning(spark):
 def test_repeated_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None)], DOCUMENTS).selectExpr("*", "'x' AS length")
     placed = place_pieces(cut_documents(docs).selectExpr("*", "'x' AS shard", "-1 AS offset"))
-    assert tuples(placed, "offset", "doc_id", "length", "shard") == [(0, None, 3, "x"), (3, None, 3, "x"), (6, 1, 1, "x")]
+    expected = [(0, None, 3, "x"), (3, None, 3, "x"), (6, 1, 1, "x")]
+    assert tuples(placed, "offset", "doc_id", "length", "shard") == expected

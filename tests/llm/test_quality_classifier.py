@@ -43,7 +43,8 @@ def test_word_vectors_dont_depend_on_partitioning(docs, vectors):
 def test_pooling_covers_every_word(vectors):
     words = (prose(1, 9_000) + " " + junk(1, 1_000)).split()
     own = pool(pa.array(words), vectors)[:, :16]
-    np.testing.assert_allclose(pool(pa.array([" ".join(words)]), vectors)[0, :32], [*own.mean(0), *own.std(0)], atol=1e-4)
+    pooled = pool(pa.array([" ".join(words)]), vectors)
+    np.testing.assert_allclose(pooled[0, :32], [*own.mean(0), *own.std(0)], atol=1e-4)
 
 
 def test_the_network_learns_what_no_line_separates_and_a_temperature_mends_its_confidence():

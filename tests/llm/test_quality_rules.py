@@ -62,7 +62,7 @@ def test_unlabelled_prose_stays_and_junk_goes(spark):
 
 
 def test_a_separate_trusted_corpus_tells_prose_from_junk_and_from_stuttering(spark):
-    stuttering = [" ".join(word for word in prose(seed, 6).split() for _ in range(7)) for seed in range(20)]
+    stuttering = [" ".join(word for word in prose(seed, 6).split() for _ in range(7)) for seed in range(40)]
     docs = documents(spark, [*(prose(n, 80) for n in range(100)), *(junk(n, 80) for n in range(20)), *stuttering])
     trusted = documents(spark, [None, *(prose(seed, 80) for seed in range(500, 600))])
     verdicts = judge(docs, fit_log_ratios_to_texts(docs, trusted))
