@@ -7,6 +7,7 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.reuse import computed_once
 from aislewise.llm.frames import attach, document_keys, keyed, unused_name
 from aislewise.operators.joins import lookup
 from aislewise.sources.scratch import materialize, scratch_table
@@ -30,7 +31,8 @@ def remove_boilerplate(
     any columns of those names.
 
     Every row stays, even if no text is left. A null text stays null and has no lines. A null site adds to no line's
-    spread, but its documents are cleaned too. Repeated rows count as one site and are cleaned alike.
+    spread, but its documents are cleaned too. Repeated rows count as one site and are cleaned alike. The work for a
+    text is in proportion to its length, and no documents give no rows.
     """
     lines = scratch_table(_hashed_lines(docs, site))
     removed = lookup(lines, widespread_lines(lines, min_sites, sketch_bits), "line", "left_semi", salt_by="id_key")
@@ -42,7 +44,7 @@ def remove_boilerplate(
     remainder = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
     text = F.when(F.isnull("cut"), F.col("row.text")).otherwise(remainder)
     counts = [F.coalesce(F.array_size(name), F.lit(0)).cast("bigint").alias(name) for name in ("lines", "cut")]
-    cleaned = split.select("row.*", F.struct(text.alias("text"), *counts).alias(result))
+    cleaned = split.select("row.*", computed_once(F.struct(text.alias("text"), *counts)).alias(result))
     fields = {"text": "text", "n_lines": "lines", "n_removed": "cut"}
     return cleaned.withColumns({name: F.col(result)[field] for name, field in fields.items()}).drop(result)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from aislewise.llm.line_dedup import remove_boilerplate, widespread_lines
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SITED = "doc_id bigint, source string, text string"
 
@@ -45,4 +45,7 @@ def test_only_lines_of_enough_different_sites_go(spark):
 def test_a_very_long_text_is_cleaned_to_its_end(spark):
     own = [f"line {number}" for number in range(100_000)]
     docs = spark.createDataFrame([(1, "a", "\nmenu\n".join(own)), (2, "b", "menu")], SITED)
-    assert tuples(remove_boilerplate(docs, min_sites=2), "text", "n_removed") == [("", 1), ("\n".join(own), 99_999)]
+    cleaned = remove_boilerplate(docs, min_sites=2)
+    assert tuples(cleaned, "text", "n_removed") == [("", 1), ("\n".join(own), 99_999)]
+    # A filter that Spark moved into the cleaning would split the text again for every line.
+    assert physical_plan(cleaned.where("text != ''"), "formatted").count("split(") == 1
