@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +18,9 @@ from aislewise.llm.kernels.arrays import slices
 from aislewise.operators.joins import lookup
 from aislewise.sources.scratch import Sized, measured
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 class _PickledByValue:
     def __init__(self, value: object):
@@ -58,11 +61,18 @@ def annotate(
             parts.append(pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in struct], type=struct))
         return pa.concat_arrays(parts)
 
+    _limit_batches(rows.sparkSession)
     result = unused_name(rows, "annotation")
     annotated = rows.select("*", computed_once(F.arrow_udf(run, fields)(*inputs)).alias(result))
     return annotated.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def map_texts(texts: DataFrame, kernel: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The batches that ``kernel`` makes of each task's stream of small batches."""
+    _limit_batches(texts.sparkSession)
+    return texts.mapInArrow(kernel, schema)
+
+
 def attach(
     rows: DataFrame, table: DataFrame | Sized, keys: Mapping[str, Column], salt: Column | None = None
 ) -> DataFrame:
@@ -85,3 +95,9 @@ def document_keys() -> dict[str, Column]:
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``document_keys`` of each row, with the given columns."""
     return docs.select(*(key.alias(name) for name, key in document_keys().items()), *columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python little text at a time: a batch has several copies off heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aislewise.limits import Limits, parts_for
-from aislewise.llm.frames import annotate, share
+from aislewise.llm.frames import annotate, map_texts, share
 from aislewise.llm.kernels.context_tree import MAX_DEPTH, SUBTREE_DEPTH, crown, log10_probabilities, summarise_subtrees
 from aislewise.llm.kernels.lm_features import CommonFeatures, count_features
 from aislewise.sources.scratch import scratch_table
@@ -75,9 +75,8 @@ def score_documents(
 
 def _count(texts: DataFrame, depth: int) -> DataFrame:
     """Every feature of any text, with its count in training and the ``level`` of its frequency in all texts."""
-    partial = texts.select("text", "is_training").mapInArrow(
-        lambda batches: count_features(batches, depth), "key bigint, seen bigint, trained bigint"
-    )
+    schema = "key bigint, seen bigint, trained bigint"
+    partial = map_texts(texts.select("text", "is_training"), lambda batches: count_features(batches, depth), schema)
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("seen")))
     return partial.groupBy("key").agg(F.sum("trained").alias("trained"), level.alias("level"))
 

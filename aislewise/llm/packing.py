@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.limits import Limits, parts_for
-from aislewise.llm.frames import share, unused_name
+from aislewise.llm.frames import map_texts, share, unused_name
 from aislewise.llm.kernels.best_fit import place_shard
 from aislewise.llm.kernels.tokens import ID_TYPE, cut_into_pieces
 from aislewise.sources.scratch import measured
@@ -62,7 +62,8 @@ def cut_documents(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = share(docs.sparkSession, path.read_text(encoding="utf-8"))
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(
+    return map_texts(
+        texts,
         lambda batches: cut_into_pieces(batches, definition.value, window, end_id),
         f"doc_id {texts.dtypes[0][1]}, start bigint, length bigint, doc_tokens bigint, ids binary",
     )

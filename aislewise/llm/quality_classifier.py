@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise.defaults import SEED
 from aislewise.kernels.arrays import flat_values
-from aislewise.llm.frames import annotate, share
+from aislewise.llm.frames import annotate, map_texts, share
 from aislewise.llm.kernels.network import Network, train
 from aislewise.llm.kernels.random_indexing import accumulate, normalised, pool, pooled_width
 from aislewise.operators.joins import lookup
@@ -55,9 +55,8 @@ def fit_word_vectors(
     Words keep their case and punctuation, and are hashed to ``2 ** row_bits`` rows. Each task sums its own table, and
     Spark adds those up in integers, so the result doesn't depend on the partitioning.
     """
-    partial = docs.select("text").mapInArrow(
-        lambda batches: accumulate(batches, row_bits, dimensions, reach), "row bigint, vector array<bigint>"
-    )
+    schema = "row bigint, vector array<bigint>"
+    partial = map_texts(docs.select("text"), lambda batches: accumulate(batches, row_bits, dimensions, reach), schema)
     total = F.array(*(F.sum(F.col("vector")[index]) for index in range(dimensions)))
     totals = partial.groupBy("row").agg(total.alias("vector")).toArrow()
     sums = np.zeros((1 << row_bits, dimensions))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.frames import annotate, attach, share
+from aislewise.llm.frames import annotate, attach, map_texts, share
 from aislewise.llm.kernels.quality import count_grams, measure
 
 BUCKET_BITS = 18
@@ -79,7 +79,7 @@ def keep_good(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MI
 def _gram_counts(marked: DataFrame, bucket_bits: int) -> np.ndarray:
     """The counts per bucket of the texts without ``is_trusted`` (row 0) and with it (row 1)."""
     schema = "bucket bigint, others bigint, trusted bigint"
-    partial = marked.mapInArrow(lambda batches: count_grams(batches, bucket_bits), schema)
+    partial = map_texts(marked, lambda batches: count_grams(batches, bucket_bits), schema)
     buckets, *totals = partial.groupBy("bucket").sum("others", "trusted").toArrow().columns
     counts = np.zeros((2, 1 << bucket_bits))
     counts[:, buckets.to_numpy()] = [column.to_numpy() for column in totals]
