@@ -45,8 +45,9 @@ def find_leaks(
     The items are measured and dealt into shards of about ``shard_bytes``, and only one shard's automaton is broadcast
     at a time. Each shard takes one scan of the documents; with a single shard nothing is shuffled.
 
-    Every row stays, repeated ones too. A null text has no words and stays null. An item without words matches nothing,
-    and one without an id is removed from texts but not listed.
+    Every row stays, repeated ones too, and is scanned whole; no documents give no rows. A null text has no words and
+    stays null. Without items nothing is leaked. An item without words matches nothing, and one without an id is removed
+    from texts but not listed.
     """
     if length_limit < 1 or not 0 < coverage_limit <= 1:
         raise ValueError("length_limit must be positive, and coverage_limit above 0 and at most 1")

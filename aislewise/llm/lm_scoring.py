@@ -43,7 +43,7 @@ def score_documents(
     the most frequent are broadcast. The others, none of which can be hot, are joined.
 
     A null text is empty, a null ``is_training`` is false, repeated rows count each time, and other columns are ignored.
-    Without training text, every byte costs 8 bits.
+    A text of any length counts whole. Without training text every byte costs 8 bits, and no documents give no rows.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")

@@ -36,7 +36,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, in place of any such columns. No shuffle.
 
-        Only ``text`` is read, and all of it. Every row stays, and a null text is scored like an empty one.
+        Only ``text`` is read, and all of it, so equal texts get equal scores. Every row stays, no documents give no
+        rows, and a null text is scored like an empty one. A score of exactly one half predicts 1.
         """
         shared = share(docs.sparkSession, (self.word_vectors, self.network))
 

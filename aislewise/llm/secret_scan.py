@@ -40,7 +40,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     of the dismissed tokens, at most the share ``false_discovery_rate`` is expected to be random after all.
 
     The texts are read once, and no secret's value is stored or shuffled. A null or empty text has no spans, repeated
-    rows get equal spans, and other columns are ignored.
+    rows get equal spans, a text of any length is scanned whole, other columns are ignored, and no documents give
+    no rows.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.concat(*(_known_spans(text, kind) for kind in KNOWN_KINDS), _tested_spans(text))

@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the data
 folder. All but the last return the columns that they were given. A stage's result is written as Parquet before the
 next one starts, so a lost executor costs no more than part of one stage.
+
+Every stage reads texts whole, however long they are, and gives no rows for no documents. Columns that it doesn't need
+may have any name and hold nulls. A null ``doc_id`` is carried like any other.
 """
 
 from __future__ import annotations
@@ -19,30 +22,45 @@ from aislewise.sources.scratch import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or unlike those that were labelled good."""
+    """Drop documents that are too short, repetitive, or unlike those that were labelled good.
+
+    A null or empty text is too short. Repeated rows all stay or all go.
+    """
     docs = spread(docs)
     return quality_rules.keep_good(docs, quality_rules.fit_log_ratios(docs, tables.trusted(spark, sf_dir)))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that had nothing else."""
+    """Remove the lines that many sources share, and drop the documents that had nothing else.
+
+    A null or empty text stays as it is, a null source counts as none, and repeated rows are cleaned alike.
+    """
     cleaned = line_dedup.remove_boilerplate(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _recounted(kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies, that with the smallest id.
+
+    Repeated rows are copies, and so are all null, empty and blank texts.
+    """
     return near_dedup.drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items, and drop the documents that mostly consist of them."""
+    """Cut out the passages of benchmark items, and drop the documents that mostly consist of them.
+
+    A null or empty text stays as it is, and repeated rows are cut alike.
+    """
     return _recounted(decontamination.remove_leaks(spread(docs), tables.benchmark(spark, sf_dir)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences; one row per piece, with its ids, sequence by sequence."""
+    """Tokenise the documents and place them in sequences; one row per piece, with its ids, sequence by sequence.
+
+    A null or empty text is the end id alone, repeated rows are each packed, and equal lengths go by ``doc_id``.
+    """
     return packing.pack_documents(spread(docs))
 
 
