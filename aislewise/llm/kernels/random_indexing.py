@@ -45,7 +45,8 @@ def normalised(sums: np.ndarray) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """For each text, the mean and the standard deviation of all its words' vectors; zeros if it has no words.
 
-    Two more numbers tell how varied the vectors are: the length of their mean, and the share of the commonest.
+    Five more numbers tell how varied the vectors are: the length of their mean, the mean cosine of neighbours, the
+    share of the commonest, the share of different ones, and the logarithm of their number.
     """
     words = Words.of(texts)
     rows = _rows(words.hashes(), len(vectors).bit_length() - 1)
@@ -53,19 +54,23 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     pairs, repeats = np.unique_counts(owners(words.bounds) * len(vectors) + rows)
     commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, pairs // len(vectors), repeats)
+    different, cosines = np.bincount(pairs // len(vectors), minlength=len(texts)), np.zeros(len(texts))
     for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
         for first in range(start, end, _WORDS_PER_STEP):
-            own = vectors.take(rows[first : min(first + _WORDS_PER_STEP, end)], axis=0)
+            with_next = vectors.take(rows[first : min(first + _WORDS_PER_STEP + 1, end)], axis=0)
+            own = with_next[:_WORDS_PER_STEP]
+            cosines[text] += np.einsum("wd,wd->", with_next[1:], with_next[:-1])
             moments[0, text] += np.einsum("wd->d", own)
             moments[1, text] += np.einsum("wd,wd->d", own, own)
     counts = np.maximum(words.counts, 1)
     means, squares = moments / counts[:, None]
     deviations = np.sqrt(np.maximum(squares - means**2, 0))
-    return np.column_stack([means, deviations, np.linalg.norm(means, axis=1), commonest / counts])
+    shares = np.stack([cosines, commonest, different]) / counts
+    return np.column_stack([means, deviations, np.linalg.norm(means, axis=1), *shares, np.log(counts)])
 
 
 def pooled_width(vectors: np.ndarray) -> int:
-    return 2 * vectors.shape[1] + 2
+    return 2 * vectors.shape[1] + 5
 
 
 def _rows(hashes: np.ndarray, row_bits: int) -> np.ndarray:

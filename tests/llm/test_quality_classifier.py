@@ -65,6 +65,13 @@ def test_a_bounded_sample_classifies_held_out_documents(docs, model):
     assert tuples(scored, "doc_id", "predicted") == [(n, int(n % 3 > 0)) for n in range(200, 300)]
 
 
+def test_texts_that_differ_only_in_word_order_are_told_apart(spark, vectors):
+    bags = [prose(number // 2, 12).split() * 5 for number in range(400)]
+    docs = documents(spark, [" ".join(bag if number % 2 else sorted(bag)) for number, bag in enumerate(bags)])
+    model = fit(docs, docs.where("doc_id < 300").selectExpr("doc_id", "doc_id % 2 AS label"), vectors)
+    assert model.score(docs.where("doc_id >= 300")).where("predicted = doc_id % 2").count() >= 97
+
+
 def test_odd_rows_get_a_probability_from_their_text_alone(spark, model):
     texts = [*ODD_TEXTS, very_long_text(), ODD_TEXTS[3]]
     rows = by_id(model.score(documents(spark, texts).selectExpr("*", "'x' AS score")))
