@@ -90,8 +90,8 @@ def place_pieces(
     def place(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return place_shard(pa.concat_batches(list(batches)).drop_columns(shard), window, key[0].as_py(), shards)
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
-    dealt = dealt.repartition(Limits.of(pieces.sparkSession).tasks_for(shards), shard)
+    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).cast("int"))
+    dealt = dealt.repartitionById(Limits.of(pieces.sparkSession).tasks_for(shards), shard)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return dealt.groupBy(shard).applyInArrow(place, schema)
 
