@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.limits import parts_for
-from aislewise.llm.frames import annotate, attach, document_keys, keyed, share, unused_name
+from aislewise.llm.frames import annotate, attach, share, unused_name
 from aislewise.llm.kernels.automaton import ItemMatcher
-from aislewise.operators.joins import stack
-from aislewise.sources.scratch import materialize, measured
+from aislewise.llm.leak_shards import find_in_shards
+from aislewise.sources.scratch import measured
 
 LENGTH_LIMIT = 10
 COVERAGE_LIMIT = 1.0
 MAX_HIT_SHARE = 0.5
 SHARD_BYTES = 4 << 20
 
+# Building an automaton takes far more memory than holding it, and an executor builds several at once.
+_TASK_SHARDS_PER_BROADCAST = 4
 _LEAKS = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, "
     "spans array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>, clean_text string"
@@ -37,13 +39,13 @@ def find_leaks(
     any of the same names, are
 
     - ``n_words``, and ``n_hit`` for those inside leaks;
-    - ``longest_match``, the words of the longest match that holds a leak, or 0;
+    - ``longest_match``, the words of the longest leak, or 0; below ``length_limit``, only those that make it one;
     - ``item_ids``, the different leaked items as sorted strings;
     - ``spans``, the merged leaks in code points and in words, ends exclusive;
     - ``clean_text``, the text without them.
 
-    The items are measured and dealt into shards of about ``shard_bytes``, and only one shard's automaton is broadcast
-    at a time. Each shard takes one scan of the documents; with a single shard nothing is shuffled.
+    The items are measured. Up to ``shard_bytes`` of them make one automaton, which is broadcast, and no document is
+    shuffled. More are searched by ``leak_shards``, with the same result and a fixed number of scans of the documents.
 
     Every row stays, repeated ones too, and is scanned whole; no documents give no rows. A null text has no words and
     stays null. Without items nothing is leaked. An item without words matches nothing, and one without an id is removed
@@ -52,31 +54,25 @@ def find_leaks(
     if length_limit < 1 or not 0 < coverage_limit <= 1:
         raise ValueError("length_limit must be positive, and coverage_limit above 0 and at most 1")
     sized = measured(items.select(F.col("item_id").cast("string"), "text").distinct())
-    shards = parts_for(sized.byte_count, shard_bytes)
 
-    def scan(rows: DataFrame, shard: int, *inputs: Column | str) -> DataFrame:
-        own = sized.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
+    def scan(rows: DataFrame, few_items: DataFrame, *inputs: Column | str) -> DataFrame:
+        own = few_items.toArrow()
         matcher = ItemMatcher(own["item_id"].to_pylist(), own["text"].combine_chunks(), length_limit, coverage_limit)
         shared = share(rows.sparkSession, matcher)
         return annotate(rows, _LEAKS, lambda *columns: shared.value.scan(*columns), *inputs)
 
-    if shards == 1:
-        leaks = scan(docs, 0, "text")
+    if sized.byte_count <= shard_bytes:
+        leaks = scan(docs, sized.rows, "text")
     else:
-        # Only the few hits of the other shards are kept. The scan for shard 0 merges them with its own.
-        scans = (scan(keyed(docs, "text"), shard, "text").where("n_hit > 0") for shard in range(1, shards))
-        hits = stack(materialize(rows.drop("text", "clean_text")) for rows in scans).distinct()
-        known = hits.groupBy(*document_keys()).agg(
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("item_ids")).alias("item_ids"),
-            F.max("longest_match").alias("longest_match"),
-        )
+        task_bytes = parts_for(shard_bytes, _TASK_SHARDS_PER_BROADCAST)
+        known = find_in_shards(docs, sized.rows, sized.byte_count, task_bytes, length_limit, coverage_limit)
         name = unused_name(docs, "known")
-        others = F.struct("spans", "item_ids", "longest_match").alias(name)
-        leaks = scan(attach(docs, known, document_keys()).select("row.*", others), 0, "text", F.col(name).spans)
-        item_ids = F.sort_array(F.array_union("item_ids", F.coalesce(F.col(name).item_ids, F.array())))
-        longest = F.greatest("longest_match", F.col(name).longest_match)
-        leaks = leaks.withColumns({"item_ids": item_ids, "longest_match": longest}).drop(name)
+        marked = attach(docs, known, {"text_key": F.xxhash64("text")}, salt=F.col("doc_id"))
+        marked = marked.select("row.*", F.struct("spans", "item_ids", "longest_match").alias(name))
+        # Without items of its own, the scan only counts words, and merges and cuts the shards' spans.
+        leaks = scan(marked, sized.rows.limit(0), "text", F.col(name).spans)
+        leaks = leaks.withColumns({own: F.coalesce(F.col(name)[own], own) for own in ("item_ids", "longest_match")})
+        leaks = leaks.drop(name)
     return leaks.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 

@@ -15,12 +15,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aislewise.llm.kernels.arrays import GOLDEN, bounds_of, ranges
+from aislewise.llm.kernels.arrays import GOLDEN, bounds_of, ranges, sliced
 from aislewise.llm.kernels.words import NOT_ALPHANUMERIC, Words
 
+_SPAN = pa.struct(dict.fromkeys(["start", "end", "first_word", "end_word"], pa.int64()))
+SHARD_LEAKS = pa.schema(
+    {"text_key": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string()), "longest_match": pa.int64()}
+)
+
 _NEVER = np.iinfo(np.int32).max
 
 
+def normalised_words(texts: pa.Array) -> Words:
+    """The words by which items and documents are compared."""
+    return Words.of(texts, NOT_ALPHANUMERIC, lower=True)
+
+
+def window_widths(word_counts: np.ndarray, length_limit: int, coverage_limit: float) -> np.ndarray:
+    """For items of so many words, the fewest consecutive ones that are a leak."""
+    return np.clip(np.ceil(np.round(coverage_limit * word_counts, 9)), 1, length_limit).astype(np.int64)
+
+
 class SuffixAutomaton:
     """Recognises every run of consecutive tokens in any of several sequences. State 0 is the empty run."""
 
@@ -97,9 +112,9 @@ class ItemMatcher:
     """The automaton of some test items, with each state marked by the windows that it stands for."""
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, length_limit: int, coverage_limit: float):
-        words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
+        words = normalised_words(texts)
         sequences = [words.ids[start:end].tolist() for start, end in pairwise(words.bounds)]
-        widths = np.clip(np.ceil(np.round(coverage_limit * words.counts, 9)), 1, length_limit).astype(np.int64)
+        widths, self._length_limit = window_widths(words.counts, length_limit, coverage_limit), length_limit
         self._item_ids, self._vocabulary, self._automaton = item_ids, words.vocabulary, SuffixAutomaton(sequences)
         self._mark_windows(sequences, widths.tolist())
 
@@ -114,7 +129,7 @@ class ItemMatcher:
 
     def scan(self, texts: pa.Array, known_spans: pa.Array | None = None) -> dict[str, object]:
         """The leaks of each text. ``known_spans`` are leaks of other items, which are merged with these."""
-        words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
+        words = normalised_words(texts)
         found = self._find(words)
         if known_spans is not None:
             for text in np.flatnonzero(known_spans.is_valid()).tolist():
@@ -161,7 +176,9 @@ class ItemMatcher:
                             shared = found[text]
                             shared.word_spans.append((end - widths[window], end))
                             shared.windows.add(window)
-                            shared.longest = max(shared.longest, length)
+                            # Below the limit, the longest match may be with an item that isn't leaked.
+                            leaked = length if length >= self._length_limit else widths[window]
+                            shared.longest = max(shared.longest, leaked)
                     state = links[state]
         return found
 
@@ -190,6 +207,13 @@ class ItemMatcher:
         return sorted({self._item_ids[item] for item in np.unique(self._items[ranges(firsts, ends - firsts)])} - {None})
 
 
+def scan_visitors(items: pa.Table, visitors: pa.Table, length_limit: int, coverage_limit: float) -> pa.Table:
+    """What each visitor (``text_key``, ``text``) shares with one shard of items, as ``SHARD_LEAKS``."""
+    matcher = ItemMatcher(items["item_id"].to_pylist(), items["text"].combine_chunks(), length_limit, coverage_limit)
+    found = ({"text_key": batch["text_key"], **matcher.scan(batch["text"])} for batch in sliced(visitors.to_batches()))
+    return pa.Table.from_batches([pa.RecordBatch.from_pydict(columns, SHARD_LEAKS) for columns in found], SHARD_LEAKS)
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     """The spans in order, with those that overlap or touch joined."""
     merged: list[list[int]] = []

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aislewise.llm import leak_shards
 from aislewise.llm.decontamination import find_leaks, remove_leaks
 from aislewise.llm.kernels.automaton import ItemMatcher, SuffixAutomaton
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, very_long_text
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, tuples, with_limits
 
 ITEMS = "item_id bigint, text string"
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -67,6 +68,43 @@ def test_sharding_the_items_changes_nothing(spark):
     assert_same_rows(find_leaks(docs, items, shard_bytes=400), whole)
 
 
+@pytest.mark.parametrize(("cell_bits", "coverage_limit"), [(0, 1.0), (leak_shards.MAX_CELL_BITS, 0.5)])
+def test_shards_agree_on_odd_items_and_a_hot_passage_however_full_the_filter(
+    spark, monkeypatch, cell_bits, coverage_limit
+):
+    monkeypatch.setattr(leak_shards, "MAX_CELL_BITS", cell_bits)
+    divided = with_limits(spark, broadcastBytes=0, rowsPerKey=5)
+    # An item of few words opens each longer one, so a match with that one outruns the leak.
+    rows = [(10 * seed + words, prose(seed, words)) for seed in range(6) for words in (4, 25)]
+    items = divided.createDataFrame([*rows, *rows, (None, "word"), (1, None), (1, "?!"), (2, "äpfel İstanbul")], ITEMS)
+    leaky = [f"{prose(seed, 7)} zz" for seed in range(6)] + [f"{prose(0, 25)} {prose(n, 30)}" for n in range(100, 160)]
+    docs = documents(divided, [*ODD_TEXTS, *leaky, *[leaky[-1]] * 30])
+    whole = find_leaks(docs, items, coverage_limit=coverage_limit).toArrow()
+    assert sum(hits > 0 for hits in whole["n_hit"].to_pylist()) == 99
+    assert_same_rows(find_leaks(docs, items, coverage_limit=coverage_limit, shard_bytes=200), whole)
+
+
+def test_the_corpus_is_read_three_times_however_many_shards_there_are(spark):
+    items = spark.createDataFrame([(seed, prose(seed, 20)) for seed in range(300)], ITEMS)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [prose(seed, 40) for seed in range(290, 330)]).mapInArrow(counted, DOCUMENTS)
+    leaks = by_id(find_leaks(docs, items, shard_bytes=1_000))
+    assert [leaks[number].item_ids for number in range(40)] == [[str(seed)] for seed in range(290, 300)] + [[]] * 30
+    assert rows_read.value == 3 * 40
+
+
+def test_shards_of_items_without_words_and_no_documents_give_no_leaks(spark):
+    blank, worded = (spark.createDataFrame([(1, text), (2, None)], ITEMS) for text in ("?!", "word"))
+    assert tuples(find_leaks(documents(spark, [None, "word"]), blank, shard_bytes=8), "n_hit") == [(0,), (0,)]
+    assert find_leaks(documents(spark, []), worded, shard_bytes=8).isEmpty()
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_is_found(spark):
     text = very_long_text()
     leaks = by_id(find_leaks(documents(spark, [text + " Zork quux"]), spark.createDataFrame([(7, "zork quux")], ITEMS)))
