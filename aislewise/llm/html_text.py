@@ -16,7 +16,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
     Omitted tags are implied, as in a browser. Scripts, styles, comments, the title, templates, folded ``details`` and
     whatever the ``hidden`` attribute, an inline style or a simple rule of an earlier ``style`` element hides are left
     out. Paragraphs are set apart by a blank line, list items get bullets or numbers and are indented by depth,
-    preformatted text keeps its spaces, and table cells are padded into columns.
+    preformatted text keeps its spaces, buttons and fields give their labels, and table cells are padded into columns.
 
     Every row stays, repeated ones too, so no pages give no rows, and a column ``text`` is replaced. Null or empty
     ``html`` gives an empty text, and a page of any length is rendered whole. Broken markup never fails, and elements

@@ -53,6 +53,10 @@ class _Page:
                 self._element(child)
             elif parent.keeps_spaces:
                 self._verbatim(child.removeprefix("\n") if index == 0 and parent.tag in PREFORMATTED else child)
+            elif parent.white_space == "pre-line":
+                for number, line in enumerate(child.split("\n")):
+                    self._breaks += number > 0
+                    self._collapsed(line)
             else:
                 self._collapsed(child)
 

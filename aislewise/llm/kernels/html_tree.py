@@ -34,6 +34,8 @@ _OWN_LINE = BLOCKS | _names("caption option textarea")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _names("caption tr")
 _FOREIGN = _names("math svg")
 _FRAME = _names("body colgroup head html")
+# Types of input that don't show their value as text.
+_WORDLESS_INPUTS = _names("checkbox color file hidden image password radio range")
 
 # A tag closes no element that lies beyond one of these.
 _SCOPE = CELLS | _names("button caption object table template")
@@ -72,9 +74,13 @@ class Element:
     is_visible: bool = True
     """False if its own text can't be seen. An element in it may be visible again."""
     is_block: bool = False
-    keeps_spaces: bool = False
+    white_space: str = "normal"
     is_right_aligned: bool = False
 
+    @property
+    def keeps_spaces(self) -> bool:
+        return self.white_space in ("pre", "pre-wrap", "break-spaces")
+
     def add_text(self, text: str) -> None:
         if text and self.is_visible and not self._is_folded():
             self.children.append(text)
@@ -84,15 +90,15 @@ class Element:
         is_hidden = tag in NOT_DISPLAYED or "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         is_folded_away = self._is_folded() and tag != "summary"
         display = style.get("display", "block" if tag in _OWN_LINE else "inline")
-        visibility = style.get("visibility", "visible" if self.is_visible else "hidden")
-        spaces = style.get("white-space", "pre" if self.keeps_spaces or tag in PREFORMATTED else "normal")
+        visibility = _inherited(style.get("visibility"), "visible" if self.is_visible else "hidden")
+        white_space = _inherited(style.get("white-space", "pre" if tag in PREFORMATTED else None), self.white_space)
         child = Element(
             tag,
             attributes,
             is_displayed=self.is_displayed and display != "none" and not is_hidden and not is_folded_away,
             is_visible=visibility not in ("hidden", "collapse"),
             is_block=not display.startswith(("inline", "contents")),
-            keeps_spaces=spaces in ("pre", "pre-wrap", "break-spaces"),
+            white_space=white_space,
             is_right_aligned=style.get("text-align", attributes.get("align")) == "right",
         )
         if child.is_displayed:
@@ -128,6 +134,16 @@ def parse(html: str) -> Element:
     return builder.open[0]
 
 
+def _inherited(own: str | None, parents: str) -> str:
+    return parents if own in (None, "inherit", "unset") else own
+
+
+def _label(attributes: dict[str, str]) -> str:
+    """What an ``input`` shows, set apart from the words beside it as its box is."""
+    shown = attributes.get("value") or attributes.get("placeholder")
+    return f" {_decoded(shown)} " if shown and attributes.get("type", "").lower() not in _WORDLESS_INPUTS else ""
+
+
 def _decoded(text: str) -> str:
     """The text with its character references resolved. A number too long for ``int`` is no character either."""
     return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
@@ -155,6 +171,8 @@ class _TreeBuilder:
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
             self.open.pop()
         self._push(tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(rest))})
+        if tag == "input":
+            self.open[-1].add_text(_label(self.open[-1].attributes))
         if tag in VOID or (rest.endswith("/") and self._find(_FOREIGN, ())):
             self.open.pop()
 

@@ -46,6 +46,10 @@ RENDERINGS = {
     "<table><td><table><td>a<td>b</table><td>c</table>d": "a  b  c\n\nd",
     "<b>a<p>b</b>c</p>d</p>e": "a\n\nbc\n\nd\n\ne",
     "1 < 2 &amp; <a title='>' href=x>3&gt;2</a> &copy &#x41;&nbsp;B <b": "1 < 2 & 3>2 © A\u00a0B",
+    "Find<input placeholder=tea><input type=submit value='Go &gt;'><input type=HIDDEN value=no>": "Find tea Go >",
+    "<input type=password value=no><input type=radio value=no>yes<input hidden value=no><input>": "yes",
+    "<p style=white-space:pre-line>a   b \n  <b>c\n\nd</b><p>e\nf": "a b\nc\n\nd\n\ne f",
+    "<pre><i style=white-space:inherit>a  b</i></pre><p style=visibility:hidden><i style=visibility:unset>no": "a  b",
     "<svg><title/><desc>no</desc><text>yes</text></svg>": "yes",
 }
 TAGS = "<p> </p> <ul> </ul> <li> <table> </table> <tr> <td> </td> <b> </b> <pre> <br> <h1> </h2> <caption> <dd>".split()
