@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.reuse import computed_once
@@ -14,6 +14,7 @@ from aislewise.sources.scratch import materialize, scratch_table
 
 MIN_SITES = 10
 SKETCH_BITS = 12
+ORIGINAL_SHARE = 0.5
 
 # The relative standard error of a HyperLogLog sketch is this, divided by the root of its number of registers.
 _SKETCH_ERROR = 1.04
@@ -22,7 +23,11 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    original_share: float = ORIGINAL_SHARE,
 ) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least ``min_sites`` different values of column ``site``.
 
@@ -30,16 +35,20 @@ def remove_boilerplate(
     without the white space at their ends; blank lines always stay. ``n_lines`` and ``n_removed`` are added, in place of
     any columns of those names.
 
+    An article that many sites reprint is as widespread as a footer, but must not vanish from the corpus. So a document
+    keeps the widespread lines that no smaller ``doc_id`` has, if they make up more than ``original_share`` of its
+    characters. Null ids come last, equal ids tie for first place, and a share of 1 spares no document.
+
     Every row stays, even if no text is left. A null text stays null and has no lines. A null site adds to no line's
     spread, but its documents are cleaned too. Repeated rows count as one site and are cleaned alike. The work for a
     text is in proportion to its length, and no documents give no rows.
     """
     lines = scratch_table(_hashed_lines(docs, site))
-    removed = lookup(lines, widespread_lines(lines, min_sites, sketch_bits), "line", "left_semi", salt_by="id_key")
-    cuts = removed.groupBy(*document_keys()).agg(F.collect_set("number").alias("cut"))
+    places = _places(lines, widespread_lines(lines, min_sites, sketch_bits))
 
     result = unused_name(docs, "result")
-    split = attach(docs, cuts, document_keys()).withColumn("lines", F.split("row.text", "\n"))
+    split = attach(docs, places, document_keys()).withColumn("lines", F.split("row.text", "\n"))
+    split = split.withColumn("cut", _numbers_to_cut(original_share))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     remainder = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
     text = F.when(F.isnull("cut"), F.col("row.text")).otherwise(remainder)
@@ -71,9 +80,26 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return possible.where(is_certain).select("line").union(confirmed.select("line"))
 
 
+def _places(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """Per document that has any, the numbers of its ``widespread`` lines, and of those that it is the ``first`` with."""
+    occurrences = lookup(lines, widespread, "line", "left_semi", salt_by="id_key")
+    firsts = occurrences.groupBy("line").agg(F.min("doc_id").alias("first_id"))
+    marked = lookup(lines, firsts, "line", salt_by="id_key")
+    return marked.groupBy(*document_keys()).agg(
+        F.collect_set("number").alias("widespread"),
+        F.collect_set(F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("number"))).alias("first"),
+    )
+
+
+def _numbers_to_cut(original_share: float) -> Column:
+    first_chars = F.aggregate("first", F.lit(0), lambda chars, number: chars + F.length(F.col("lines")[number]))
+    is_original = first_chars > original_share * F.length("row.text")
+    return F.when(is_original, F.array_except("widespread", "first")).otherwise(F.col("widespread"))
+
+
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     """One row of hashes per line that isn't blank, so that no text is stored or shuffled to find the boilerplate."""
-    sited = keyed(docs, F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"), "text")
-    lines = sited.select(*document_keys(), "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    sited = keyed(docs, "doc_id", F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"), "text")
+    lines = sited.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line")).drop("text")
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where("line != ''")
     return trimmed.withColumn("line", F.xxhash64("line"))

@@ -42,13 +42,20 @@ FROM (
 
 BOILERPLATE_FREE_TEXTS = rf"""
 WITH lines AS MATERIALIZED (
-    SELECT doc_id, source, line, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    SELECT doc_id, source, line, number, length(text) AS text_chars,
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM ({_LINES})),
-widespread AS (SELECT bare, true AS goes FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10),
+widespread AS (
+    SELECT bare, min(doc_id) AS first_id FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10),
+judged AS (
+    SELECT doc_id, line, number, doc_id IS NOT DISTINCT FROM first_id AS is_first,
+        2 * sum(if(is_first, length(line), 0)) OVER (PARTITION BY doc_id) > text_chars AS is_original,
+        first_id IS NOT NULL AND NOT (is_first AND is_original) AS goes
+    FROM lines LEFT JOIN widespread USING (bare)),
 cleaned AS (
-    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS text,
-        count(*) AS n_lines, count(goes) AS n_removed
-    FROM lines LEFT JOIN widespread USING (bare) GROUP BY doc_id)
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS text,
+        count(*) AS n_lines, count(*) FILTER (goes) AS n_removed
+    FROM judged GROUP BY doc_id)
 SELECT doc_id, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """

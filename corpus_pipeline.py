@@ -33,7 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that had nothing else.
 
-    A null or empty text stays as it is, a null source counts as none, and repeated rows are cleaned alike.
+    Of an article that many sources reprint, the copy with the smallest id stays. A null or empty text stays as it is, a
+    null source counts as none, and repeated rows are cleaned alike.
     """
     cleaned = line_dedup.remove_boilerplate(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))

@@ -1,11 +1,13 @@
 """Boilerplate is what many different sites share, exactly, however coarse the sketches are."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.llm.line_dedup import remove_boilerplate, widespread_lines
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, tuples, with_limits
 
 SITED = "doc_id bigint, source string, text string"
+ARTICLE = "The harvest came early this year.\nPrices fell, and the growers were glad."
 
 
 @pytest.mark.parametrize("sketch_bits", [6, 12])
@@ -42,6 +44,34 @@ def test_only_lines_of_enough_different_sites_go(spark):
     ]
 
 
+def test_a_reprinted_article_stays_once_and_a_footer_nowhere(spark):
+    rows = [
+        (1, "a", "A note of this site's own.\nmenu"),
+        (2, "b", f"From b\n{ARTICLE}\nmenu"),
+        (2, "b", f"From b\n{ARTICLE}\nmenu"),
+        (3, "c", f"{ARTICLE}\nmenu"),
+        (4, "d", f"From d\n{ARTICLE}"),
+        (None, "e", ARTICLE),
+    ]
+    docs = spark.createDataFrame(rows, SITED).selectExpr("*", "0 AS first", "0 AS first_id", "0 AS widespread")
+    others = [(None, "", 2), (1, "A note of this site's own.", 1), (3, "", 3), (4, "From d", 2)]
+
+    def cleaned(**options):
+        return tuples(remove_boilerplate(docs, min_sites=3, **options), "doc_id", "text", "n_removed")
+
+    assert cleaned() == [*others[:2], *[(2, f"From b\n{ARTICLE}", 1)] * 2, *others[2:]]
+    assert cleaned(original_share=1) == [*others[:2], *[(2, "From b", 3)] * 2, *others[2:]]
+
+
+def test_a_hot_article_stays_once_when_nothing_is_broadcast(spark):
+    docs = with_limits(spark, broadcastBytes=0, rowsPerKey=60).range(900).toDF("doc_id")
+    own = F.concat(F.lit("A story of its own, number "), "doc_id")
+    text = F.concat(F.when(F.col("doc_id") % 3 == 1, ARTICLE).otherwise(own), F.lit("\nmenu"))
+    cleaned = remove_boilerplate(docs.withColumns({"source": F.col("doc_id") % 20, "text": text}))
+    expected = {number: "" if number % 3 == 1 else f"A story of its own, number {number}" for number in range(900)}
+    assert dict(tuples(cleaned, "doc_id", "text")) == expected | {1: ARTICLE}
+
+
 def test_a_very_long_text_is_cleaned_to_its_end(spark):
     own = [f"line {number}" for number in range(100_000)]
     docs = spark.createDataFrame([(1, "a", "\nmenu\n".join(own)), (2, "b", "menu")], SITED)
