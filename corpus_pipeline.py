@@ -11,6 +11,9 @@ may have any name and hold nulls. A null ``doc_id`` is carried like any other.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
+from hashlib import sha256
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from aislewise.limits import spread
 from aislewise.llm import decontamination, line_dedup, near_dedup, packing, quality_rules, tables
 from aislewise.session import build_session
+from aislewise.sources.files import Folder
 from aislewise.sources.scratch import scratch_table
 
 
@@ -82,13 +86,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but every stage's result stays in ``work_dir``, and is returned under the stage's name.
+
+    After a stop, the same call goes on with the first stage that didn't finish. An unfinished folder is passed over,
+    and nothing is overwritten or removed. Results are filed under the paths of the input files, so other files start
+    afresh; a file that was changed in place, or a changed stage, needs a new ``work_dir``.
+    """
+    docs, results = tables.documents(spark, data_dir), {}
+    inputs = (docs, tables.labels(spark, data_dir), tables.benchmark(spark, data_dir))
+    paths = "\n".join(sorted(path for table in inputs for path in table.inputFiles()))
+    home = Folder(spark, work_dir) / sha256(paths.encode()).hexdigest()[:16]
+    for name, stage in STAGES:
+        attempts = (home / name / f"attempt-{number}" for number in count(1))
+        folder = next(attempt for attempt in attempts if attempt.is_complete() or not attempt.exists())
+        if not folder.is_complete():
+            stage(spark, docs, data_dir).write.parquet(folder.path)
+        results[name] = docs = spark.read.parquet(folder.path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line and store its pieces."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session("aislewise corpus pipeline"), options.data).write.parquet(options.output)
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, so that a stopped run resumes")
+    options = parser.parse_args(arguments)
+    spark = build_session("aislewise corpus pipeline")
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    if options.work:
+        for name, result in run_resumably(spark, options.data, options.work).items():
+            print(f"{name}: {result.count()} rows")
+    else:
+        result = run(spark, options.data)
+    result.write.parquet(options.output)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
