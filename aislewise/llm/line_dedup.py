@@ -81,7 +81,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
 
 def _places(lines: DataFrame, widespread: DataFrame) -> DataFrame:
-    """Per document that has any, the numbers of its ``widespread`` lines, and of those that it is the ``first`` with."""
+    """Per document that has any, the numbers of its ``widespread`` lines, and of those that it has ``first``."""
     occurrences = lookup(lines, widespread, "line", "left_semi", salt_by="id_key")
     firsts = occurrences.groupBy("line").agg(F.min("doc_id").alias("first_id"))
     marked = lookup(lines, firsts, "line", salt_by="id_key")
