@@ -1,11 +1,12 @@
 """Intermediate results take disk space only for as long as they are needed."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from aislewise.operators import als
-from aislewise.sources.scratch import materialize
+from aislewise.operators import als, evaluation
+from aislewise.sources.scratch import materialize, result_only
 from tests.support import tuples
 
 
@@ -14,6 +15,10 @@ def ratings(spark):
     return spark.range(600).selectExpr("id % 41 user_id", "id % 53 product_id", "id % 5 + 1D score", "id rated_at")
 
 
+def checkpoints(spark):
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+
 def shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
@@ -31,3 +36,23 @@ def test_a_fit_stores_vectors_and_never_their_copies_for_each_block(ratings, mon
     monkeypatch.setattr(type(ratings), "checkpoint", lambda rows: stored.extend(rows.columns) or checkpoint(rows))
     als.fit(ratings, als.Setting(4, 0.1), iterations=5)
     assert "features" in stored and "vectors" not in stored
+
+
+def test_only_the_checkpoints_made_on_the_way_to_a_result_are_removed(spark):
+    earlier, held = materialize(spark.range(3)), []
+
+    def doubled(rows):
+        held.append(materialize(rows.selectExpr("2 * id")))
+        return held[-1]
+
+    before = checkpoints(spark)
+    result = result_only(doubled, earlier)
+    assert len(checkpoints(spark) - before) == 1
+    assert (tuples(earlier), tuples(result)) == ([(0,), (1,), (2,)], [(0,), (2,), (4,)])
+
+
+def test_tuning_keeps_only_the_test_rows_and_the_errors(spark, ratings):
+    before = checkpoints(spark)
+    report = evaluation.compare_settings(ratings, [als.Setting(4, 0.1)], iterations=1)
+    assert len(checkpoints(spark) - before) <= 2
+    assert report.count() == 1
