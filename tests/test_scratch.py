@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from aislewise.operators import als, evaluation
+from aislewise.operators import als, cooccurrence, evaluation
 from aislewise.sources.scratch import materialize, result_only
 from tests.support import tuples
 
@@ -56,3 +56,10 @@ def test_tuning_keeps_only_the_test_rows_and_the_errors(spark, ratings):
     report = evaluation.compare_settings(ratings, [als.Setting(4, 0.1)], iterations=1)
     assert len(checkpoints(spark) - before) <= 2
     assert report.count() == 1
+
+
+def test_comparing_recommenders_keeps_only_their_offers(spark, ratings):
+    before = checkpoints(spark)
+    report = evaluation.holdout_hit_rates(ratings, 500, {"item_cf": cooccurrence.recommend_to_users})
+    assert len(checkpoints(spark) - before) == 1
+    assert report.first().user_count == 41
