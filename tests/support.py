@@ -32,6 +32,7 @@ TABLES = (
     "user_factors",
     "product_factors",
 )
+CORPUS_TABLES = ("documents", "pages")
 RATINGS = "user_id bigint, product_id bigint, score double, rated_at bigint"
 
 
@@ -67,7 +68,7 @@ def statement_of(plan: Callable) -> str | None:
 
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
-        for table in TABLES:
+        for table in (*TABLES, *(name for name in CORPUS_TABLES if Path(data_dir, f"{name}.parquet").exists())):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement).to_arrow_table()
 
