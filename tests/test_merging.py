@@ -35,4 +35,4 @@ def test_the_lists_of_shards_are_shuffled_as_arrays(spark):
 
     sharded = lists(with_limits(spark, productsPerShard=32))
     assert not re.search("Window|collect_list", physical_plan(sharded))
-    assert_same_rows(flatten(sharded), flatten(lists(spark)))
+    assert_same_rows(flatten(sharded, "similar_id"), flatten(lists(spark), "similar_id"))
