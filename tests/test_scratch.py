@@ -7,7 +7,7 @@ import pytest
 
 from aislewise.operators import als, cooccurrence, evaluation
 from aislewise.sources.scratch import materialize, result_only
-from tests.support import tuples
+from tests.support import tuples, with_limits
 
 
 @pytest.fixture
@@ -15,6 +15,13 @@ def ratings(spark):
     return spark.range(600).selectExpr("id % 41 user_id", "id % 53 product_id", "id % 5 + 1D score", "id rated_at")
 
 
+@pytest.fixture
+def no_garbage(ratings, monkeypatch):
+    """Keeps every checkpointed frame alive, so that Spark's own cleaner removes none."""
+    checkpoint, held = type(ratings).checkpoint, []
+    monkeypatch.setattr(type(ratings), "checkpoint", lambda rows: held.append(checkpoint(rows)) or held[-1])
+
+
 def checkpoints(spark):
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
 
@@ -63,3 +70,14 @@ def test_comparing_recommenders_keeps_only_their_offers(spark, ratings):
     report = evaluation.holdout_hit_rates(ratings, 500, {"item_cf": cooccurrence.recommend_to_users})
     assert len(checkpoints(spark) - before) == 1
     assert report.first().user_count == 41
+
+
+@pytest.mark.parametrize("rows_per_tile", [4_000_000, 48])
+def test_a_fit_keeps_no_vectors_of_earlier_iterations(spark, ratings, no_garbage, rows_per_tile):
+    rows, left = with_limits(spark, rowsPerTile=rows_per_tile).createDataFrame(ratings.toArrow()), []
+    for iterations in (1, 5):
+        before = checkpoints(spark)
+        model = als.fit(rows, als.Setting(4, 0.1), iterations)
+        left.append(len(checkpoints(spark) - before))
+        assert (model.users.count(), model.products.count()) == (41, 53)
+    assert left[0] == left[1]
