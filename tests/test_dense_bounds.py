@@ -53,3 +53,10 @@ def test_most_products_are_never_scored(monkeypatch):
     monkeypatch.setattr(Selector, "_cutoffs", lambda own, scores: scored.append(scores.size) or cutoffs(own, scores))
     list(dense_tile(Selection(5), table(users), table(products)))
     assert 0 < sum(scored) < len(users) * len(products) / 4
+
+
+def test_products_too_long_to_be_bounded_are_all_kept():
+    users, products = model()
+    products += np.random.default_rng(1).normal(0, 0.01, products.shape)
+    lists = pa.Table.from_batches(dense_tile(Selection(1), table(users[10:]), table(products * 1e120))).sort_by("id")
+    assert [recs[0]["product_id"] for recs in lists["recs"].to_pylist()] == list((users[10:] @ products.T).argmax(1))
