@@ -6,9 +6,9 @@ import pytest
 
 from aislewise.kernels import dense
 from aislewise.kernels.selection import Selection
-from aislewise.operators import factors
+from aislewise.operators import content, factors
 from aislewise.operators.lists import flatten
-from tests.support import assert_same_rows, with_limits
+from tests.support import assert_same_rows, physical_plan, with_limits
 from tests.test_online_traffic import shuffled_columns
 from tests.test_search import as_vectors, compared_one_by_one, some_pairs
 
@@ -52,3 +52,15 @@ def test_factor_lists_are_shuffled_only_if_the_vectors_outgrow_a_tile(spark, row
     lists = factors.similarity_lists(product_vectors(divided, 150))
     assert shuffles_scores(lists) == is_merged
     assert_pages_of(lists, factors.similarity_lists(product_vectors(spark, 150)), 32)
+
+
+@pytest.mark.parametrize(("rows_per_tile", "is_merged"), [(1_000, False), (200, True)])
+def test_tag_lists_are_shuffled_only_if_the_tags_outgrow_a_tile(spark, rows_per_tile, is_merged):
+    def lists(session):
+        tags = "concat('a', id % 2, '|b', id % 7, '|c', id % 31) AS tags"
+        return content.hashed_similarity_lists(session.range(150).selectExpr("id AS product_id", tags))
+
+    divided = lists(with_limits(spark, productsPerShard=32, rowsPerTile=rows_per_tile))
+    assert shuffles_scores(divided) == is_merged
+    assert "collect_list" not in physical_plan(divided)
+    assert_pages_of(divided, lists(spark), 32)
