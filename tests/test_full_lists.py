@@ -2,12 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from aislewise.jobs.similarity import rebuild_content_similarities
 from aislewise.kernels import dense
 from aislewise.kernels.selection import Selection
 from aislewise.operators import content, factors
 from aislewise.operators.lists import flatten
+from aislewise.sources import collections as c
+from aislewise.sources.store import Store
 from tests.support import assert_same_rows, physical_plan, with_limits
 from tests.test_online_traffic import shuffled_columns
 from tests.test_search import as_vectors, compared_one_by_one, some_pairs
@@ -64,3 +68,16 @@ def test_tag_lists_are_shuffled_only_if_the_tags_outgrow_a_tile(spark, rows_per_
     assert shuffles_scores(divided) == is_merged
     assert "collect_list" not in physical_plan(divided)
     assert_pages_of(divided, lists(spark), 32)
+
+
+def test_a_reader_of_stored_tag_lists_needs_to_hold_no_more_entries_than_a_tile(spark, tmp_path):
+    session = with_limits(spark, productsPerShard=100, rowsPerTile=1_000)
+    store = Store(session, str(tmp_path))
+    store.write(c.PRODUCTS, session.range(300).selectExpr("id AS product_id", "concat('tag', id % 2) AS tags"))
+    rebuild_content_similarities(store)
+
+    files = map(pq.read_metadata, (tmp_path / c.CONTENT_RECS.name).rglob("*.parquet"))
+    entries = [file.row_group(group).column(2).num_values for file in files for group in range(file.num_row_groups)]
+    assert sum(entries) == 300 * 149
+    assert max(entries) <= 1_000
+    assert_pages_of(store.read(c.CONTENT_RECS), content.hashed_similarity_lists(store.read(c.PRODUCTS)), 100)
